@@ -68,18 +68,14 @@ def zeros(n: int) -> Column:
     return F.array_repeat(F.lit(0.0), n)
 
 
-def point_array(points: Column, indices=None) -> Column:
-    """array<struct<x,y,z,...>> -> flat array<double> of x, y, z per point.
+def _xyz(p: Column) -> Column:
+    return F.array(nan_to_null(p["x"]), nan_to_null(p["y"]), nan_to_null(p["z"]))
 
-    ``indices`` selects points (default all 21 hand points). A null list
-    stays null.
-    """
-    idx = range(HAND_POINTS) if indices is None else indices
-    parts = []
-    for i in idx:
-        for a in AXES:
-            parts.append(nan_to_null(points[i][a]))
-    return F.when(points.isNotNull(), F.array(*parts))
+
+def point_array(points: Column) -> Column:
+    """array<struct<x,y,z,...>> -> flat array<double> of x, y, z per point.
+    A null list stays null."""
+    return F.flatten(F.transform(points, _xyz))
 
 
 def point_confidence(p: Column) -> Column:
@@ -92,9 +88,9 @@ def point_confidence(p: Column) -> Column:
 
 
 def hand_mean_confidence(points: Column) -> Column:
-    """Mean point confidence of a 21-point hand list (null list -> null)."""
-    total = reduce(lambda a, b: a + b, [point_confidence(points[i]) for i in range(HAND_POINTS)])
-    return F.when(points.isNotNull(), total / F.lit(float(HAND_POINTS)))
+    """Mean point confidence of a hand list (null list -> null)."""
+    total = F.aggregate(points, F.lit(0.0), lambda acc, p: acc + point_confidence(p))
+    return F.try_divide(total, F.size(points))
 
 
 def gated_hand(points: Column, threshold: float | None) -> Column:
@@ -113,16 +109,15 @@ def gated_hand(points: Column, threshold: float | None) -> Column:
 def gated_pose(body: Column, threshold: float | None) -> Column:
     """Flat 18 values of body points 11-16; a point whose visibility (null as
     0) is below ``threshold`` becomes zeros. A null body gives 18 zeros."""
-    parts = []
-    for i in POSE_POINTS:
-        p = body[i]
+    upper = F.slice(body, POSE_POINTS[0] + 1, len(POSE_POINTS))
+
+    def one(p):
+        if threshold is None:
+            return _xyz(p)
         vis = F.coalesce(p["visibility"].cast("double"), F.lit(0.0))
-        for a in AXES:
-            v = nan_to_null(p[a])
-            if threshold is not None:
-                v = F.when(vis >= F.lit(float(threshold)), v).otherwise(F.lit(0.0))
-            parts.append(v)
-    return F.when(body.isNotNull(), F.array(*parts)).otherwise(zeros(POSE_WIDTH))
+        return F.when(vis >= F.lit(float(threshold)), _xyz(p)).otherwise(zeros(3))
+
+    return F.when(body.isNotNull(), F.flatten(F.transform(upper, one))).otherwise(zeros(POSE_WIDTH))
 
 
 def is_present(arr: Column, width: int) -> Column:
