@@ -90,7 +90,8 @@ class LetterConfirmer:
         self.key_field = key_field
 
     def start(self, key):
-        return {"key": key[0], "buf": [], "cool": 0, "last": None, "word": "", "sentence": "", "n": 0}
+        return {"key": key[0], "buf": [], "cool": 0, "last": None, "word": "", "sentence": "", "n": 0,
+                "frame": None}
 
     def step(self, s, row):
         out = []
@@ -112,6 +113,7 @@ class LetterConfirmer:
             s["n"] += 1
         word_after = s["word"]
         self.apply_key(s, _clean_key(row.key))
+        s["frame"] = int(row.frame_no)
         if confirmed is not None and self.emit == "confirmations":
             out.append((s["key"], row.frame_no, confirmed, word_after, s["sentence"] + s["word"]))
         return out
@@ -140,7 +142,13 @@ class LetterConfirmer:
             return [(s["key"], s["sentence"], s["word"], s["sentence"] + s["word"], s["n"])]
         return []
 
+    def snapshot(self, s):
+        """The session's text so far, tagged with the last folded frame."""
+        return [(s["key"], s["frame"], s["sentence"], s["word"], s["sentence"] + s["word"], s["n"])]
 
+
+TEXT_SNAPSHOT_SCHEMA = ("session_id long, last_frame long, sentence string, word string, text string, "
+                        "confirmed long")
 CONFIRM_SCHEMA = "session_id long, frame_no long, letter string, word string, text string"
 FINAL_TEXT_SCHEMA = "session_id long, sentence string, word string, text string, confirmed long"
 
@@ -219,3 +227,128 @@ class PlateauSchedule:
 
 
 PLATEAU_SCHEMA = "run_id long, epoch int, lr double, wait int"
+
+
+def _norm_key(k):
+    return _clean_key(k)
+
+
+class StableLetterFold:
+    """Live stable-letter decoding per session: route the active model from
+    switch keys, vote over the last ``buffer`` frames of the current model
+    segment, emit each change of the stable letter, with the displayed fps.
+
+    Rows carry frame_no, letter (ungated, null without a hand or label),
+    conf, key and ended_us (end of processing, microseconds).
+    """
+
+    def __init__(self, buffer: int = 5, min_votes: int = 3, share: float = 0.6, min_conf: float = 0.85,
+                 fps_window: int = 30, initial: str = "kinematic",
+                 models: tuple[str, ...] = ("source_kaggle", "raw", "kinematic", "angles_only"),
+                 available: tuple[str, ...] | None = None):
+        self.buffer, self.min_votes, self.share, self.min_conf = buffer, min_votes, share, min_conf
+        self.fps_window, self.initial, self.models = fps_window, initial, models
+        self.available = set(available if available is not None else models)
+
+    def start(self, key):
+        return {"key": key[0], "votes": [], "last": None, "model": self.initial, "ends": []}
+
+    def step(self, s, row):
+        out = []
+        ends = s["ends"]
+        ends.append(int(row.ended_us))
+        if len(ends) > self.fps_window:
+            del ends[0]
+        span = (ends[-1] - ends[0]) / 1e6
+        fps = (len(ends) - 1) / span if len(ends) > 1 and span != 0 else 0.0
+        letter = row.letter if isinstance(row.letter, str) else None
+        votes = s["votes"]
+        votes.append((letter, float(row.conf)))
+        if len(votes) > self.buffer:
+            del votes[0]
+        counts = {}
+        for l, _ in votes:
+            if l is not None:
+                counts[l] = counts.get(l, 0) + 1
+        if counts:
+            top = max(counts.values())
+            winner = next(l for l, _ in votes if l is not None and counts[l] == top)
+            mean = sum(c for l, c in votes if l == winner) / top
+            if top >= max(self.min_votes, self.share * len(votes)) and mean >= self.min_conf \
+                    and winner != s["last"]:
+                s["last"] = winner
+                out.append((s["key"], row.frame_no, winner, s["model"], fps))
+        k = _norm_key(row.key)
+        if k is not None and k.isdigit() and 1 <= int(k) <= len(self.models):
+            chosen = self.models[int(k) - 1]
+            if chosen in self.available and chosen != s["model"]:
+                s["model"] = chosen
+                s["votes"] = []
+        return out
+
+    def finish(self, s):
+        return []
+
+
+STABLE_LETTER_SCHEMA = "session_id long, frame_no long, letter string, model string, fps double"
+
+
+class SentenceFold:
+    """Word spotting and sentence building per session.
+
+    Rows carry frame_no, top (label or null), conf, key and ts_us. A
+    confident Neutral arms spotting and forgets the last word; a confident
+    other word while armed and different from the last word is accepted.
+    A sentence closes after CLEAR, or on the first frame of an unbroken
+    Neutral run (any confidence) lasting ``timeout_s`` from its start.
+    """
+
+    def __init__(self, neutral: str = "Neutral", threshold: float = 0.85, timeout_s: float = 5.0):
+        self.neutral, self.threshold, self.timeout_us = neutral, threshold, int(timeout_s * 1e6)
+
+    def start(self, key):
+        return {"key": key[0], "armed": True, "last": None, "words": [], "no": 0, "run": None,
+                "run_closed": False}
+
+    def _row(self, s, no, closed):
+        return (s["key"], no, " ".join(w for _, w in s["words"]), s["words"][0][0], s["words"][-1][0], closed)
+
+    def _close(self, s):
+        out = []
+        if s["words"]:
+            s["no"] += 1
+            out.append(self._row(s, s["no"], True))
+        s["words"] = []
+        return out
+
+    def step(self, s, row):
+        out = []
+        top = row.top if isinstance(row.top, str) else None
+        conf = float(row.conf) if row.conf is not None else 0.0
+        if top == self.neutral and conf > self.threshold:
+            s["armed"], s["last"] = True, None
+        elif top is not None and top != self.neutral and conf > self.threshold and s["armed"] and top != s["last"]:
+            s["words"].append((int(row.frame_no), top))
+            s["last"], s["armed"] = top, False
+        if top == self.neutral:
+            if s["run"] is None:
+                s["run"], s["run_closed"] = int(row.ts_us), False
+            if not s["run_closed"] and int(row.ts_us) - s["run"] >= self.timeout_us:
+                out.extend(self._close(s))
+                s["run_closed"] = True
+        else:
+            s["run"], s["run_closed"] = None, False
+        if _norm_key(row.key) == "CLEAR":
+            out.extend(self._close(s))
+        return out
+
+    def finish(self, s):
+        return [r[:5] for r in self._close(s)]
+
+    def snapshot(self, s):
+        """The open sentence so far (not closed yet), if it has words."""
+        return [self._row(s, s["no"] + 1, False)] if s["words"] else []
+
+
+SENTENCE_SCHEMA = "session_id long, sentence_no int, text string, first_frame long, last_frame long"
+SENTENCE_EVENT_SCHEMA = SENTENCE_SCHEMA + ", closed boolean"

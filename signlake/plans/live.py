@@ -13,6 +13,51 @@ from signlake.sources.label_maps import read_label_lookup, read_label_maps
 from signlake.sources.tables import read_table
 
 
+# Reference SQL (DuckDB) for the per-frame timing and session reports.
+FRAME_RATE_LATENCY_SQL = """
+WITH f AS (SELECT DISTINCT ON (session_id, frame_no) * FROM scored_frames),
+w AS (
+  SELECT session_id, frame_no, ended_at, started_at,
+         count(*) OVER win AS n, first_value(ended_at) OVER win AS first_end
+  FROM f WINDOW win AS (PARTITION BY session_id ORDER BY frame_no ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT session_id, frame_no,
+       CASE WHEN n > 1 AND epoch_us(ended_at) <> epoch_us(first_end)
+            THEN (n - 1) / ((epoch_us(ended_at) - epoch_us(first_end)) / 1e6) ELSE 0.0 END AS fps,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1000.0 AS latency_ms
+FROM w
+"""
+
+SESSION_HEALTH_SQL = """
+WITH per_frame AS (
+  SELECT session_id, frame_no, count(*) AS copies, min(user_id) AS user_id, min(ts) AS ts,
+         max((left_hand IS NULL AND right_hand IS NULL)::INT) AS handless,
+         max((epoch_us(received_at) - epoch_us(ts) > 10000000)::INT) AS late
+  FROM capture_frames GROUP BY session_id, frame_no)
+SELECT session_id, min(user_id) AS user_id, count(*) AS frames, sum(copies - 1)::BIGINT AS duplicates,
+       (max(frame_no) - min(frame_no) + 1 - count(*))::BIGINT AS gaps, sum(handless)::BIGINT AS handless,
+       sum(late)::BIGINT AS late, min(ts) AS first_ts, max(ts) AS last_ts,
+       CASE WHEN epoch_us(max(ts)) <> epoch_us(min(ts))
+            THEN (count(*) - 1) / ((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6) ELSE 0.0 END AS fps
+FROM per_frame GROUP BY session_id
+"""
+
+DECODE_FRAME_PREDICTIONS_SQL = """
+WITH maps AS (
+  SELECT map_name, j.key AS label, j.value::INT AS label_id
+  FROM label_maps, json_each(trim(body)) AS j
+  WHERE json_valid(trim(body)) AND json_type(trim(body)) = 'OBJECT'),
+lk AS (SELECT map_name, label_id, min(label) AS label FROM maps GROUP BY map_name, label_id),
+f AS (SELECT DISTINCT ON (session_id, frame_no) session_id, frame_no, vocab, probs FROM scored_frames),
+a AS (SELECT session_id, frame_no, vocab,
+             CASE WHEN probs IS NOT NULL THEN (list_position(probs, list_max(probs)) - 1)::INT END AS pred_idx,
+             CASE WHEN probs IS NOT NULL THEN probs[list_position(probs, list_max(probs))]::DOUBLE ELSE 0.0 END AS conf
+      FROM f)
+SELECT a.session_id, a.frame_no, a.pred_idx, lk.label AS letter, a.conf,
+       CASE WHEN a.conf >= 0.90 THEN lk.label END AS gated_letter
+FROM a LEFT JOIN lk ON lk.map_name = a.vocab AND lk.label_id = a.pred_idx
+"""
+
+
 def _capture(spark, data_dir):
     return read_table(spark, data_dir, "capture_frames")
 
