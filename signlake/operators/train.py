@@ -135,17 +135,22 @@ def train_run(spark: SparkSession, rows: DataFrame, n_features: int, cfg: TrainC
     return run
 
 
+def label_of(index_1based, labels: list[str]):
+    """Class label for a 1-based class position, from the (small) label
+    vocabulary held as a literal array; null outside the vocabulary."""
+    vocab = F.array(*[F.lit(l) for l in labels]) if labels else F.array().cast("array<string>")
+    return F.when((index_1based >= 1) & (index_1based <= len(labels)), F.element_at(vocab, index_1based))
+
+
 def score(model, labels: list[str], df: DataFrame, keep: list[str]) -> DataFrame:
     """Add class probabilities, predicted label and confidence to
     standardised ``features`` rows."""
-    spark = df.sparkSession
-    lookup = spark.createDataFrame([(i, l) for i, l in enumerate(labels)], "label_idx int, predicted string")
     scored = model.transform(df.select(*keep, array_to_vector("features").alias("fv")))
-    p = vector_to_array("probability")
-    out = scored.select(*keep, p.alias("probs"))
+    out = scored.select(*keep, vector_to_array("probability").alias("probs"))
     pos = F.array_position("probs", F.array_max("probs")).cast("int")
-    out = out.select("*", (pos - 1).alias("label_idx"), F.element_at("probs", pos).alias("conf"))
-    return out.join(F.broadcast(lookup), "label_idx", "left").drop("label_idx")
+    staged = out.select("*", pos.alias("_pos"))
+    return staged.select(*keep, "probs", label_of(F.col("_pos"), labels).alias("predicted"),
+                         F.element_at("probs", F.col("_pos")).alias("conf"))
 
 
 def history_frame(spark: SparkSession, run_name: str, history: list[dict]) -> DataFrame:

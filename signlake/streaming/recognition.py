@@ -23,21 +23,17 @@ def score_frames(frames: DataFrame, model, labels: list[str], means: list[float]
 
     A frame without a detected hand gets a null letter and confidence 0.
     """
-    spark = frames.sparkSession
     arr = live_arrays(frames, [SESSION, FRAME, "key", "ts"])
     vec = feat.featurize(arr, feature_set, keys=[SESSION, FRAME, "key", "ts", "any_hand"])
     scaled = prep.apply_standardize(vec, means, scales).withColumn(
         "features", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))))
     scored = model.transform(scaled.withColumn("fv", array_to_vector("features")))
-    p = vector_to_array("probability")
-    out = scored.select(SESSION, FRAME, "key", "ts", "any_hand", p.alias("probs"))
-    pos = F.array_position("probs", F.array_max("probs")).cast("int")
-    lookup = spark.createDataFrame([(i, l) for i, l in enumerate(labels)], "idx int, label string")
-    out = out.select("*", (pos - 1).alias("idx"), F.element_at("probs", pos).alias("p"))
-    j = out.join(F.broadcast(lookup), "idx", "left")
-    return j.select(SESSION, FRAME, "key", micros(F.col("ts")).alias("ended_us"),
-                    F.when(F.col("any_hand"), F.col("label")).alias("letter"),
-                    F.when(F.col("any_hand"), F.col("p")).otherwise(F.lit(0.0)).alias("conf"))
+    out = scored.select(SESSION, FRAME, "key", "ts", "any_hand", vector_to_array("probability").alias("probs"))
+    out = out.select("*", F.array_position("probs", F.array_max("probs")).cast("int").alias("_pos"))
+    return out.select(SESSION, FRAME, "key", micros(F.col("ts")).alias("ended_us"),
+                      F.when(F.col("any_hand"), tr.label_of(F.col("_pos"), labels)).alias("letter"),
+                      F.when(F.col("any_hand"), F.element_at("probs", F.col("_pos"))).otherwise(F.lit(0.0))
+                      .alias("conf"))
 
 
 def recognise(spark: SparkSession, data_dir: str, feature_set: str = "angles_only",
