@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signlake.operators.frames import FRAME, SESSION, norm_key, session_frames, session_window
+from signlake.operators.frames import (
+    CHUNK_FRAMES, FRAME, SESSION, chunk_window, distinct_frames, lookback_chunks, norm_key, session_window,
+)
 
 # Default models selectable live, in key order ('1' selects the first).
 MODELS = ("source_kaggle", "raw", "kinematic", "angles_only")
@@ -55,14 +57,19 @@ def top_k_predictions(frames: DataFrame, lookup: DataFrame, k: int = 3) -> DataF
 
 
 def stable_vote(decoded: DataFrame, buffer: int = 5, min_votes: int = 3, share: float = 0.6,
-                min_conf: float = 0.85, partition: list[str] | None = None) -> DataFrame:
+                min_conf: float = 0.85, partition: list[str] | None = None,
+                chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
     """Majority of the last ``buffer`` frames' letters (nulls take a slot but
     cannot win). Stable when the top count reaches max(min_votes, share * len)
-    and the winner's mean confidence reaches ``min_conf``."""
+    and the winner's mean confidence reaches ``min_conf``.
+
+    The vote runs per frame-number chunk with the previous ``buffer - 1``
+    frames copied in, so a long session does not end up in one task."""
     part = partition or [SESSION]
-    w = Window.partitionBy(*part).orderBy(FRAME).rowsBetween(-(buffer - 1), 0)
+    w = chunk_window(part).rowsBetween(-(buffer - 1), 0)
     buf = F.collect_list(F.struct(F.col("letter").alias("l"), F.col("conf").alias("c"))).over(w)
-    staged = decoded.select("*", buf.alias("_buf"))
+    chunks = lookback_chunks(decoded, buffer - 1, part, chunk_frames=chunk_frames)
+    staged = chunks.select("*", buf.alias("_buf")).where(~F.col("_halo"))
     counts = F.transform("_buf", lambda e: F.when(e["l"].isNull(), F.lit(0)).otherwise(
         F.size(F.filter("_buf", lambda x: x["l"] == e["l"]))))
     with_counts = staged.select("*", counts.alias("_cnt"))
@@ -79,20 +86,22 @@ def stable_vote(decoded: DataFrame, buffer: int = 5, min_votes: int = 3, share:
                         F.when(ok, F.col("_win")).alias("stable_letter"))
 
 
-def stable_changes(voted: DataFrame, letter: str = "stable_letter") -> DataFrame:
+def stable_changes(voted: DataFrame, letter: str = "stable_letter", chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
     """Frames whose stable letter differs from the session's last stable one."""
-    s = voted.where(F.col(letter).isNotNull())
-    prev = F.lag(letter).over(session_window())
+    s = lookback_chunks(voted.where(F.col(letter).isNotNull()), 1, chunk_frames=chunk_frames)
+    prev = F.lag(letter).over(chunk_window())
     return s.select("*", prev.alias("_prev")).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(letter))).drop("_prev")
+        ~F.col("_halo") & (F.col("_prev").isNull() | (F.col("_prev") != F.col(letter)))).drop(
+        "_prev", "_chunk", "_halo")
 
 
-def letter_transitions(decoded: DataFrame) -> DataFrame:
+def letter_transitions(decoded: DataFrame, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
     """Changes of the gated letter between consecutive frames with a hand,
     including changes to no letter (null)."""
-    prev = F.lag("gated_letter").over(session_window())
-    s = decoded.where(F.col("has_hand")).select(SESSION, FRAME, "gated_letter", prev.alias("_prev"))
-    return s.where(~F.col("gated_letter").eqNullSafe(F.col("_prev"))).select(
+    s = lookback_chunks(decoded.where(F.col("has_hand")).select(SESSION, FRAME, "gated_letter"), 1,
+                        chunk_frames=chunk_frames)
+    s = s.select("*", F.lag("gated_letter").over(chunk_window()).alias("_prev"))
+    return s.where(~F.col("_halo") & ~F.col("gated_letter").eqNullSafe(F.col("_prev"))).select(
         SESSION, FRAME, F.col("gated_letter").alias("letter"))
 
 
@@ -118,9 +127,10 @@ def route_active_model(frames: DataFrame, initial: str = "kinematic",
 
 def decoded_session_frames(scored: DataFrame, lookup: DataFrame, threshold: float = 0.90,
                            extra: list[str] | None = None) -> DataFrame:
-    """Distinct scored frames, partitioned by session, decoded, with
-    ``has_hand`` and any ``extra`` columns kept."""
+    """Distinct scored frames, decoded, with ``has_hand`` and any ``extra``
+    columns kept. Copies collapse on (session, frame), which spreads evenly
+    even when one session holds most frames."""
     keep = [SESSION, FRAME] + (extra or [])
-    frames = session_frames(scored).select(*keep, "vocab", "probs")
+    frames = distinct_frames(scored).select(*keep, "vocab", "probs")
     dec = decode_predictions(frames, lookup, threshold, keep=keep + ["probs"])
     return dec.withColumn("has_hand", F.col("probs").isNotNull()).drop("probs")

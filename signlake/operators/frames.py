@@ -37,6 +37,45 @@ def session_window(key: str = SESSION, order: str = FRAME):
     return Window.partitionBy(key).orderBy(order)
 
 
+# Frame numbers per look-back chunk: about 36 minutes of 30 fps video.
+CHUNK_FRAMES = 65536
+
+
+def lookback_chunks(frames: DataFrame, halo: int, keys: list[str] | None = None, order: str = FRAME,
+                    chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
+    """Rows split into ``_chunk`` ranges of ``chunk_frames`` frame numbers per
+    key, each chunk also holding copies (``_halo`` true) of the ``halo`` rows
+    just before it.
+
+    A window over ``keys + ["_chunk"]`` that looks back at most ``halo`` rows
+    then gives the same values on the real rows as the same window over
+    ``keys`` alone, while a very long session is spread over many tasks. The
+    rows before a chunk lie in its ``halo`` preceding non-empty chunks, so each
+    chunk's last ``halo`` rows are offered to the next ``halo`` chunks and the
+    latest ``halo`` offers are kept. Rows must be distinct on (keys, order).
+    """
+    keys = keys or [SESSION]
+    base = frames.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_frames)).cast("long")).repartition(
+        *keys, "_chunk")
+    real = base.withColumn("_halo", F.lit(False))
+    if halo <= 0:
+        return real
+    latest = Window.partitionBy(*keys, "_chunk").orderBy(F.col(order).desc())
+    tails = base.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= halo).drop("_r")
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    following = base.select(*keys, "_chunk").distinct().select(
+        *keys, "_chunk", F.array(*[F.lead("_chunk", i).over(by_chunk) for i in range(1, halo + 1)]).alias("_next"))
+    offered = tails.join(following, keys + ["_chunk"]).select(
+        *[c for c in base.columns if c != "_chunk"],
+        F.explode(F.filter("_next", lambda c: c.isNotNull())).alias("_chunk"))
+    kept = offered.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= halo).drop("_r")
+    return real.unionByName(kept.withColumn("_halo", F.lit(True)).repartition(*keys, "_chunk"))
+
+
+def chunk_window(keys: list[str] | None = None, order: str = FRAME):
+    return Window.partitionBy(*(keys or [SESSION]), "_chunk").orderBy(order)
+
+
 def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 

@@ -62,3 +62,35 @@ def test_metrics_example(spark):
         (0.5, 0.5, 0.3333, 0.3889, 0.5833)
     grid = ev.confusion_matrix(items)
     assert grid.count() == 9 and grid.agg(F.sum("n")).first()[0] == 4
+
+
+def _ragged_sessions(spark):
+    """Three sessions with frame gaps, null letters and runs; session 1 is long
+    enough to span many small chunks, some holding a single frame."""
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for sid, n in [(1, 120), (2, 9), (3, 1)]:
+        frame = 0
+        for _ in range(n):
+            frame += rnd.choice([1, 1, 1, 2, 5, 11])
+            letter = rnd.choice(["A", "A", "B", None])
+            has_hand = letter is not None or rnd.random() < 0.3
+            gated = letter if rnd.random() < 0.7 else None
+            rows.append((sid, frame, letter, rnd.choice([0.5, 0.86, 0.95, 1.0]), gated, has_hand))
+    return spark.createDataFrame(
+        rows, "session_id long, frame_no long, letter string, conf double, gated_letter string, has_hand boolean")
+
+
+def test_chunked_lookback_matches_whole_session(spark):
+    df = _ragged_sessions(spark).cache()
+
+    def rows(out):
+        return sorted(tuple(r) for r in out.collect())
+
+    whole = decode.stable_vote(df, chunk_frames=1 << 40)
+    chunked = decode.stable_vote(df, chunk_frames=4)
+    assert rows(chunked) == rows(whole)
+    assert rows(decode.stable_changes(chunked, chunk_frames=3)) == rows(decode.stable_changes(whole, chunk_frames=1 << 40))
+    assert rows(decode.letter_transitions(df, chunk_frames=2)) == rows(decode.letter_transitions(df, chunk_frames=1 << 40))
+    assert chunked.count() == df.count()
