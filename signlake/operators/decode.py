@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signlake.operators.frames import (
-    CHUNK_FRAMES, FRAME, SESSION, chunk_window, distinct_frames, lookback_chunks, norm_key, session_window,
+    CHUNK_FRAMES, FRAME, SESSION, chunk_window, distinct_frames, lookback_chunks, norm_key,
 )
 
 # Default models selectable live, in key order ('1' selects the first).
@@ -106,10 +106,14 @@ def letter_transitions(decoded: DataFrame, chunk_frames: int = CHUNK_FRAMES) ->
 
 
 def route_active_model(frames: DataFrame, initial: str = "kinematic",
-                       available: tuple[str, ...] = MODELS) -> DataFrame:
+                       available: tuple[str, ...] = MODELS, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
     """Active model per frame from model-switch keys ('1'.. select the
     available models in order) taking effect after their frame; ``segment``
-    counts real switches so far."""
+    counts real switches so far.
+
+    Work runs per frame-number chunk: the last choice before a chunk and the
+    switches before it come from a running pass over each session's (small)
+    chunk list, and the previous frame's model from a one-frame look-back."""
     k = norm_key()
     choice = None
     for i, name in enumerate(MODELS):
@@ -117,12 +121,28 @@ def route_active_model(frames: DataFrame, initial: str = "kinematic",
             cond = k == F.lit(str(i + 1))
             choice = F.when(cond, F.lit(name)) if choice is None else choice.when(cond, F.lit(name))
     choice = choice if choice is not None else F.lit(None).cast("string")
-    w = session_window()
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    model = F.coalesce(F.last(choice, ignorenulls=True).over(before), F.lit(initial))
-    m = frames.select("*", model.alias("model"))
-    switched = (F.col("model") != F.lag("model", 1, initial).over(w)).cast("int")
-    return m.select("*", F.sum(switched).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("segment"))
+    cols = frames.columns
+    base = frames.select("*", choice.alias("_choice"),
+                         F.floor(F.col(FRAME) / F.lit(chunk_frames)).cast("long").alias("_chunk")).repartition(
+        SESSION, "_chunk")
+    by_chunk = Window.partitionBy(SESSION).orderBy("_chunk")
+    last_choice = base.groupBy(SESSION, "_chunk").agg(
+        F.max_by("_choice", F.when(F.col("_choice").isNotNull(), F.col(FRAME))).alias("_last"))
+    carry = last_choice.select(SESSION, "_chunk", F.last("_last", ignorenulls=True).over(
+        by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    w = chunk_window()
+    inner = F.last("_choice", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    modelled = base.join(carry, [SESSION, "_chunk"]).select(
+        *cols, F.coalesce(inner, F.col("_carry"), F.lit(initial)).alias("model"))
+    looked = lookback_chunks(modelled, 1, chunk_frames=chunk_frames)
+    switched = looked.select(*cols, "model", "_chunk", (F.col("model") != F.coalesce(
+        F.lag("model").over(w), F.lit(initial))).cast("int").alias("_sw"), "_halo").where(~F.col("_halo"))
+    before = switched.groupBy(SESSION, "_chunk").agg(F.sum("_sw").alias("_n")).select(
+        SESSION, "_chunk", F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)).alias("_before"))
+    running = F.sum("_sw").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return switched.join(before, [SESSION, "_chunk"]).select(
+        *cols, "model", (F.col("_before") + running).cast("int").alias("segment"))
 
 
 def decoded_session_frames(scored: DataFrame, lookup: DataFrame, threshold: float = 0.90,

@@ -94,3 +94,37 @@ def test_chunked_lookback_matches_whole_session(spark):
     assert rows(decode.stable_changes(chunked, chunk_frames=3)) == rows(decode.stable_changes(whole, chunk_frames=1 << 40))
     assert rows(decode.letter_transitions(df, chunk_frames=2)) == rows(decode.letter_transitions(df, chunk_frames=1 << 40))
     assert chunked.count() == df.count()
+
+
+def _route_by_hand(rows, initial="kinematic"):
+    """Plain-Python model routing over (session, frame, key) rows."""
+    names = dict(zip("1234", decode.MODELS))
+    out = {}
+    for sid in sorted({r[0] for r in rows}):
+        model, seg, prev = initial, 0, initial
+        for _, frame, key in sorted(r for r in rows if r[0] == sid):
+            if model != prev:
+                seg += 1
+            out[(sid, frame)] = (model, seg)
+            prev = model
+            chosen = names.get((key or "").strip().upper())
+            if chosen:
+                model = chosen
+    return out
+
+
+def test_route_active_model_chunked_matches_by_hand(spark):
+    import random
+    rnd = random.Random(11)
+    rows = []
+    for sid, n in [(1, 150), (2, 7), (3, 1)]:
+        frame = 0
+        for _ in range(n):
+            frame += rnd.choice([1, 1, 2, 6, 13])
+            rows.append((sid, frame, rnd.choice([None, None, None, "1", " 2", "3", "4 ", "9", "x"])))
+    df = spark.createDataFrame(rows, "session_id long, frame_no long, key string")
+    want = _route_by_hand(rows)
+    for chunk in (3, 1 << 40):
+        got = {(r.session_id, r.frame_no): (r.model, r.segment)
+               for r in decode.route_active_model(df, chunk_frames=chunk).collect()}
+        assert got == want
