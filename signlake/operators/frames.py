@@ -129,15 +129,17 @@ def live_arrays(frames: DataFrame, keep: list[str], pose_threshold: float = 0.5)
     )
 
 
-def hand_presence_events(frames: DataFrame) -> DataFrame:
+def hand_presence_events(frames: DataFrame, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
     """'found' / 'lost' whenever a session's hand presence flips; sessions
-    start with no hand."""
-    f = session_frames(frames).select(
+    start with no hand. Runs per frame-number chunk with a one-frame look-back."""
+    f = distinct_frames(frames).select(
         SESSION, FRAME, (hand_seen(F.col("left_hand")) | hand_seen(F.col("right_hand"))).alias("has"))
-    prev = F.lag("has", 1, False).over(session_window())
+    s = lookback_chunks(f, 1, chunk_frames=chunk_frames)
+    prev = F.lag("has", 1, False).over(chunk_window())
     ev = (F.when(F.col("has") & ~prev, F.lit("found"))
           .when(~F.col("has") & prev, F.lit("lost")))
-    return f.select(SESSION, FRAME, ev.alias("event")).where(F.col("event").isNotNull())
+    return s.select(SESSION, FRAME, "_halo", ev.alias("event")).where(
+        ~F.col("_halo") & F.col("event").isNotNull()).drop("_halo")
 
 
 def session_health(frames: DataFrame, late_after_s: float = 10.0) -> DataFrame:

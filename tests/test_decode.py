@@ -128,3 +128,25 @@ def test_route_active_model_chunked_matches_by_hand(spark):
         got = {(r.session_id, r.frame_no): (r.model, r.segment)
                for r in decode.route_active_model(df, chunk_frames=chunk).collect()}
         assert got == want
+
+
+def test_hand_presence_events_chunked_matches_by_hand(spark):
+    import random
+    from signlake.operators.frames import hand_presence_events
+    rnd = random.Random(5)
+    hand = [(0.5, 0.5, 0.0)]
+    rows, want = [], []
+    for sid, n in [(1, 90), (2, 4)]:
+        frame, prev = 0, False
+        for _ in range(n):
+            frame += rnd.choice([1, 1, 3, 9])
+            has = rnd.random() < 0.5
+            rows.append((sid, frame, hand if has else None, None))
+            if has != prev:
+                want.append((sid, frame, "found" if has else "lost"))
+            prev = has
+    pts = "array<struct<x:double,y:double,z:double>>"
+    df = spark.createDataFrame(rows + rows[:5], f"session_id long, frame_no long, left_hand {pts}, right_hand {pts}")
+    for chunk in (2, 1 << 40):
+        got = sorted(tuple(r) for r in hand_presence_events(df, chunk_frames=chunk).collect())
+        assert got == sorted(want)
