@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,17 +39,20 @@ def build_session(master: str = "local[*]", app_name: str = "signlake",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which all executors share.
 
-    Jobs that must cut lineage or keep streaming checkpoints write below this
-    folder. It is read from the session; when it is unset the caller has to set
-    it (tests do so with a scratch folder).
+    Jobs that cut lineage or keep streaming checkpoints write below it. Where it
+    is unset, a session that runs in this process alone (``local``) gets a
+    scratch folder; on a cluster that is an error, since executors would not see
+    each other's files.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = context.getCheckpointDir()
     return path
 
 
