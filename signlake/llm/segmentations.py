@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signlake.llm.common import Numbering, in_blocks, number_words, ragged, sums
-from signlake.llm.unigram import UNIT, Lattice, SuffixTree, Vocabulary, load_vocabulary
+from signlake.llm.unigram import UNIT, Automaton, Lattice, Vocabulary, load_vocabulary, spelt_lengths
 
 #: Branches whose share of the probability is below e to this power are never the next best in practice.
 LEAST_LOG_SHARE = -60.0
+#: Words that a task remembers before it starts anew; some 600 bytes each.
+MOST_WORDS = 250_000
 _STEP, _WORD, _ROUND = (np.uint64(x) for x in (0xD1342543DE82EF95, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
 
@@ -25,30 +28,74 @@ def uniforms(keys: np.ndarray) -> np.ndarray:
     return ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53 + 2.0 ** -54
 
 
+class Growing:
+    """An array that values are put at the end of."""
+
+    def __init__(self, kind):
+        self.data, self.size = np.empty(1 << 16, kind), 0
+
+    def add(self, values: np.ndarray) -> np.ndarray:
+        """Put the values at the end; returns all so far."""
+        size = self.size + len(values)
+        if size > len(self.data):
+            self.data = np.concatenate((self.data[:self.size], np.empty(max(size, 2 * self.size) - self.size, self.data.dtype)))
+        self.data[self.size:size] = values
+        self.size = size
+        return self.data[:size]
+
+
 class Sampler:
-    """The words' lattice with the probability of each piece given where it ends.
+    """The words' lattices with the probability of each piece given where it ends.
 
     Walking a word from its end to its start by these probabilities draws a
-    segmentation in proportion to exp(sharpness * score)."""
-
-    def __init__(self, lattice: Lattice, sharpness: float):
-        self.lattice = lattice
-        weight = lattice.score * (sharpness / UNIT)
-        mass, self.log_p = np.zeros(lattice.size), np.zeros(len(weight))
+    segmentation in proportion to exp(sharpness * score). Words are added as
+    they are met; edges and positions are numbered on."""
+
+    def __init__(self, vocabulary: Vocabulary, sharpness: float = 1.0):
+        self.vocabulary, self.sharpness, self.automaton = vocabulary, sharpness, Automaton(vocabulary)
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.spelling = Numbering(), []
+        self._kept = {"start": Growing(np.int32), "end": Growing(np.int32), "piece": Growing(np.int32), "log_p": Growing(np.float64),
+                      "up_to": Growing(np.float64), "first": Growing(np.int32), "word_start": Growing(bool), "word_end": Growing(np.int32)}
+        self._add(first=np.zeros(1, np.int32))
+
+    def _add(self, **values: np.ndarray) -> None:
+        for name, more in values.items():
+            setattr(self, name, self._kept[name].add(more))
+
+    def number(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word of each text in turn, and how many words each text has; new words are added."""
+        known = len(self.numbers)
+        numbers, counts = number_words(texts, self.vocabulary.words, self.numbers)
+        self._learn(Lattice(self.vocabulary, self.automaton, list(islice(self.numbers, known, None))))
+        return numbers, counts
+
+    def _learn(self, lattice: Lattice) -> None:
+        weight = lattice.score * (self.sharpness / UNIT)
+        mass, log_p = np.zeros(lattice.size), np.zeros(len(weight))
         for edges, heads in lattice.levels():
             reached = mass[lattice.start[edges]] + weight[edges]
             sizes = np.diff(heads, append=len(reached))
             top = np.maximum.reduceat(reached, heads)
             total = top + np.log(np.add.reduceat(np.exp(reached - np.repeat(top, sizes)), heads))
             mass[lattice.end[edges[heads]]] = total
-            self.log_p[edges] = reached - np.repeat(total, sizes)
-        self.first = np.searchsorted(lattice.end, np.arange(lattice.size + 1))
+            log_p[edges] = reached - np.repeat(total, sizes)
+        last = np.cumsum(np.bincount(lattice.end, minlength=lattice.size))
+        first = np.concatenate(([0], last[:-1]))
         # Each piece's probability added to those before it; the last has infinity.
-        total = np.concatenate(([0.0], np.cumsum(np.exp(self.log_p))))
-        self.up_to = total[1:] - total[self.first[lattice.end]]
-        self.up_to[self.first[lattice.end + 1] - 1] = np.inf
-        self.word_start = np.zeros(lattice.size, bool)
-        self.word_start[lattice.word_start] = True
+        total = np.concatenate(([0.0], np.cumsum(np.exp(log_p))))
+        up_to = total[1:] - total[first[lattice.end]]
+        up_to[last[lattice.end] - 1] = np.inf
+        starts = np.zeros(lattice.size, bool)
+        starts[lattice.word_start] = True
+        positions, edges = self._kept["word_start"].size, self._kept["start"].size
+        size = len(self.vocabulary.pieces)
+        piece = np.where(lattice.piece < size, lattice.piece, lattice.piece + len(self.spelling))
+        self.spelling += lattice.spelling
+        self._add(start=lattice.start + positions, end=lattice.end + positions, piece=piece, log_p=log_p, up_to=up_to,
+                  first=last + edges, word_start=starts, word_end=lattice.word_end + positions)
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edges from each node back to its word's start, and how many there are for each."""
@@ -62,7 +109,7 @@ class Sampler:
                 late = late[at[late] > self.up_to[edge[late]]]
             taken.append((who, edge))
             counts[who] += 1
-            node = self.lattice.start[edge]
+            node = self.start[edge]
             on = ~self.word_start[node]
             who, node, keys = who[on], node[on], keys[on] + _STEP
         flat, offsets = np.empty(counts.sum(), np.int64), np.cumsum(counts) - counts
@@ -91,7 +138,7 @@ class _Path:
         text = np.repeat(np.arange(len(sizes)), sizes)[near]
         self.head = np.searchsorted(text, np.arange(len(sizes) + 1))
         taken = np.exp(sampler.log_p[edges[near]])
-        node = sampler.lattice.end[edges[near]]
+        node = sampler.end[edges[near]]
         open_ = sampler.first[node + 1] - sampler.first[node] > 1
         self.fixed = fixed or {}
         for d, (step, gone) in self.fixed.items():
@@ -117,9 +164,8 @@ def sample_segmentations(sampler: Sampler, numbers: np.ndarray, counts: np.ndarr
 
     Returns a list of paths and, per text, the key of the best segmentation not
     drawn (minus infinity if there is none)."""
-    lattice = sampler.lattice
     before = np.concatenate(([0], np.cumsum(counts)))
-    ends = lattice.word_end[numbers]
+    ends = sampler.word_end[numbers]
     word = np.arange(len(numbers)) - np.repeat(before[:-1], counts)
     salts = np.repeat(seeds, counts) + word.astype(np.uint64) * _WORD
     edges, per_word = sampler.walk(ends, salts)
@@ -145,14 +191,14 @@ def sample_segmentations(sampler: Sampler, numbers: np.ndarray, counts: np.ndarr
             step = at - path.head[d]
             edge = path.edges[path.first[d] + step]
             gone = path.fixed[d][1] if d in path.fixed and path.fixed[d][0] == step else [edge]
-            node = lattice.end[edge]
+            node = sampler.end[edge]
             rest = [e for e in range(sampler.first[node], sampler.first[node + 1]) if e not in gone]
             reach = np.cumsum(np.exp(sampler.log_p[rest] - sampler.log_p[rest].max()))
             edge = rest[min(int(np.searchsorted(reach, draws[d] * reach[-1])), len(rest) - 1)]
             fixed[d] = (step, [*gone, edge])
             at = int(np.searchsorted(path.word_first, path.first[d] + step, side="right")) - 1
             heads.append((path, step, edge, at))
-            nodes += [lattice.start[edge:edge + 1], ends[at + 1:before[d + 1]]]
+            nodes += [sampler.start[edge:edge + 1], ends[at + 1:before[d + 1]]]
             keys.append(salts[at:before[d + 1]] + salt)
         tails, tail_counts = sampler.walk(np.concatenate(nodes), np.concatenate(keys))
         tail_ends, per_word, parts, at = np.cumsum(tail_counts), np.zeros(len(numbers), np.int64), [], 0
@@ -168,19 +214,18 @@ def sample_segmentations(sampler: Sampler, numbers: np.ndarray, counts: np.ndarr
                            seeds * _WORD + salt, fixed))
 
 
-def piece_ids(lattice: Lattice, path: _Path, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
+def piece_ids(sampler: Sampler, path: _Path) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of every text in reading order, and how many each text has."""
     backwards = np.repeat(path.word_first[1:] + path.word_first[:-1] - 1, path.per_word) - np.arange(len(path.edges))
-    edges = path.edges[backwards]
-    pieces = lattice.piece[edges]
-    texts = np.diff(path.first)
-    unknown = np.flatnonzero(pieces >= vocabulary_size)
-    if not len(unknown):
+    pieces = sampler.piece[path.edges[backwards]]
+    texts, size = np.diff(path.first), len(sampler.vocabulary.pieces)
+    several = np.flatnonzero(pieces >= size)
+    if not len(several):
         return pieces, texts
-    lengths = lattice.pieces[edges]
+    lengths = spelt_lengths(pieces, size, sampler.spelling)
     spelt = np.repeat(pieces, lengths)
-    spellings = [lattice.spelling[p] for p in (pieces[unknown] - vocabulary_size).tolist()]
-    spelt[ragged((np.cumsum(lengths) - lengths)[unknown], lengths[unknown])] = np.concatenate(spellings)
+    spelt[ragged((np.cumsum(lengths) - lengths)[several], lengths[several])] = np.concatenate(
+        [sampler.spelling[p] for p in (pieces[several] - size).tolist()])
     return spelt, sums(lengths, texts)
 
 
@@ -205,7 +250,7 @@ def agree(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_siz
 
 def encode_samples(docs: DataFrame, vocabulary_path: str, samples: int = 2, sharpness: float = 1.0, seed: int = 1,
                    by_rank: bool = True, id_col: str = "doc_id", text_col: str = "text",
-                   block_chars: int = 8_000_000) -> DataFrame:
+                   block_chars: int = 2_000_000) -> DataFrame:
     """Encode every whole text in up to ``samples`` distinct ways, for subword regularisation.
 
     Segmentations are drawn without replacement, each text's whole lattice
@@ -221,20 +266,20 @@ def encode_samples(docs: DataFrame, vocabulary_path: str, samples: int = 2, shar
     vocabulary = load_vocabulary(vocabulary_path, by_rank)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = SuffixTree(vocabulary)
+        sampler = Sampler(vocabulary, sharpness)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             all_seeds = batch.column("seed").to_numpy().view(np.uint64)
             for a, b in in_blocks(texts, block_chars):
-                known = Numbering()
-                numbers, counts = number_words(texts[a:b], vocabulary.words, known)
-                lattice = Lattice(vocabulary, tree, list(known))
+                if len(sampler.numbers) > MOST_WORDS:
+                    sampler.forget()
+                numbers, counts = sampler.number(texts[a:b])
                 plain = [t.encode() for t in texts[a:b]]
                 plain_sizes = np.fromiter(map(len, plain), np.int64, len(plain))
                 plain = np.frombuffer(b"".join(plain), np.uint8)
-                paths, threshold = sample_segmentations(Sampler(lattice, sharpness), numbers, counts, all_seeds[a:b], samples)
+                paths, threshold = sample_segmentations(sampler, numbers, counts, all_seeds[a:b], samples)
                 for k, path in enumerate(paths):
-                    ids, sizes = piece_ids(lattice, path, len(vocabulary.pieces))
+                    ids, sizes = piece_ids(sampler, path)
                     there = np.flatnonzero((sizes > 0) | (k == 0))
                     offsets = np.concatenate(([0], np.cumsum(sizes)))
                     same = agree(plain, plain_sizes, *spell(vocabulary, ids, sizes))[there]

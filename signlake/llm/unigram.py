@@ -89,51 +89,12 @@ class Automaton:
         return found[:, 0] + 1, found[:, 1]
 
 
-class SuffixTree:
-    """Finds pieces by walking back from every position of the text at once."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        states, self.piece = {}, [-1]
-        for i, piece in enumerate(vocabulary.pieces):
-            state = 0
-            for character in reversed(piece or ""):
-                step = state << 21 | ord(character)
-                if step not in states:
-                    states[step] = len(self.piece)
-                    self.piece.append(-1)
-                state = states[step]
-            if piece:
-                self.piece[state] = i
-        self.steps = np.array(sorted(states), np.int64)
-        self.next = np.array([states[x] for x in self.steps.tolist()], np.int64)
-        self.piece = np.array(self.piece)
-
-    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where each match ends and its piece, by end."""
-        characters = np.frombuffer(text.encode("utf-32-le"), np.int32).astype(np.int64)
-        end, state, found = np.arange(1, len(characters) + 1), np.zeros(len(characters), np.int64), []
-        for length in range(1, len(characters) + 1):
-            step = state << 21 | characters[end - length]
-            at = np.searchsorted(self.steps, step)
-            at[at == len(self.steps)] = 0
-            on = self.steps[at] == step
-            end, state = end[on], self.next[at[on]]
-            piece = self.piece[state]
-            match = piece >= 0
-            found.append((end[match], piece[match]))
-            on = end > length
-            end, state = end[on], state[on]
-            if not len(end):
-                break
-        counts = np.zeros(len(characters) + 2, np.int64)
-        for end, _ in found:
-            counts[end + 1] += 1
-        place = np.cumsum(counts)
-        ends, pieces = np.repeat(np.arange(len(characters) + 1), counts[1:]), np.empty(place[-1], np.int64)
-        for end, piece in found:
-            pieces[place[end]] = piece
-            place[end] += 1
-        return ends, pieces
+def spelt_lengths(pieces: np.ndarray, vocabulary_size: int, spelling: list[np.ndarray]) -> np.ndarray:
+    """How many pieces each edge stands for."""
+    lengths = np.ones(len(pieces), np.int64)
+    several = np.flatnonzero(pieces >= vocabulary_size)
+    lengths[several] = [len(spelling[i]) for i in (pieces[several] - vocabulary_size).tolist()]
+    return lengths
 
 
 class Lattice:
@@ -143,7 +104,7 @@ class Lattice:
     end; ``levels`` lists them by their end's distance from the word's start,
     so that dynamic programs run over all words at once."""
 
-    def __init__(self, vocabulary: Vocabulary, matches: Automaton | SuffixTree, words: list[str]):
+    def __init__(self, vocabulary: Vocabulary, matches: Automaton, words: list[str]):
         text = "\0".join([SPACE + w.replace(" ", SPACE) for w in words])
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         self.word_end = np.cumsum(lengths + 1) - 1
@@ -155,17 +116,21 @@ class Lattice:
         known[0] = True
         known[self.word_start] = True  # what stands between two words
         unknown = np.flatnonzero(~known)
-        # An unknown character is one edge of a piece number past the vocabulary, spelt by its bytes.
-        self.spelling = [vocabulary.byte_ids[list(text[i - 1].encode())] for i in unknown.tolist()]
-        total = len(vocabulary.pieces)
+        # An unknown character is one edge: its byte's piece, or for several
+        # bytes a number past the vocabulary, whose pieces are in ``spelling``.
+        self.spelling, spelt = [], []
+        for i in unknown.tolist():
+            ids = vocabulary.byte_ids[list(text[i - 1].encode())]
+            spelt.append(int(ids[0]) if len(ids) == 1 else len(vocabulary.pieces) + len(self.spelling))
+            if len(ids) > 1:
+                self.spelling.append(ids)
         end = np.concatenate((end, unknown))
         order = np.argsort(end, kind="stable")
         self.end = end[order]
-        self.piece = np.concatenate((piece, total + np.arange(len(unknown))))[order]
+        self.piece = np.concatenate((piece, np.array(spelt, np.int64)))[order]
         self.start = self.end - np.concatenate((size, np.ones(len(unknown), np.int64)))[order]
         self.score = np.concatenate((vocabulary.scores[piece], np.full(len(unknown), vocabulary.unknown_score)))[order]
-        self.pieces = np.concatenate((np.ones(len(piece), np.int64),
-                                      np.fromiter(map(len, self.spelling), np.int64, len(unknown))))[order]
+        self.pieces = spelt_lengths(self.piece, len(vocabulary.pieces), self.spelling)
         self.size = len(text) + 1
         self.base = np.repeat(self.word_start, lengths + 1)[:self.size]
 
