@@ -12,9 +12,8 @@ PARTS = 10
 
 
 def _tokens(line: Column) -> Column:
-    """A line's tokens; those with a digit become one variable field."""
-    masked = F.regexp_replace(line, r"\S*\d\S*", "<*>")
-    return F.filter(F.split(masked, r"\s+"), lambda t: t != "")
+    """A line's tokens; every run of digits in them is a variable field."""
+    return F.filter(F.split(F.regexp_replace(line, r"\d+", "0"), " "), lambda t: t != "")
 
 
 def _leaf_and_parts(line: Column, leading: int) -> Column:
