@@ -15,7 +15,7 @@ from signlake.llm.common import WordMemory, held_out, in_blocks, let, sums
 #: Documents to learn from at most, and words of each.
 TRAINING_DOCUMENTS, TRAINING_WORDS = 4000, 40
 #: Positions that go through the network at once.
-POSITIONS = 1 << 17
+POSITIONS = 1 << 15
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -168,7 +168,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def predict_languages(docs: DataFrame, model: ByteGru, id_col: str = "doc_id", text_col: str = "text",
-                      block_chars: int = 4_000_000) -> DataFrame:
+                      block_chars: int = 500_000) -> DataFrame:
     """The most probable language of every whole text.
 
     Every byte of every word is labelled; a text's probabilities are the mean

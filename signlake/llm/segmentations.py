@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signlake.llm.common import Numbering, in_blocks, number_words, ragged, sums
-from signlake.llm.unigram import UNIT, Automaton, Lattice, Vocabulary, load_vocabulary, spelt_lengths
+from signlake.llm.unigram import UNIT, Automaton, Lattice, Vocabulary, lattices, load_vocabulary, spelt_lengths
 
 #: Branches whose share of the probability is below e to this power are never the next best in practice.
 LEAST_LOG_SHARE = -60.0
-#: Words that a task remembers before it starts anew; some 600 bytes each.
-MOST_WORDS = 250_000
+#: Words that a task remembers before it starts anew; some 500 bytes each.
+MOST_WORDS = 100_000
 _STEP, _WORD, _ROUND = (np.uint64(x) for x in (0xD1342543DE82EF95, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
 
@@ -53,12 +53,14 @@ class Sampler:
 
     def __init__(self, vocabulary: Vocabulary, sharpness: float = 1.0):
         self.vocabulary, self.sharpness, self.automaton = vocabulary, sharpness, Automaton(vocabulary)
+        self._kept = {"start": Growing(np.int32), "end": Growing(np.int32), "piece": Growing(np.int32), "log_p": Growing(np.float32),
+                      "up_to": Growing(np.float32), "first": Growing(np.int32), "word_start": Growing(bool), "word_end": Growing(np.int32)}
         self.forget()
 
     def forget(self) -> None:
         self.numbers, self.spelling = Numbering(), []
-        self._kept = {"start": Growing(np.int32), "end": Growing(np.int32), "piece": Growing(np.int32), "log_p": Growing(np.float64),
-                      "up_to": Growing(np.float64), "first": Growing(np.int32), "word_start": Growing(bool), "word_end": Growing(np.int32)}
+        for kept in self._kept.values():
+            kept.size = 0  # its memory is used again
         self._add(first=np.zeros(1, np.int32))
 
     def _add(self, **values: np.ndarray) -> None:
@@ -69,7 +71,8 @@ class Sampler:
         """The number of each word of each text in turn, and how many words each text has; new words are added."""
         known = len(self.numbers)
         numbers, counts = number_words(texts, self.vocabulary.words, self.numbers)
-        self._learn(Lattice(self.vocabulary, self.automaton, list(islice(self.numbers, known, None))))
+        for lattice in lattices(self.vocabulary, self.automaton, list(islice(self.numbers, known, None))):
+            self._learn(lattice)
         return numbers, counts
 
     def _learn(self, lattice: Lattice) -> None:
@@ -250,7 +253,7 @@ def agree(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_siz
 
 def encode_samples(docs: DataFrame, vocabulary_path: str, samples: int = 2, sharpness: float = 1.0, seed: int = 1,
                    by_rank: bool = True, id_col: str = "doc_id", text_col: str = "text",
-                   block_chars: int = 2_000_000) -> DataFrame:
+                   block_chars: int = 500_000) -> DataFrame:
     """Encode every whole text in up to ``samples`` distinct ways, for subword regularisation.
 
     Segmentations are drawn without replacement, each text's whole lattice

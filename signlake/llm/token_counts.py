@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signlake.llm.common import WordMemory, in_blocks, sums
-from signlake.llm.unigram import UNIT, Automaton, Lattice, load_vocabulary
+from signlake.llm.unigram import UNIT, Automaton, lattices, load_vocabulary
 
 
 def token_counts(docs: DataFrame, vocabulary_path: str, by_rank: bool = True, id_col: str = "doc_id",
-                 text_col: str = "text", block_chars: int = 4_000_000) -> DataFrame:
+                 text_col: str = "text", block_chars: int = 500_000) -> DataFrame:
     """How many pieces the best unigram segmentation of every whole text has.
 
     An Aho-Corasick automaton finds all vocabulary pieces in the distinct words
@@ -28,7 +29,8 @@ def token_counts(docs: DataFrame, vocabulary_path: str, by_rank: bool = True, id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = Automaton(vocabulary)
-        memory = WordMemory(lambda words: Lattice(vocabulary, automaton, words).best())
+        memory = WordMemory(lambda words: np.concatenate(
+            [np.empty((0, 2), np.int64), *(part.best() for part in lattices(vocabulary, automaton, words))]))
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for a, b in in_blocks(texts, block_chars):

@@ -12,6 +12,8 @@ import sentencepiece
 
 #: Scores are whole numbers of 1/64, so that sums are exact in any order.
 UNIT = 64
+#: Words whose lattices are made at once; larger arrays fall out of the processor's cache.
+WORDS_AT_ONCE = 10_000
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10 * UNIT
 SPACE = "▁"
@@ -89,6 +91,12 @@ class Automaton:
         return found[:, 0] + 1, found[:, 1]
 
 
+def lattices(vocabulary: Vocabulary, matches: Automaton, words: list[str]):
+    """The lattices of a list of words, some words at a time."""
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        yield Lattice(vocabulary, matches, words[start:start + WORDS_AT_ONCE])
+
+
 def spelt_lengths(pieces: np.ndarray, vocabulary_size: int, spelling: list[np.ndarray]) -> np.ndarray:
     """How many pieces each edge stands for."""
     lengths = np.ones(len(pieces), np.int64)
