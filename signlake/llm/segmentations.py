@@ -53,14 +53,15 @@ class Sampler:
 
     def __init__(self, vocabulary: Vocabulary, sharpness: float = 1.0):
         self.vocabulary, self.sharpness, self.automaton = vocabulary, sharpness, Automaton(vocabulary)
-        self._kept = {"start": Growing(np.int32), "end": Growing(np.int32), "piece": Growing(np.int32), "log_p": Growing(np.float32),
+        self._kept = {"start": Growing(np.int32), "end": Growing(np.int32), "piece": Growing(np.int32), "log_p": Growing(np.float64),
                       "up_to": Growing(np.float32), "first": Growing(np.int32), "word_start": Growing(bool), "word_end": Growing(np.int32)}
         self.forget()
 
     def forget(self) -> None:
         self.numbers, self.spelling = Numbering(), []
-        for kept in self._kept.values():
+        for name, kept in self._kept.items():
             kept.size = 0  # its memory is used again
+            setattr(self, name, kept.data[:0])
         self._add(first=np.zeros(1, np.int32))
 
     def _add(self, **values: np.ndarray) -> None:
@@ -140,18 +141,18 @@ class _Path:
         near = np.flatnonzero(before > LEAST_LOG_SHARE)
         text = np.repeat(np.arange(len(sizes)), sizes)[near]
         self.head = np.searchsorted(text, np.arange(len(sizes) + 1))
-        taken = np.exp(sampler.log_p[edges[near]])
+        others = -np.expm1(sampler.log_p[edges[near]])  # of the pieces that end at the same position
         node = sampler.end[edges[near]]
         open_ = sampler.first[node + 1] - sampler.first[node] > 1
         self.fixed = fixed or {}
         for d, (step, gone) in self.fixed.items():
             at = self.head[d] + step
             if at < self.head[d + 1]:
-                taken[at] = np.exp(sampler.log_p[gone]).sum()
-                open_[at] = len(gone) < sampler.first[node[at] + 1] - sampler.first[node[at]]
+                rest = np.setdiff1d(np.arange(sampler.first[node[at]], sampler.first[node[at] + 1]), gone)
+                others[at], open_[at] = np.exp(sampler.log_p[rest]).sum(), len(rest) > 0
                 open_[self.head[d]:at] = False  # these branches are the other path's
         with np.errstate(divide="ignore"):
-            share = np.where(open_, before[near] + np.log(np.maximum(1 - taken, 1e-300)), -np.inf)
+            share = np.where(open_, before[near] + np.log(np.maximum(others, 1e-300)), -np.inf)
             exponential = np.log(-np.log(uniforms(noise[text] + (near - self.first[text]).astype(np.uint64) * _STEP)))
         self.keys = np.where(open_, share - np.logaddexp(np.where(open_, share, 0) - top[text], exponential), -np.inf)
 
