@@ -16,22 +16,18 @@ NAME, UNIT, NUMBER = "\x01", "\x02", "0"
 def _marked_tokens(text: Column) -> Column:
     """Lower-case words and numbers; names (capitalised within a sentence) and
     units (after a number) carry a mark in front."""
-    text = F.regexp_replace(F.translate(text, NAME + UNIT, "  "), r"(?<=[\p{Ll}\d,;] )(?=\p{Lu}\p{Ll})", NAME)
-    text = F.regexp_replace(text, rf"(?<=\d)( ?)(?=(?i:{UNITS})\b)", f"$1 {UNIT}")
+    text = F.regexp_replace(F.translate(text, NAME + UNIT, "  "), r" (?<=[\p{Ll}\d,;] )(?=\p{Lu}\p{Ll})", f" {NAME}")
+    text = F.regexp_replace(text, rf"(\d ?)(?=(?i:{UNITS})\b)", f"$1 {UNIT}")
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}\x01\x02]+"), lambda t: t != "")
 
 
-def _is_number(token: Column) -> Column:
-    return (token >= "0") & (token < ":")  # the character after 9
+def _is_slot(token: Column) -> Column:
+    return token < ":"  # marks and digits sort before it, letters after it
 
 
 def _placeholder(token: Column) -> Column:
-    return (F.when(token.startswith(NAME), NAME).when(token.startswith(UNIT), UNIT)
-            .when(_is_number(token), NUMBER).otherwise(token))
-
-
-def _is_slot(token: Column) -> Column:
-    return token.startswith(NAME) | token.startswith(UNIT) | _is_number(token)
+    return (F.when(~_is_slot(token), token).when(token.startswith(NAME), NAME)
+            .when(token.startswith(UNIT), UNIT).otherwise(NUMBER))
 
 
 def _window_hashes(tokens: Column, window: int) -> Column:

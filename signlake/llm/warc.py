@@ -28,8 +28,10 @@ def build_dictionary(pages: DataFrame, size: int = 64 * 1024, sample: int = 1000
     """A Zstandard dictionary from at most ``sample`` pages (column html), spread by hash.
 
     Empty if there are too few pages to learn from."""
-    fitting = pages.where(F.octet_length("html").between(1, LONGEST_SAMPLE))
-    chosen = fitting.select("html").orderBy(F.xxhash64("html")).limit(sample).toPandas()["html"]
+    fitting = pages.where(F.octet_length("html").between(1, LONGEST_SAMPLE)).select("html", F.xxhash64("html").alias("hash"))
+    # Only hashes are sorted; equal pages have one.
+    least = fitting.select("hash").distinct().orderBy("hash").limit(sample)
+    chosen = fitting.join(F.broadcast(least), "hash").groupBy("hash").agg(F.first("html").alias("html")).toPandas()["html"]
     try:
         return zstandard.train_dictionary(size, [x.encode() for x in chosen]).as_bytes()
     except zstandard.ZstdError:
