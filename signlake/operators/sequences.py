@@ -15,7 +15,6 @@ from signlake.functions.landmarks import nan_to_null
 from signlake.operators import features as feat
 from signlake.operators.frames import FRAME, SESSION, micros, norm_key, session_window
 from signlake.operators.prepare import seeded_hash, strip_text
-from signlake.sources.label_maps import broadcast_if_small
 
 FEATURE_WIDTH = 182
 
@@ -48,7 +47,7 @@ def assemble_clips(frames: DataFrame, label_map: DataFrame, map_name: str = "wor
         F.array_sort(F.collect_list(F.struct("frame_no", "features"))).alias("fs"))
     clips = clips.select("clip_id", "signer", F.lower(strip_text(F.col("phrase"))).alias("key"),
                          F.transform("fs", lambda s: s["features"]).alias("frames"))
-    j = clips.join(broadcast_if_small(phrase_lookup(label_map, map_name)), "key")
+    j = clips.join(phrase_lookup(label_map, map_name), "key")
     return j.select("clip_id", "label", "label_id", "signer", F.size("frames").cast("int").alias("n_frames"), "frames")
 
 

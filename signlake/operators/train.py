@@ -65,7 +65,7 @@ def prepare_rows(spark: SparkSession, rows: DataFrame, seed: int, id_col: str =
     labels = [r.label for r in vocab]
     split = prep.stratified_split(clean, seed, id_col=id_col)
     lookup = spark.createDataFrame([(l, i) for i, l in enumerate(labels)], "label string, label_id int")
-    encoded = split.join(F.broadcast(lookup), "label")
+    encoded = split.join(lookup, "label")
     stats = prep.standardize_stats(encoded.where(F.col("split") == "train"))
     arr = stats.orderBy("idx").collect()
     means = [float(r.mean) if r.mean is not None else 0.0 for r in arr]

@@ -226,7 +226,7 @@ def _prepare_presplit(spark, rows: DataFrame):
     stops on the training loss; held-out clips are only scored."""
     labels = [r.label for r in prep.encode_labels(rows).orderBy("label_id").select("label").collect()]
     lookup = spark.createDataFrame([(l, i) for i, l in enumerate(labels)], "label string, label_id int")
-    enc = rows.join(F.broadcast(lookup), "label")
+    enc = rows.join(lookup, "label")
     stats = prep.standardize_stats(enc.where(F.col("split") == "train")).orderBy("idx").collect()
     means = [float(r.mean) if r.mean is not None else 0.0 for r in stats]
     scales = [float(r.scale) for r in stats]

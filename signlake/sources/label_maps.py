@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from signlake.sources.tables import read_table
 
-# Upper bound on lookup rows that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# A whole JSON object of phrases and integers, with nothing after it.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_ENTRY = rf"\s*{_STRING}\s*:\s*-?\d+\s*"
+OBJECT_OF_INTEGERS = rf"(?s)^\s*\{{(?:\s*|{_ENTRY}(?:,{_ENTRY})*+)\}}\s*$"
 
 
 def _parsed(maps: DataFrame) -> DataFrame:
     return maps.select(
         "map_name",
-        F.from_json(F.trim(F.col("body")), "map<string,int>", {"mode": "PERMISSIVE"}).alias("m"))
+        F.when(F.col("body").rlike(OBJECT_OF_INTEGERS), F.from_json(F.trim(F.col("body")), "map<string,int>")).alias("m"))
 
 
 def load_label_map(maps: DataFrame) -> DataFrame:
@@ -44,18 +46,8 @@ def label_lookup(maps: DataFrame) -> DataFrame:
             .select(F.col("map_name").alias("vocab"), F.col("label_id").alias("label_idx"), "label"))
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``limit`` rows.
-
-    The count stops at ``limit + 1`` rows, so checking a large table is cheap.
-    Above the limit the join falls back to a shuffled join.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def read_label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcast_if_small(label_lookup(read_table(spark, data_dir, "label_maps")))
+    return label_lookup(read_table(spark, data_dir, "label_maps"))
 
 
 def read_label_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Structured Streaming jobs over live frame tables.
 
-Each job reads its table as a file stream with a declared schema, keeps
-per-session state across micro-batches, and appends results to a Parquet
-table through a checkpointed sink, so a restart resumes without loss or
-duplicates. The ``(spark, tables_dir)`` functions run the stream over the
+Each job reads its table as a file stream with a declared schema and writes
+through a checkpoint, so a restart resumes without loss or duplicates, in
+whatever order frames arrive. The ``(spark, tables_dir)`` functions run the stream over the
 available input, writing below the shared folder, and return the output
 table; the building blocks take explicit paths for production use.
 """
@@ -19,10 +18,7 @@ from signlake.operators.frames import FRAME, SESSION, micros
 from signlake.session import fresh_subdir
 from signlake.sources.label_maps import read_label_lookup
 from signlake.sources.tables import CAPTURE_FRAMES_SCHEMA, SCORED_FRAMES_SCHEMA, WORD_SCORES_SCHEMA
-from signlake.streaming.ordered import ordered_fold_stream, run_to_table
-
-# Lateness bound for de-duplicating redelivered detection frames.
-DEDUP_WATERMARK = "1 hour"
+from signlake.streaming.ordered import OrderedFold, ordered_fold_stream, read_results, run_to_table
 
 
 def read_stream(spark: SparkSession, source: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -34,21 +30,21 @@ def read_stream(spark: SparkSession, source: str, name: str, schema, max_files:
     return r.parquet(source)
 
 
-def stable_letter_stream(scored: DataFrame, lookup: DataFrame) -> DataFrame:
+def stable_letter_stream(scored: DataFrame, lookup: DataFrame) -> OrderedFold:
     """Scored-frame stream -> stable letter changes with model and fps."""
     dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "ended_at"])
     rows = dec.select(SESSION, FRAME, "letter", "conf", "key", micros(F.col("ended_at")).alias("ended_us"))
     return ordered_fold_stream(rows, SESSION, FRAME, folds.StableLetterFold(), folds.STABLE_LETTER_SCHEMA)
 
 
-def fingerspelling_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> DataFrame:
+def fingerspelling_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> OrderedFold:
     """Scored-frame stream -> letter confirmations with word and text."""
     dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "probs"])
     rows = dec.select(SESSION, FRAME, "gated_letter", F.col("probs").isNotNull().alias("has_hand"), "key")
     return ordered_fold_stream(rows, SESSION, FRAME, folds.LetterConfirmer(hold), folds.CONFIRM_SCHEMA)
 
 
-def session_text_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> DataFrame:
+def session_text_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> OrderedFold:
     """Scored-frame stream -> per micro-batch, each active session's text so
     far; the newest row per session is its current final text."""
     dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "probs"])
@@ -57,7 +53,7 @@ def session_text_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) ->
                                folds.TEXT_SNAPSHOT_SCHEMA, snapshots=True)
 
 
-def sentence_stream(words: DataFrame, lookup: DataFrame) -> DataFrame:
+def sentence_stream(words: DataFrame, lookup: DataFrame) -> OrderedFold:
     """Word-score stream -> closed sentences, plus per micro-batch the open
     sentence of each active session (``closed`` false)."""
     dec = decode_predictions(words, lookup, 0.0, keep=[SESSION, FRAME, "key", "ts"])
@@ -67,17 +63,18 @@ def sentence_stream(words: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def frame_feature_stream(frames: DataFrame) -> DataFrame:
-    """Detection-frame stream -> one kinematic feature row per distinct frame."""
+    """Detection-frame stream -> one kinematic feature row per delivered frame.
+
+    Redelivered frames give equal rows; readers keep one per session and frame,
+    so no frame is ever too late."""
     from signlake.plans.live import live_feature_frames
-    deduped = frames.withWatermark("ts", DEDUP_WATERMARK).dropDuplicates([SESSION, FRAME, "ts"])
-    keep = [SESSION, FRAME, "user_id", "ts"]
-    return live_feature_frames(deduped, keep)
+    return live_feature_frames(frames, [SESSION, FRAME, "user_id", "ts"])
 
 
-def _replay(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
+def _replay(spark: SparkSession, stream: DataFrame | OrderedFold, purpose: str) -> DataFrame:
     base = fresh_subdir(spark, purpose)
     run_to_table(stream, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    return read_results(spark, f"{base}/out", SESSION) if isinstance(stream, OrderedFold) else spark.read.parquet(f"{base}/out")
 
 
 def stream_stable_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +83,14 @@ def stream_stable_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fingerspelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    lookup = read_label_lookup(spark, data_dir)
     src = read_stream(spark, data_dir, "scored_frames", SCORED_FRAMES_SCHEMA)
-    base = fresh_subdir(spark, "fingerspelling")
-    run_to_table(session_text_stream(src, lookup), f"{base}/texts", f"{base}/texts-checkpoint")
+    return _replay(spark, fingerspelling_stream(src, read_label_lookup(spark, data_dir)), "fingerspelling")
+
+
+def session_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fingerspelling session's current text, one row per session."""
     src = read_stream(spark, data_dir, "scored_frames", SCORED_FRAMES_SCHEMA)
-    run_to_table(fingerspelling_stream(src, lookup), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    return final_texts(_replay(spark, session_text_stream(src, read_label_lookup(spark, data_dir)), "session-texts"))
 
 
 def final_sentences(events: DataFrame) -> DataFrame:
@@ -119,7 +117,7 @@ def continuous_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_frame_features(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_stream(spark, data_dir, "capture_frames", CAPTURE_FRAMES_SCHEMA)
-    return _replay(spark, frame_feature_stream(src), "frame-features")
+    return _replay(spark, frame_feature_stream(src), "frame-features").dropDuplicates([SESSION, FRAME])
 
 
 def stream_letter_recognition(spark: SparkSession, data_dir: str, feature_set: str = "angles_only") -> DataFrame:

@@ -1,71 +1,89 @@
-"""Ordered per-session processing of live frame streams.
-
-Each session's state holds the last processed frame number and the
-decoder's own state. In every micro-batch a session's new frames are sorted
-by frame number and folded in that order; frames numbered at or below the
-last processed one are redeliveries (or arrived after a later frame of the
-session was already decoded) and are dropped. Gaps in the numbering do not
-stall the stream.
-
-The decoder is a fold object with ``start(key)``, ``step(state, row)`` and
-optionally ``snapshot(state)`` (see ``signlake.operators.folds``), the same
-objects the batch jobs run. ``snapshot`` rows, emitted once per micro-batch
-for each session that received frames, carry running results such as a
-session's current text; the newest snapshot per session is its final value.
+"""Ordered per-session processing of live frame streams, whatever the order of arrival.
+
+Every micro-batch puts its frames into a log and folds the sessions that it
+touches anew, in frame order, from all their logged frames. A frame that arrives
+after later ones therefore takes its place, and a redelivered one changes
+nothing. Results carry the run that made them; readers see each session's
+newest run. A micro-batch that is repeated after a failure makes a new run with
+the same results, so restarts neither lose nor double anything.
+
+The folds are those of the batch jobs (see ``signlake.operators.folds``).
 """
 
 from __future__ import annotations
 
-import pickle
-from collections import namedtuple
-from typing import Iterator
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from signlake.operators.folds import keyed_fold
+
+#: The log is stored in so many parts by session; a micro-batch reads only those it touches.
+LOG_PARTS = 64
+
+
+@dataclass
+class OrderedFold:
+    """A stream of frames with the fold to apply to each session's frames in order."""
+
+    frames: DataFrame
+    key: str
+    order: str
+    folder: object
+    out_schema: str
+    snapshots: bool = False
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-STATE_SCHEMA = "blob binary"
+class _StreamEnd:
+    """A fold whose last rows are the running results, since a stream's sessions stay open."""
+
+    def __init__(self, folder, snapshots: bool):
+        self.start, self.step = folder.start, folder.step
+        self.finish = folder.snapshot if snapshots else lambda state: []
 
 
 def ordered_fold_stream(frames: DataFrame, key: str, order: str, folder, out_schema: str,
-                        snapshots: bool = False) -> DataFrame:
+                        snapshots: bool = False) -> OrderedFold:
     """Apply ``folder`` to each session's frames in ``order`` order.
 
-    ``frames`` is a streaming DataFrame; the result is an append-mode
-    streaming DataFrame with ``out_schema``.
-    """
-    cols = [key, order] + [c for c in frames.columns if c not in (key, order)]
-    names = [f.strip().split(" ")[0] for f in out_schema.split(",")]
-    Row = namedtuple("Row", cols)
-
-    def run(k, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            st = pickle.loads(state.get[0])
-        else:
-            st = {"last": None, "fold": folder.start(k)}
-        batch = pd.concat([p[cols] for p in pdfs], ignore_index=True)
-        batch = batch.sort_values(order, kind="stable")
-        out = []
-        for row in batch.itertuples(index=False, name=None):
-            pos = int(row[1])
-            if st["last"] is not None and pos <= st["last"]:
-                continue
-            st["last"] = pos
-            out.extend(folder.step(st["fold"], Row(*row)))
-        if snapshots:
-            out.extend(folder.snapshot(st["fold"]))
-        state.update((pickle.dumps(st),))
-        if out:
-            yield pd.DataFrame(out, columns=names)
-
-    return frames.select(*cols).groupBy(key).applyInPandasWithState(
-        run, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_to_table(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Start an append-mode Parquet sink with a checkpoint (exactly-once
-    across restarts) and wait until the available input is processed."""
-    w = stream.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    ``snapshots`` adds each session's running result, such as its text so far."""
+    return OrderedFold(frames, key, order, folder, out_schema, snapshots)
+
+
+def _refold(fold: OrderedFold, out_path: str):
+    def run(batch: DataFrame, number: int) -> None:
+        spark, run_id = batch.sparkSession, f"{number:012d}-{uuid.uuid4().hex}"
+        part = F.pmod(F.xxhash64(fold.key), F.lit(LOG_PARTS)).cast("int")
+        (batch.withColumns({"_run": F.lit(run_id), "_part": part})
+         .write.mode("append").partitionBy("_part").parquet(f"{out_path}/frames"))
+        log = spark.read.parquet(f"{out_path}/frames")
+        touched = log.where(F.col("_run") == run_id).select(fold.key, "_part").distinct()
+        parts = [r[0] for r in touched.select("_part").distinct().collect()]  # LOG_PARTS at most
+        frames = log.where(F.col("_part").isin(parts)).drop("_run", "_part").join(touched.select(fold.key), fold.key, "left_semi")
+        result = keyed_fold(frames, [fold.key], fold.order, _StreamEnd(fold.folder, fold.snapshots), fold.out_schema)
+        result.withColumn("_run", F.lit(run_id)).write.mode("append").parquet(f"{out_path}/results")
+        touched.select(F.col(fold.key).alias("_key"), F.lit(run_id).alias("_run")).write.mode("append").parquet(f"{out_path}/runs")
+    return run
+
+
+def read_results(spark: SparkSession, out_path: str, key: str) -> DataFrame:
+    """The rows of each session's newest run."""
+    newest = spark.read.parquet(f"{out_path}/runs").groupBy("_key").agg(F.max("_run").alias("_newest"))
+    rows = spark.read.parquet(f"{out_path}/results")
+    return rows.join(newest, (rows[key] == newest["_key"]) & (rows["_run"] == newest["_newest"]), "left_semi").drop("_run")
+
+
+def run_to_table(stream: DataFrame | OrderedFold, out_path: str, checkpoint: str, available_now: bool = True):
+    """Run a stream into Parquet with a checkpoint until the available input is processed.
+
+    Plain streams append rows exactly once; of an ordered fold, read the
+    results with ``read_results``."""
+    if isinstance(stream, OrderedFold):
+        w = stream.frames.writeStream.foreachBatch(_refold(stream, out_path)).option("checkpointLocation", checkpoint)
+    else:
+        w = stream.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     q = w.start()
     q.awaitTermination()

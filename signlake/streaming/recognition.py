@@ -14,7 +14,7 @@ from signlake.operators import train as tr
 from signlake.operators.frames import FRAME, SESSION, live_arrays, micros
 from signlake.session import fresh_subdir
 from signlake.sources.tables import CAPTURE_FRAMES_SCHEMA
-from signlake.streaming.ordered import ordered_fold_stream, run_to_table
+from signlake.streaming.ordered import ordered_fold_stream, read_results, run_to_table
 
 
 def score_frames(frames: DataFrame, model, labels: list[str], means: list[float], scales: list[float],
@@ -50,4 +50,4 @@ def recognise(spark: SparkSession, data_dir: str, feature_set: str = "angles_onl
     scored = score_frames(src, run.model, run.labels, run.means, run.scales, feature_set)
     decoded = ordered_fold_stream(scored, SESSION, FRAME, folds.StableLetterFold(), folds.STABLE_LETTER_SCHEMA)
     run_to_table(decoded, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    return read_results(spark, f"{base}/out", SESSION)

@@ -133,3 +133,14 @@ def test_trial_streaks_examples(spark):
     att = _trial_frames(spark, ["B", "A", "A", "B"])
     m = tr.trial_majority(att, tr.trial_streaks(att)).first()
     assert m.predicted == "B"
+
+
+def test_trials_without_frames_keep_one_empty_row(spark):
+    from signlake.operators.trials import assign_trial_frames
+    trials = spark.sql("""select * from values (1, 7, 'A', false, timestamp'2024-01-01 00:00:00', 5.0),
+        (2, 7, 'B', false, timestamp'2024-01-01 01:00:00', 5.0), (3, 7, 'C', true, timestamp'2024-01-01 00:00:00', 5.0),
+        (4, null, 'D', false, null, 5.0) as t(trial_id, session_id, target, skipped, started_at, hold_s)""")
+    frames = spark.sql("""select * from values (7, 1, timestamp'2024-01-01 00:00:01'), (7, 2, timestamp'2024-01-01 00:00:05')
+        as t(session_id, frame_no, started_at)""")
+    got = assign_trial_frames(trials, frames).select("trial_id", "session_id", "frame_no").collect()
+    assert {tuple(r) for r in got} == {(1, 7, 1), (2, 7, None), (4, None, None)} and len(got) == 3

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 
 from signlake.operators import decode
 from signlake.plans import fingerspelling as fs, live
-from signlake.sources.label_maps import read_label_lookup
+from signlake.sources.label_maps import load_label_map, read_label_lookup, rejected_label_maps
 from signlake.sources.tables import SCORED_FRAMES_SCHEMA, read_table
 from signlake.streaming import jobs
-from signlake.streaming.ordered import run_to_table
+from signlake.streaming.ordered import read_results, run_to_table
 
 
 def _write_parts(spark, df, folder, parts):
     """Write ``df`` as ``parts`` files named for the stream reader, in
-    session / frame order with each file holding a contiguous slice."""
-    ordered = df.withColumn("_slot", F.ntile(parts).over(Window.orderBy("session_id", "frame_no")))
+    shuffled order, so that every file holds frames later and earlier than the next."""
+    ordered = df.withColumn("_slot", F.ntile(parts).over(Window.orderBy(F.xxhash64("session_id", "frame_no"))))
     for i in range(1, parts + 1):
         ordered.where(F.col("_slot") == i).drop("_slot").coalesce(1).write.parquet(
             os.path.join(folder, f"part{i:02d}"))
@@ -40,7 +40,7 @@ def test_stream_equals_batch_with_restart(spark, small_dir):
             os.link(os.path.join(stage, f), os.path.join(src_dir, f))
         stream = jobs.read_stream(spark, src_dir, "scored_frames", SCORED_FRAMES_SCHEMA, max_files=1)
         run_to_table(jobs.fingerspelling_stream(stream, lookup), out, ckpt)
-    got = spark.read.parquet(out).select("session_id", "frame_no", "letter", "word")
+    got = read_results(spark, out, "session_id").select("session_id", "frame_no", "letter", "word")
     want = fs.confirm_letters(spark, small_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -53,3 +53,17 @@ def test_stable_letter_stream_equals_batch(spark, small_dir):
     voted = decode.stable_vote(dec, partition=["session_id", "segment"])
     want = decode.stable_changes(voted).select("session_id", "frame_no", F.col("stable_letter").alias("letter"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_label_maps_that_are_not_whole_objects_give_no_rows(spark):
+    bodies = {"good": ' {"a": 1, "b\\"c": 2} ', "text after": '{"a": 1} xx', "null id": '{"a": 1, "b": null}', "cut": '{"a": 1, "b',
+              "list": "[1]", "fraction": '{"a": 1.5}', "missing": None}
+    maps = spark.createDataFrame(list(bodies.items()), "map_name string, body string")
+    assert {(r.map_name, r.label, r.label_id) for r in load_label_map(maps).collect()} == {("good", "a", 1), ("good", 'b"c', 2)}
+    assert {r.map_name for r in rejected_label_maps(maps).collect()} == set(bodies) - {"good"}
+
+
+def test_frame_features_have_every_frame_once(spark, small_dir):
+    want = read_table(spark, small_dir, "capture_frames").select("session_id", "frame_no").distinct()
+    got = jobs.stream_frame_features(spark, small_dir).select("session_id", "frame_no")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
