@@ -16,7 +16,7 @@ from signlake.llm.unigram import UNIT, Automaton, Lattice, Vocabulary, lattices,
 #: Branches whose share of the probability is below e to this power are never the next best in practice.
 LEAST_LOG_SHARE = -60.0
 #: Words that a task remembers before it starts anew; some 500 bytes each.
-MOST_WORDS = 100_000
+MOST_WORDS = 20_000
 _STEP, _WORD, _ROUND = (np.uint64(x) for x in (0xD1342543DE82EF95, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
 
@@ -38,7 +38,9 @@ class Growing:
         """Put the values at the end; returns all so far."""
         size = self.size + len(values)
         if size > len(self.data):
-            self.data = np.concatenate((self.data[:self.size], np.empty(max(size, 2 * self.size) - self.size, self.data.dtype)))
+            larger = np.empty(max(size, 2 * self.size), self.data.dtype)
+            larger[:self.size] = self.data[:self.size]
+            self.data = larger
         self.data[self.size:size] = values
         self.size = size
         return self.data[:size]
@@ -254,7 +256,7 @@ def agree(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_siz
 
 def encode_samples(docs: DataFrame, vocabulary_path: str, samples: int = 2, sharpness: float = 1.0, seed: int = 1,
                    by_rank: bool = True, id_col: str = "doc_id", text_col: str = "text",
-                   block_chars: int = 500_000) -> DataFrame:
+                   block_chars: int = 150_000) -> DataFrame:
     """Encode every whole text in up to ``samples`` distinct ways, for subword regularisation.
 
     Segmentations are drawn without replacement, each text's whole lattice

@@ -87,7 +87,7 @@ class Automaton:
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each match ends and its piece, by end."""
-        found = np.fromiter(chain.from_iterable(self.found.iter(text)), np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(self.found.iter(text)), np.int32).reshape(-1, 2)
         return found[:, 0] + 1, found[:, 1]
 
 
