@@ -244,7 +244,3 @@ def kinematic_wide(kin: DataFrame, meta: list[str]) -> DataFrame:
 def angles_wide(kin: DataFrame, meta: list[str]) -> DataFrame:
     """``angles`` array -> the stored 41-column angles-only layout."""
     return kin.select(*meta, *unpack("angles", ANGLE_NAMES))
-
-
-def empty_vector(width: int):
-    return zeros(width)

@@ -162,11 +162,11 @@ def history_frame(spark: SparkSession, run_name: str, history: list[dict]) -> Da
 def save_bundle(spark: SparkSession, run: TrainedRun, bundle_dir: str, run_name: str) -> str:
     """Model, scaler statistics and label vocabulary saved together."""
     base = f"{bundle_dir}/{run_name}"
-    run.model.write().overwrite().save(f"{base}/model")
+    run.model.write().save(f"{base}/model")
     spark.createDataFrame([(i, m, s) for i, (m, s) in enumerate(zip(run.means, run.scales))],
-                          "idx int, mean double, scale double").write.mode("overwrite").parquet(f"{base}/scaler")
+                          "idx int, mean double, scale double").write.parquet(f"{base}/scaler")
     spark.createDataFrame([(i, l) for i, l in enumerate(run.labels)],
-                          "label_id int, label string").write.mode("overwrite").parquet(f"{base}/labels")
+                          "label_id int, label string").write.parquet(f"{base}/labels")
     return base
 
 

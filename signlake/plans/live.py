@@ -3,15 +3,19 @@ scores (``scored_frames``)."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signlake.operators import decode
 from signlake.operators import features as feat
 from signlake.operators import frames as fr
-from signlake.sources.label_maps import read_label_lookup, read_label_maps
+from signlake.sources.label_maps import read_label_lookup, read_label_maps, rejected_label_maps
 from signlake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 # Reference SQL (DuckDB) for the per-frame timing and session reports.
 FRAME_RATE_LATENCY_SQL = """
@@ -67,7 +71,10 @@ def _scored(spark, data_dir):
 
 
 def load_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored label maps parsed into (map_name, label, label_id)."""
+    """Stored label maps parsed into (map_name, label, label_id); rejected maps are logged."""
+    rejected = rejected_label_maps(read_table(spark, data_dir, "label_maps")).take(20)
+    if rejected:
+        log.warning("label maps rejected as invalid: %s", [r.map_name for r in rejected])
     return read_label_maps(spark, data_dir)
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signlake.functions.landmarks import external_hand_columns
@@ -15,8 +16,11 @@ from signlake.operators import prepare as prep
 from signlake.operators import train as tr
 from signlake.operators.sequences import FEATURE_WIDTH
 from signlake.plans import sequences as seqplans
+from signlake.plans.feature_tables import write_feature_tables
 from signlake.session import fresh_subdir
-from signlake.sources.tables import read_table, table_exists
+from signlake.sources.tables import path_exists, read_table, table_exists
+
+log = logging.getLogger(__name__)
 
 DEFAULT = tr.TrainConfig()
 
@@ -31,6 +35,12 @@ def _test_predictions(run: tr.TrainedRun, id_col: str = "sample_id") -> DataFram
     return tr.score(run.model, run.labels, test, [id_col, "label"]).select(id_col, "label", "predicted", "conf")
 
 
+def _standardised(rows: DataFrame, means: list[float], scales: list[float]) -> DataFrame:
+    """Features scaled as in training; missing ones become the training mean."""
+    return prep.apply_standardize(rows, means, scales).withColumn(
+        "features", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))))
+
+
 def train_classifier(spark: SparkSession, rows: DataFrame, feature_set: str, cfg: tr.TrainConfig = DEFAULT,
                      bundle_dir: str | None = None, run_name: str | None = None,
                      report_dir: str | None = None) -> tuple[tr.TrainedRun, DataFrame]:
@@ -42,10 +52,10 @@ def train_classifier(spark: SparkSession, rows: DataFrame, feature_set: str, cfg
     if bundle_dir:
         tr.save_bundle(spark, run, bundle_dir, name)
     if report_dir:
-        tr.history_frame(spark, name, run.history).write.mode("overwrite").parquet(f"{report_dir}/{name}/history")
+        tr.history_frame(spark, name, run.history).write.mode("append").parquet(f"{report_dir}/history")
         items = preds.select(F.col("label").alias("actual"), "predicted")
-        ev.confusion_matrix(items).write.mode("overwrite").parquet(f"{report_dir}/{name}/confusion")
-        ev.classification_report(items).write.mode("overwrite").parquet(f"{report_dir}/{name}/report")
+        ev.confusion_matrix(items).write.parquet(f"{report_dir}/{name}/confusion")
+        ev.classification_report(items).write.parquet(f"{report_dir}/{name}/report")
     return run, preds
 
 
@@ -90,23 +100,18 @@ def run_feature_sets(spark: SparkSession, runs: list[tuple[str, callable]], cfg:
                                       report_dir=f"{out}/reports")
         samples = run.prepared.count()
         rows.append(_summary_row(name, feat.FEATURE_WIDTHS[name], samples, preds, run.epochs, time.time() - t0))
-    summary = spark.createDataFrame(rows, SUMMARY_SCHEMA)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1).write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
-def best_run(summary: DataFrame) -> DataFrame:
-    """The run with the highest rounded weighted F1; the earliest wins ties."""
-    order = F.row_number().over(Window.orderBy(F.desc("f1_weighted"), F.col("_pos")))
-    s = summary.withColumn("_pos", F.monotonically_increasing_id())
-    return s.select("*", order.alias("_r")).where("_r = 1").drop("_r", "_pos")
+def best_run(summary: DataFrame) -> str | None:
+    """Name of the run with the highest rounded weighted F1; the first one trained wins ties."""
+    runs = summary.collect()  # one row per feature set, in training order
+    return max(runs, key=lambda r: r.f1_weighted).run if runs else None
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = DEFAULT) -> DataFrame:
-    """One summary row per feature set: external hand table ('source_kaggle')
-    and the raw table's 'raw', 'kinematic' and 'angles_only' vectors."""
-    out = fresh_subdir(spark, "ablation")
-
+def compare_feature_sets(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig, out: str) -> DataFrame:
+    """Train one model per feature set, store bundles, histories and summary below ``out``, and log the best run."""
     def loader(fs):
         def load():
             if fs == "source_kaggle":
@@ -117,7 +122,65 @@ def feature_ablation(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = D
         return load
 
     runs = [(fs, loader(fs)) for fs in ("source_kaggle", "raw", "kinematic", "angles_only")]
-    return run_feature_sets(spark, runs, cfg, out)
+    summary = run_feature_sets(spark, runs, cfg, out)
+    log.info("best run: %s", best_run(summary))
+    return summary
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = DEFAULT) -> DataFrame:
+    """One summary row per feature set: external hand table ('source_kaggle')
+    and the raw table's 'raw', 'kinematic' and 'angles_only' vectors."""
+    return compare_feature_sets(spark, data_dir, cfg, fresh_subdir(spark, "ablation"))
+
+
+def training_history(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = DEFAULT) -> DataFrame:
+    """Loss and accuracy per epoch, on train and validation rows, of one run per feature set."""
+    out = fresh_subdir(spark, "ablation")
+    compare_feature_sets(spark, data_dir, cfg, out)
+    return spark.read.parquet(f"{out}/reports/history")
+
+
+def signer_holdout(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = DEFAULT, groups: int = 3) -> DataFrame:
+    """Recognise every live signer's samples by a model that never saw that signer.
+
+    Signers are dealt into ``groups`` groups, each scored by a model trained on
+    all other users. The first signer forms a group alone, so that with two or
+    more signers no group holds them all. Without any other user there is no
+    prediction. Returns sample_id, label, user_id, predicted, conf."""
+    rows = feat.featurize(feat.landmark_arrays(read_table(spark, data_dir, "landmark_rows")), "angles_only",
+                          ["sample_id", "label", "user_id", "source"])
+    path = fresh_subdir(spark, "signer-features")
+    prep.clean_labels(rows).drop("feature_set").write.parquet(path)
+    rows = spark.read.parquet(path)
+    live = rows.where(F.col("source") == "webcam")
+    first = live.agg(F.min("user_id").alias("u")).first().u
+    group = F.when(F.col("user_id") == F.lit(first), 0).otherwise(1 + F.pmod(F.xxhash64("user_id"), F.lit(groups - 1)))
+    signers = live.select("user_id", group.alias("group")).distinct()
+    scored = None
+    for number in range(groups):
+        held_out = signers.where(F.col("group") == number).select("user_id")
+        test = live.join(held_out, "user_id", "left_semi")
+        others = rows.join(held_out, "user_id", "left_anti").select("sample_id", "label", "features")
+        if test.isEmpty():
+            continue
+        if others.isEmpty():
+            part = test.select("sample_id", "label", "user_id", F.lit(None).cast("string").alias("predicted"),
+                               F.lit(None).cast("double").alias("conf"))
+        else:
+            run = tr.train_run(spark, others, feat.FEATURE_WIDTHS["angles_only"], cfg)
+            part = tr.score(run.model, run.labels, _standardised(test, run.means, run.scales),
+                            ["sample_id", "label", "user_id"]).drop("probs")
+        scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        return spark.createDataFrame([], "sample_id long, label string, user_id string, predicted string, conf double")
+    out = fresh_subdir(spark, "signer-holdout")
+    scored.write.parquet(out)
+    scored = spark.read.parquet(out)
+    share = F.avg((F.col("predicted") == F.col("label")).cast("double"))
+    per_signer = scored.rollup("user_id").agg(F.count("*").alias("samples"), share.alias("accuracy"))
+    for row in per_signer.orderBy("user_id").take(100):  # the row without a signer is the total
+        log.info("held-out signer: %s", row.asDict())
+    return scored
 
 
 def detect_layout(df: DataFrame) -> str:
@@ -134,7 +197,8 @@ def landmarks_to_models(spark: SparkSession, data_dir: str, phases: tuple[str, .
                         cfg: tr.TrainConfig = DEFAULT, out: str | None = None) -> DataFrame:
     """Import the external table, build feature tables, and train 'raw',
     'kinematic' and 'angles_only' models on the imported rows. Phases not
-    selected read the earlier outputs from ``out`` instead."""
+    selected read the earlier outputs from ``out`` instead; no phase replaces
+    what an earlier run left there."""
     out = out or fresh_subdir(spark, "chain")
     if "import" in phases:
         src = read_table(spark, data_dir, "hand_import")
@@ -142,23 +206,19 @@ def landmarks_to_models(spark: SparkSession, data_dir: str, phases: tuple[str, .
             raw = ing.import_external_landmarks(src)
         else:
             raw = feat.landmark_arrays(src)
-        feat.unpack_landmark_columns(raw).write.mode("overwrite").parquet(f"{out}/raw")
-    raw_wide = spark.read.parquet(f"{out}/raw")
-    samples = feat.landmark_arrays(raw_wide)
+        feat.unpack_landmark_columns(raw).write.parquet(f"{out}/raw")
     if "features" in phases:
-        kin = feat.kinematic_columns(samples, feat.META)
-        feat.kinematic_wide(kin, ["label", "source", "user_id"]).write.mode("overwrite").parquet(f"{out}/kinematic")
-        feat.angles_wide(kin, ["label", "source", "user_id"]).write.mode("overwrite").parquet(f"{out}/angles")
+        write_feature_tables(spark.read.parquet(f"{out}/raw"), out)
     if "train" not in phases:
-        try:
-            return spark.read.parquet(f"{out}/summary")
-        except Exception:
-            return spark.createDataFrame([], SUMMARY_SCHEMA)
-
-    def loader(fs):
-        return lambda: feat.featurize(samples, fs).select("sample_id", "label", "features")
-
-    return run_feature_sets(spark, [(fs, loader(fs)) for fs in ("raw", "kinematic", "angles_only")], cfg, out)
+        return (spark.read.parquet(f"{out}/summary") if path_exists(spark, f"{out}/summary")
+                else spark.createDataFrame([], SUMMARY_SCHEMA))
+    stored = spark.read.parquet(f"{out}/features")
+    loaders = {
+        "raw": lambda: feat.featurize(feat.landmark_arrays(spark.read.parquet(f"{out}/raw")), "raw").drop("feature_set"),
+        "kinematic": lambda: stored.select("sample_id", "label", F.concat("cn", "angles").alias("features")),
+        "angles_only": lambda: stored.select("sample_id", "label", F.col("angles").alias("features")),
+    }
+    return run_feature_sets(spark, list(loaders.items()), cfg, out)
 
 
 def score_with_bundle(spark: SparkSession, samples: DataFrame, bundle_dir: str, run_name: str,
@@ -215,8 +275,8 @@ def train_clip_classifier(spark: SparkSession, data_dir: str, cfg: tr.TrainConfi
     test = prepared.where(F.col("split") == "test")
     preds = tr.score(model, labels, test, ["clip_id", "label"]).select("clip_id", "label", "predicted", "conf")
     items = preds.select(F.col("label").alias("actual"), "predicted")
-    ev.confusion_matrix(items).write.mode("overwrite").parquet(f"{out}/confusion")
-    ev.classification_report(items).write.mode("overwrite").parquet(f"{out}/report")
+    ev.confusion_matrix(items).write.parquet(f"{out}/confusion")
+    ev.classification_report(items).write.parquet(f"{out}/report")
     return preds
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signlake.operators import frames as fr
 from signlake.operators import prepare as prep
 from signlake.operators import sequences as seq
+from signlake.session import fresh_subdir
 from signlake.sources.label_maps import read_label_lookup, read_label_maps
 from signlake.sources.tables import read_table
 
@@ -35,8 +36,10 @@ def clip_dataset(spark: SparkSession, data_dir: str, seed: int = 42, length: int
     return prep.holdout_split(res, "clip_id", seed, test_share)
 
 
-def prepare_clip_dataset(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    return clip_dataset(spark, data_dir, seed).select("clip_id", "label", "label_id", "split", "n_frames", "frames")
+def prepare_clip_dataset(spark: SparkSession, data_dir: str, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Store the clip dataset below ``out`` (by default a new shared folder) and return its clips."""
+    paths = write_clip_dataset(spark, data_dir, out or fresh_subdir(spark, "clip-dataset"), seed)
+    return spark.read.parquet(paths["clips"]).select("clip_id", "label", "label_id", "split", "n_frames", "frames")
 
 
 def write_clip_dataset(spark: SparkSession, data_dir: str, out_dir: str, seed: int = 42) -> dict:
@@ -47,15 +50,15 @@ def write_clip_dataset(spark: SparkSession, data_dir: str, out_dir: str, seed: i
     n_bad = bad.count()
     if n_bad:
         raise ValueError(f"{n_bad} clips are not 30 x {seq.FEATURE_WIDTH}")
-    ds.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/clips")
+    ds.write.partitionBy("split").parquet(f"{out_dir}/clips")
     stored = spark.read.parquet(f"{out_dir}/clips")
-    seq.augment_speed(stored.where(F.col("split") == "train"), seed).write.mode("overwrite").parquet(
+    seq.augment_speed(stored.where(F.col("split") == "train"), seed).write.parquet(
         f"{out_dir}/train_augmented")
     frames = read_table(spark, data_dir, "clip_frames")
     words = seq.phrase_lookup(read_label_maps(spark, data_dir))
     keyed = frames.select("clip_id", F.lower(prep.strip_text(F.col("phrase"))).alias("key")).distinct()
-    keyed.join(words, "key", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    read_label_maps(spark, data_dir).where(F.col("map_name") == "words_full").write.mode("overwrite").parquet(
+    keyed.join(words, "key", "left_anti").write.parquet(f"{out_dir}/quarantine")
+    read_label_maps(spark, data_dir).where(F.col("map_name") == "words_full").write.parquet(
         f"{out_dir}/label_map")
     return {"clips": f"{out_dir}/clips", "augmented": f"{out_dir}/train_augmented"}
 

@@ -11,17 +11,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "signlake",
-                  shuffle_partitions: int = 8, driver_memory: str = "16g", **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "16g", **conf: str) -> SparkSession:
     """Create (or return) a session with the settings the jobs assume.
 
     UTC session time, AQE with skew-join handling, and the Spark UI off.
+    ``shuffle_partitions`` is Spark's own default unless given; size it so that
+    a partition fits in a task's memory.
     ``driver_memory`` only takes effect when this call starts the JVM (local
     mode runs all tasks in the driver).
     Extra ``conf`` keys are passed through unchanged.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -31,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "signlake",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

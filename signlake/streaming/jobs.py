@@ -107,7 +107,7 @@ def final_texts(snapshots: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     w = Window.partitionBy(SESSION).orderBy(F.col("last_frame").desc())
     ranked = snapshots.select("*", F.row_number().over(w).alias("_r"))
-    return ranked.where("_r = 1").select(SESSION, "sentence", "word", "text", "confirmed")
+    return ranked.where("_r = 1").select(SESSION, "sentence", "word", "text", "confirmed", "last_frame")
 
 
 def continuous_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
