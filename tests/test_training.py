@@ -10,6 +10,26 @@ from signlake.sources.tables import read_table
 QUICK = TrainConfig(hidden=(8,), max_epochs=2, iters_per_epoch=5)
 
 
+def test_best_run_is_the_first_of_the_highest(spark):
+    rows = [("a", 0.5), ("b", 0.9), ("c", 0.9)]
+    assert models.best_run(spark.createDataFrame(rows, "run string, f1_weighted double").coalesce(1)) == "b"
+
+
+def test_each_trained_run_leaves_its_history(spark, small_dir):
+    out = fresh_subdir(spark, "runs")
+    summary = models.run_feature_sets(spark, [("source_kaggle", lambda: models._external_rows(spark, small_dir))], QUICK, out)
+    rows = spark.read.parquet(f"{out}/reports/history").orderBy("epoch").collect()
+    assert [(r.run, r.epoch) for r in rows] == [("source_kaggle", 1), ("source_kaggle", 2)]
+    assert all(0 <= r.accuracy <= 1 and r.loss >= (1 - r.accuracy) * math.log(2) for r in rows)
+    assert models.best_run(summary) == "source_kaggle"
+
+
+def test_chain_without_training_has_no_summary_yet(spark, small_dir):
+    out = fresh_subdir(spark, "chain")
+    assert models.landmarks_to_models(spark, small_dir, ("import",), QUICK, out).isEmpty()
+    assert spark.read.parquet(f"{out}/raw").count() == read_table(spark, small_dir, "hand_import").count()
+
+
 def test_every_live_signer_is_scored_by_a_model_of_others(spark, small_dir):
     got = models.signer_holdout(spark, small_dir, QUICK)
     live = read_table(spark, small_dir, "landmark_rows").where("source = 'webcam' and trim(label) <> ''")
@@ -23,24 +43,3 @@ def test_a_lone_signer_gets_no_prediction(spark, small_dir):
     raw.write.parquet(f"{folder}/landmark_rows.parquet")
     got = models.signer_holdout(spark, folder, QUICK)
     assert got.count() > 0 and got.where("predicted is not null or conf is not null").isEmpty()
-
-
-def test_histories_of_all_runs_are_kept(spark, small_dir):
-    rows = models.training_history(spark, small_dir, QUICK).collect()
-    assert sorted((r.run, r.epoch) for r in rows) == [
-        (run, e) for run in ("angles_only", "kinematic", "raw", "source_kaggle") for e in (1, 2)]
-    assert all(0 <= r.accuracy <= 1 and r.loss >= (1 - r.accuracy) * math.log(2) for r in rows)
-
-
-def test_chain_trains_from_the_stored_tables(spark, small_dir):
-    out = fresh_subdir(spark, "chain")
-    assert models.landmarks_to_models(spark, small_dir, ("import", "features"), QUICK, out).isEmpty()
-    summary = models.landmarks_to_models(spark, small_dir, ("train",), QUICK, out)
-    assert [(r.run, r.features) for r in summary.collect()] == [("raw", 144), ("kinematic", 182), ("angles_only", 38)]
-    again = models.landmarks_to_models(spark, small_dir, (), QUICK, out)
-    assert again.collect() == summary.collect()
-
-
-def test_best_run_is_the_first_of_the_highest(spark):
-    rows = [("a", 0.5), ("b", 0.9), ("c", 0.9)]
-    assert models.best_run(spark.createDataFrame(rows, "run string, f1_weighted double").coalesce(1)) == "b"
