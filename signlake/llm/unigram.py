@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import sentencepiece
 
@@ -76,19 +75,71 @@ def load_vocabulary(path: str, by_rank: bool = True) -> Vocabulary:
 
 
 class Automaton:
-    """Finds pieces with an Aho-Corasick automaton, one pass over the text."""
+    """Finds pieces by the Aho-Corasick method, many strips of the text at once.
+
+    A state is the longest start of a piece that the text read so far ends
+    with. ``step`` holds the next state for each character that longer pieces
+    have; any other character leads back to the first state. Pieces of one
+    character are looked up by themselves."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.found = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        longer = {p: i for i, p in enumerate(vocabulary.pieces) if p and len(p) > 1}
+        self.single = np.full(sys.maxunicode + 1, -1, np.int32)
         for i, piece in enumerate(vocabulary.pieces):
-            if piece:
-                self.found.add_word(piece, i)
-        self.found.make_automaton()
+            if piece and len(piece) == 1:
+                self.single[ord(piece)] = i
+        starts = sorted({p[:n] for p in longer for n in range(1, len(p) + 1)}, key=len)
+        state = {"": 0} | {start: i for i, start in enumerate(starts, 1)}
+        letters = {c: i for i, c in enumerate(sorted(set().union(*longer)), 1)}
+        self.letter = np.zeros(sys.maxunicode + 1, np.int32)
+        self.letter[[ord(c) for c in letters]] = list(letters.values())
+
+        depth = np.array([0, *map(len, starts)])
+        parent = np.array([0, *(state[start[:-1]] for start in starts)])
+        last = np.array([0, *(letters[start[-1]] for start in starts)])
+        piece = np.array([-1, *(longer.get(start, -1) for start in starts)], np.int32)
+        self.deepest = int(depth.max())
+        self.step = np.zeros((len(state), len(letters) + 1), np.int32)
+        shorter = np.zeros(len(state), np.int32)  # the state without as few first characters as possible
+        #: The nearest state, itself or a shorter one, that is a piece; and the same after that one.
+        self.match, self.next_match, self.piece = np.zeros(len(state), np.int32), np.zeros(len(state), np.int32), piece
+        for level in range(1, self.deepest + 1):
+            new = np.flatnonzero(depth == level)
+            if level > 1:
+                shorter[new] = self.step[shorter[parent[new]], last[new]]
+            self.step[parent[new], last[new]] = new
+            self.next_match[new] = self.match[shorter[new]]
+            self.match[new] = np.where(piece[new] >= 0, new, self.next_match[new])
+            self.step[new] = self.step[shorter[new]]
+
+    def _states(self, letters: np.ndarray) -> np.ndarray:
+        """The state after each character. Each strip begins early enough to forget what stood before."""
+        width = max(self.deepest, int(len(letters) ** 0.5))
+        strips = -(-len(letters) // width)
+        padded = np.zeros(self.deepest + strips * width, np.int32)
+        padded[self.deepest:self.deepest + len(letters)] = letters
+        columns = np.lib.stride_tricks.sliding_window_view(padded, self.deepest + width)[::width].T.copy()
+        state, states = np.zeros(strips, np.int32), np.empty((width, strips), np.int32)
+        for k, column in enumerate(columns):
+            state = self.step[state, column]
+            if k >= self.deepest:
+                states[k - self.deepest] = state
+        return states.T.ravel()[:len(letters)]
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where each match ends and its piece, by end."""
-        found = np.fromiter(chain.from_iterable(self.found.iter(text)), np.int32).reshape(-1, 2)
-        return found[:, 0] + 1, found[:, 1]
+        """Where each match ends and its piece; of those with one end, the longest comes first."""
+        characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        at = self.match[self._states(self.letter[characters])] if len(characters) else np.empty(0, np.int32)
+        where, ends, pieces = np.flatnonzero(at), [], []
+        at = at[where]
+        while len(where):
+            ends.append(where)
+            pieces.append(self.piece[at])
+            at = self.next_match[at]
+            where, at = where[at > 0], at[at > 0]
+        alone = self.single[characters]
+        where = np.flatnonzero(alone >= 0)
+        return np.concatenate((*ends, where)) + 1, np.concatenate((*pieces, alone[where]))
 
 
 def lattices(vocabulary: Vocabulary, matches: Automaton, words: list[str]):

@@ -268,3 +268,14 @@ def test_pipeline_keeps_columns(spark, small_dir):
     kept = good(spark, docs, small_dir)
     assert kept.columns == docs.columns and 0.7 * docs.count() < kept.count() < docs.count()
     assert lines(spark, kept, small_dir).columns == docs.columns
+
+
+def test_automaton_finds_every_piece(vocabulary):
+    pieces = {p: i for i, p in enumerate(vocabulary.pieces) if p}
+    longest, rng = max(map(len, pieces)), random.Random(8)
+    text = "▁the\0" + "".join(rng.choice(["ation", "e", " ", "▁", "\0", "ж", "日", "😀", "in", "th", "ing", "    "]) for _ in range(3000))
+    ends, found = unigram.Automaton(vocabulary)(text)
+    expected = [(end, pieces[text[start:end]]) for end in range(1, len(text) + 1)
+                for start in range(max(0, end - longest), end) if text[start:end] in pieces]
+    assert sorted(zip(ends.tolist(), found.tolist())) == sorted(expected)
+    assert [len(x) for x in unigram.Automaton(vocabulary)("")] == [0, 0]
