@@ -16,7 +16,7 @@ from signlake.llm.unigram import UNIT, Automaton, Lattice, Vocabulary, lattices,
 #: Branches whose share of the probability is below e to this power are never the next best in practice.
 LEAST_LOG_SHARE = -60.0
 #: Words that a task remembers before it starts anew; some 500 bytes each.
-MOST_WORDS = 20_000
+MOST_WORDS = 200_000
 _STEP, _WORD, _ROUND = (np.uint64(x) for x in (0xD1342543DE82EF95, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
 
@@ -150,7 +150,7 @@ class _Path:
         for d, (step, gone) in self.fixed.items():
             at = self.head[d] + step
             if at < self.head[d + 1]:
-                rest = np.setdiff1d(np.arange(sampler.first[node[at]], sampler.first[node[at] + 1]), gone)
+                rest = [e for e in range(sampler.first[node[at]], sampler.first[node[at] + 1]) if e not in gone]
                 others[at], open_[at] = np.exp(sampler.log_p[rest]).sum(), len(rest) > 0
                 open_[self.head[d]:at] = False  # these branches are the other path's
         with np.errstate(divide="ignore"):
