@@ -9,6 +9,7 @@ offset comes from a small per-bucket count table.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,9 +108,8 @@ def stats_arrays(stats: DataFrame) -> DataFrame:
 
 
 def apply_standardize(df: DataFrame, means: list[float], scales: list[float], col: str = "features") -> DataFrame:
-    """(x - mean) / scale per position, with the statistics as literals."""
-    m = F.array(*[F.lit(float(x)) for x in means])
-    sc = F.array(*[F.lit(float(x)) for x in scales])
+    """(x - mean) / scale per position, with the statistics as one literal each."""
+    m, sc = F.lit(np.array(means, float)), F.lit(np.array(scales, float))
     return df.withColumn(col, F.zip_with(F.zip_with(F.col(col), m, lambda x, a: x - a), sc, lambda x, b: x / b))
 
 

@@ -136,11 +136,13 @@ def spot_words(decoded: DataFrame, neutral: str = "Neutral", threshold: float =
         SESSION, FRAME, F.col("top").alias("word"), "conf")
 
 
-def continuous_sentences(decoded: DataFrame, neutral: str = "Neutral", timeout_s: float = 5.0,
-                         threshold: float = 0.85) -> DataFrame:
-    """Sentences of spotted words per session. A sentence closes after a
-    CLEAR key, or at the first frame of an unbroken Neutral run (any
-    confidence) that lasts ``timeout_s`` seconds from the run's start."""
+def with_sentences(decoded: DataFrame, neutral: str = "Neutral", timeout_s: float = 5.0,
+                   threshold: float = 0.85) -> DataFrame:
+    """Adds ``accepted``, ``clear`` (the key closes the sentence after this
+    frame) and ``sentence``, a number that grows whenever one closes. A
+    sentence closes after a CLEAR key, or at the first frame of an unbroken
+    Neutral run (any confidence) that lasts ``timeout_s`` seconds from the
+    run's start."""
     w = session_window()
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -154,11 +156,30 @@ def continuous_sentences(decoded: DataFrame, neutral: str = "Neutral", timeout_s
     first_late = F.min(F.when(F.col("late"), F.col(FRAME))).over(Window.partitionBy(SESSION, "run"))
     closes = timed.select(
         "*", (F.col(FRAME) == first_late).alias("timeout_close"),
-        (norm_key() == F.lit("CLEAR")).alias("clear"))
-    sent = closes.select(
+        F.coalesce(norm_key() == F.lit("CLEAR"), F.lit(False)).alias("clear"))
+    return closes.select(
         "*",
         (F.coalesce(F.sum(F.col("clear").cast("int")).over(before), F.lit(0))
          + F.sum(F.coalesce(F.col("timeout_close"), F.lit(False)).cast("int")).over(upto)).alias("sentence"))
+
+
+def subtitles(decoded: DataFrame) -> DataFrame:
+    """Per frame, whether its word is accepted and the open sentence after the frame and its key."""
+    so_far = Window.partitionBy(SESSION, "sentence").orderBy(FRAME).rowsBetween(Window.unboundedPreceding, 0)
+    words = F.collect_list(F.when(F.col("accepted"), F.col("top"))).over(so_far)
+    return with_sentences(decoded).select(
+        SESSION, FRAME, "ts", "key", "top", "conf", "accepted",
+        F.when(F.col("clear"), F.lit("")).otherwise(F.array_join(words, " ")).alias("subtitle"))
+
+
+def continuous_sentences(decoded: DataFrame, neutral: str = "Neutral", timeout_s: float = 5.0,
+                         threshold: float = 0.85, finished: bool = False) -> DataFrame:
+    """Sentences of spotted words per session; see ``with_sentences`` for when
+    they close. ``finished`` leaves out those still open at the end."""
+    sent = with_sentences(decoded, neutral, timeout_s, threshold)
+    if finished:
+        current = F.max(F.col("sentence") + F.col("clear").cast("int")).over(Window.partitionBy(SESSION))
+        sent = sent.withColumn("_current", current).where(F.col("sentence") < F.col("_current"))
     j = sent.where("accepted")
     g = j.groupBy(SESSION, "sentence").agg(
         F.array_sort(F.collect_list(F.struct(FRAME, F.col("top").alias("word")))).alias("ws"),

@@ -263,9 +263,12 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str, feature_set: str
                         & (F.abs(F.col("conf_before") - F.col("conf_after")) < F.lit(1e-9)))
 
 
-def train_clip_classifier(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = DEFAULT) -> DataFrame:
-    """Phrase classifier on flattened 30 x 182 clips; one row per test clip."""
-    out = fresh_subdir(spark, "clip-model")
+def train_clip_classifier(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = DEFAULT,
+                          out: str | None = None) -> DataFrame:
+    """Phrase classifier on flattened 30 x 182 clips; one row per test clip.
+
+    The bundle ``clips`` and its reports go below ``out``, by default a new shared folder."""
+    out = out or fresh_subdir(spark, "clip-model")
     ds = seqplans.clip_dataset(spark, data_dir, cfg.seed)
     rows = ds.select("clip_id", "label", "split", F.flatten("frames").alias("features"))
     prepared, labels, means, scales = _prepare_presplit(spark, rows)

@@ -18,7 +18,7 @@ from signlake.operators.frames import FRAME, SESSION, micros
 from signlake.session import fresh_subdir
 from signlake.sources.label_maps import read_label_lookup
 from signlake.sources.tables import CAPTURE_FRAMES_SCHEMA, SCORED_FRAMES_SCHEMA, WORD_SCORES_SCHEMA
-from signlake.streaming.ordered import OrderedFold, ordered_fold_stream, read_results, run_to_table
+from signlake.streaming.ordered import SessionStream, ordered_fold_stream, read_results, run_to_table
 
 
 def read_stream(spark: SparkSession, source: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -30,21 +30,21 @@ def read_stream(spark: SparkSession, source: str, name: str, schema, max_files:
     return r.parquet(source)
 
 
-def stable_letter_stream(scored: DataFrame, lookup: DataFrame) -> OrderedFold:
+def stable_letter_stream(scored: DataFrame, lookup: DataFrame) -> SessionStream:
     """Scored-frame stream -> stable letter changes with model and fps."""
     dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "ended_at"])
     rows = dec.select(SESSION, FRAME, "letter", "conf", "key", micros(F.col("ended_at")).alias("ended_us"))
     return ordered_fold_stream(rows, SESSION, FRAME, folds.StableLetterFold(), folds.STABLE_LETTER_SCHEMA)
 
 
-def fingerspelling_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> OrderedFold:
+def fingerspelling_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> SessionStream:
     """Scored-frame stream -> letter confirmations with word and text."""
     dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "probs"])
     rows = dec.select(SESSION, FRAME, "gated_letter", F.col("probs").isNotNull().alias("has_hand"), "key")
     return ordered_fold_stream(rows, SESSION, FRAME, folds.LetterConfirmer(hold), folds.CONFIRM_SCHEMA)
 
 
-def session_text_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> OrderedFold:
+def session_text_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> SessionStream:
     """Scored-frame stream -> per micro-batch, each active session's text so
     far; the newest row per session is its current final text."""
     dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "probs"])
@@ -53,7 +53,7 @@ def session_text_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) ->
                                folds.TEXT_SNAPSHOT_SCHEMA, snapshots=True)
 
 
-def sentence_stream(words: DataFrame, lookup: DataFrame) -> OrderedFold:
+def sentence_stream(words: DataFrame, lookup: DataFrame) -> SessionStream:
     """Word-score stream -> closed sentences, plus per micro-batch the open
     sentence of each active session (``closed`` false)."""
     dec = decode_predictions(words, lookup, 0.0, keep=[SESSION, FRAME, "key", "ts"])
@@ -71,10 +71,10 @@ def frame_feature_stream(frames: DataFrame) -> DataFrame:
     return live_feature_frames(frames, [SESSION, FRAME, "user_id", "ts"])
 
 
-def _replay(spark: SparkSession, stream: DataFrame | OrderedFold, purpose: str) -> DataFrame:
+def _replay(spark: SparkSession, stream: DataFrame | SessionStream, purpose: str) -> DataFrame:
     base = fresh_subdir(spark, purpose)
     run_to_table(stream, f"{base}/out", f"{base}/checkpoint")
-    return read_results(spark, f"{base}/out", SESSION) if isinstance(stream, OrderedFold) else spark.read.parquet(f"{base}/out")
+    return read_results(spark, f"{base}/out", SESSION) if isinstance(stream, SessionStream) else spark.read.parquet(f"{base}/out")
 
 
 def stream_stable_letters(spark: SparkSession, data_dir: str) -> DataFrame:

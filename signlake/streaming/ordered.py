@@ -1,18 +1,20 @@
 """Ordered per-session processing of live frame streams, whatever the order of arrival.
 
-Every micro-batch puts its frames into a log and folds the sessions that it
-touches anew, in frame order, from all their logged frames. A frame that arrives
+Every micro-batch puts its frames into a log and works out the sessions that it
+touches anew from all their logged frames. A frame that arrives
 after later ones therefore takes its place, and a redelivered one changes
 nothing. Results carry the run that made them; readers see each session's
 newest run. A micro-batch that is repeated after a failure makes a new run with
 the same results, so restarts neither lose nor double anything.
 
-The folds are those of the batch jobs (see ``signlake.operators.folds``).
+The work itself is that of the batch jobs, often a fold in frame order (see
+``signlake.operators.folds``).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +27,14 @@ LOG_PARTS = 64
 
 
 @dataclass
-class OrderedFold:
-    """A stream of frames with the fold to apply to each session's frames in order."""
+class SessionStream:
+    """A stream of frames with the job that turns all frames of some sessions into results.
+
+    Frames reach ``compute`` in any order and with copies; its results carry the column ``key``."""
 
     frames: DataFrame
     key: str
-    order: str
-    folder: object
-    out_schema: str
-    snapshots: bool = False
+    compute: Callable[[DataFrame], DataFrame]
 
 
 class _StreamEnd:
@@ -45,26 +46,26 @@ class _StreamEnd:
 
 
 def ordered_fold_stream(frames: DataFrame, key: str, order: str, folder, out_schema: str,
-                        snapshots: bool = False) -> OrderedFold:
+                        snapshots: bool = False) -> SessionStream:
     """Apply ``folder`` to each session's frames in ``order`` order.
 
     ``snapshots`` adds each session's running result, such as its text so far."""
-    return OrderedFold(frames, key, order, folder, out_schema, snapshots)
+    return SessionStream(frames, key, lambda sessions: keyed_fold(
+        sessions, [key], order, _StreamEnd(folder, snapshots), out_schema))
 
 
-def _refold(fold: OrderedFold, out_path: str):
+def _recompute(stream: SessionStream, out_path: str):
     def run(batch: DataFrame, number: int) -> None:
         spark, run_id = batch.sparkSession, f"{number:012d}-{uuid.uuid4().hex}"
-        part = F.pmod(F.xxhash64(fold.key), F.lit(LOG_PARTS)).cast("int")
+        part = F.pmod(F.xxhash64(stream.key), F.lit(LOG_PARTS)).cast("int")
         (batch.withColumns({"_run": F.lit(run_id), "_part": part})
          .write.mode("append").partitionBy("_part").parquet(f"{out_path}/frames"))
         log = spark.read.parquet(f"{out_path}/frames")
-        touched = log.where(F.col("_run") == run_id).select(fold.key, "_part").distinct()
+        touched = log.where(F.col("_run") == run_id).select(stream.key, "_part").distinct()
         parts = [r[0] for r in touched.select("_part").distinct().collect()]  # LOG_PARTS at most
-        frames = log.where(F.col("_part").isin(parts)).drop("_run", "_part").join(touched.select(fold.key), fold.key, "left_semi")
-        result = keyed_fold(frames, [fold.key], fold.order, _StreamEnd(fold.folder, fold.snapshots), fold.out_schema)
-        result.withColumn("_run", F.lit(run_id)).write.mode("append").parquet(f"{out_path}/results")
-        touched.select(F.col(fold.key).alias("_key"), F.lit(run_id).alias("_run")).write.mode("append").parquet(f"{out_path}/runs")
+        frames = log.where(F.col("_part").isin(parts)).drop("_run", "_part").join(touched.select(stream.key), stream.key, "left_semi")
+        stream.compute(frames).withColumn("_run", F.lit(run_id)).write.mode("append").parquet(f"{out_path}/results")
+        touched.select(F.col(stream.key).alias("_key"), F.lit(run_id).alias("_run")).write.mode("append").parquet(f"{out_path}/runs")
     return run
 
 
@@ -75,13 +76,13 @@ def read_results(spark: SparkSession, out_path: str, key: str) -> DataFrame:
     return rows.join(newest, (rows[key] == newest["_key"]) & (rows["_run"] == newest["_newest"]), "left_semi").drop("_run")
 
 
-def run_to_table(stream: DataFrame | OrderedFold, out_path: str, checkpoint: str, available_now: bool = True):
+def run_to_table(stream: DataFrame | SessionStream, out_path: str, checkpoint: str, available_now: bool = True):
     """Run a stream into Parquet with a checkpoint until the available input is processed.
 
-    Plain streams append rows exactly once; of an ordered fold, read the
+    Plain streams append rows exactly once; of a session stream, read the
     results with ``read_results``."""
-    if isinstance(stream, OrderedFold):
-        w = stream.frames.writeStream.foreachBatch(_refold(stream, out_path)).option("checkpointLocation", checkpoint)
+    if isinstance(stream, SessionStream):
+        w = stream.frames.writeStream.foreachBatch(_recompute(stream, out_path)).option("checkpointLocation", checkpoint)
     else:
         w = stream.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
