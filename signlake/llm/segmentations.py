@@ -256,7 +256,7 @@ def agree(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_siz
 
 def encode_samples(docs: DataFrame, vocabulary_path: str, samples: int = 2, sharpness: float = 1.0, seed: int = 1,
                    by_rank: bool = True, id_col: str = "doc_id", text_col: str = "text",
-                   block_chars: int = 150_000) -> DataFrame:
+                   block_chars: int = 1_000_000) -> DataFrame:
     """Encode every whole text in up to ``samples`` distinct ways, for subword regularisation.
 
     Segmentations are drawn without replacement, each text's whole lattice
