@@ -16,15 +16,19 @@ def _tokens(line: Column) -> Column:
     return F.filter(F.split(F.regexp_replace(line, r"\d+", "0"), " "), lambda t: t != "")
 
 
-def _leaf_and_parts(line: Column, leading: int) -> Column:
-    """The leaf a line falls in (token count and leading tokens), and a hash of
-    each tenth of its tokens."""
+def _leaf_and_parts(line: Column, leading: int, may_differ: int) -> Column:
+    """The leaf a line falls in (token count and leading tokens), a hash of each
+    tenth of its tokens, and how many of those may differ in a line alike.
+
+    A line of fewer tokens than runs leaves some runs empty and shares its
+    leading ones with the whole leaf, so only the tokens after those count."""
     def describe(tokens: Column) -> Column:
         n = F.size(tokens)
         edge = lambda k: F.floor(n * k / PARTS).cast("int")
         parts = [F.hash(F.slice(tokens, edge(k) + 1, edge(k + 1) - edge(k))) for k in range(PARTS)]
-        return F.struct(n.alias("n"), F.xxhash64(n, F.slice(tokens, 1, leading)).alias("leaf"),
-                        F.array(*parts).alias("parts"))
+        short = F.floor(F.greatest(n - leading, F.lit(0)) * may_differ / PARTS).cast("int")
+        return F.struct(n.alias("n"), F.xxhash64(n, F.slice(tokens, 1, leading)).alias("leaf"), F.array(*parts).alias("parts"),
+                        F.when(n < PARTS, short).otherwise(may_differ).alias("may_differ"))
     return let(_tokens(line), describe)
 
 
@@ -36,7 +40,8 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first ``leading`` tokens, numbers being variable fields already. The most
     frequent line of a leaf is its template; a line belongs to it if at least
     ``min_alike`` of the ten runs of its tokens are the same, the others being
-    variable fields. Any other line is a template of its own. A template found
+    variable fields. Lines of under ten tokens must agree in the same share of
+    the tokens after the leading ones. Any other line is a template of its own. A template found
     in two or more documents recurs: it stays in the document with the smallest
     id and is dropped from the others. Lines under ``min_tokens`` tokens stay.
 
@@ -48,14 +53,14 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lines = stored(
         keyed.select("_doc", "_text", F.col(f"_row.{id_col}").alias("doc_id"),
                      F.posexplode(F.split(f"_row.{text_col}", "\n")).alias("line_no", "line"))
-        .select("_doc", "_text", "doc_id", "line_no", _leaf_and_parts(F.col("line"), leading).alias("x"))
+        .select("_doc", "_text", "doc_id", "line_no", _leaf_and_parts(F.col("line"), leading, PARTS - min_alike).alias("x"))
         .where(F.col("x.n") >= min_tokens)
-        .select("_doc", "_text", "doc_id", "line_no", "x.leaf", "x.parts",
+        .select("_doc", "_text", "doc_id", "line_no", "x.leaf", "x.parts", "x.may_differ",
                 F.xxhash64("x.leaf", "x.parts").alias("variant")), "lines")
 
     # Equal lines first, so that a line repeated in a third of all documents is one row from here on.
     variants = stored(lines.groupBy("variant").agg(
-        F.first("leaf").alias("leaf"), F.first("parts").alias("parts"), F.count("*").alias("n"),
+        F.first("leaf").alias("leaf"), F.first("parts").alias("parts"), F.first("may_differ").alias("may_differ"), F.count("*").alias("n"),
         F.min("_doc").alias("first_doc"), F.max("_doc").alias("last_doc")), "line-variants")
     leaves = stored(variants.groupBy("leaf").agg(
         F.max_by("variant", F.struct("n", "variant")).alias("main"), F.max_by("parts", F.struct("n", "variant")).alias("main_parts"),
@@ -63,7 +68,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = F.size(F.filter(F.zip_with("parts", "main_parts", lambda a, b: a == b), lambda same: same))
     member = variants.join(leaves, "leaf").select(
         "variant", "first_doc", "last_doc",
-        F.when(alike >= min_alike, F.col("main")).otherwise(F.col("variant")).alias("template"))
+        F.when(alike >= PARTS - F.col("may_differ"), F.col("main")).otherwise(F.col("variant")).alias("template"))
     templates = stored(member.groupBy("template").agg(
         F.min("first_doc").alias("home"), F.max("last_doc").alias("b")).where("home < b").drop("b"), "line-templates")
     recurring = stored(member.join(templates, "template").select("variant", "template", "home"), "recurring-lines")

@@ -101,6 +101,13 @@ def test_recurring_lines(spark):
     assert kept.count() == len(ODD) and kept.columns == table(spark, ODD).columns
 
 
+def test_short_lines_must_agree_in_most_words(spark):
+    lines = ["the old mill stands empty", "the old mill burned down", "we met her at the harbour", "we met her at a concert",
+             "you may call us at any hour 24", "you may call us at any hour 7"]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, list(enumerate(lines)))).collect()}
+    assert got == dict(enumerate(lines[:5])) | {5: ""}
+
+
 def test_leaks(spark):
     items = [(1, "Anna sold 12 apples to Boris and 5 apples to Clara before she walked 3 km home with Boris"),
              (2, "the quick turtle never reached the other side of the wide old river because it slept"), (3, None), (4, "too short")]
