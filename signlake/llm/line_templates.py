@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +35,28 @@ def _leaf_and_parts(line: Column, leading: int, may_differ: int) -> Column:
     return let(_tokens(line), describe)
 
 
+def _keys(most: int) -> Column:
+    """A hash for each way to leave out ``may_differ`` runs of a line: lines of
+    a leaf are alike exactly if they have one in common."""
+    def keys(runs: Column) -> Column:
+        without = lambda out: reduce(Column.bitwiseXOR, [runs[k] for k in out], runs[PARTS])
+        return F.array(*[F.array(*map(without, combinations(range(PARTS), n))) for n in range(most + 1)])[F.col("may_differ")]
+    runs = F.transform("parts", lambda part, k: F.xxhash64(k, part))
+    return let(let(runs, lambda r: F.concat(r, F.array(F.aggregate(r, F.col("leaf"), Column.bitwiseXOR)))), keys)
+
+
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_tokens: int = 5, leading: int = 3, min_alike: int = 8) -> DataFrame:
     """Find the lines to drop: later occurrences of templates that recur across documents.
 
     Lines go down a tree of fixed depth: first by token count, then by their
-    first ``leading`` tokens, numbers being variable fields already. The most
-    frequent line of a leaf is its template; a line belongs to it if at least
-    ``min_alike`` of the ten runs of its tokens are the same, the others being
-    variable fields. Lines of under ten tokens must agree in the same share of
-    the tokens after the leading ones. Any other line is a template of its own. A template found
-    in two or more documents recurs: it stays in the document with the smallest
-    id and is dropped from the others. Lines under ``min_tokens`` tokens stay.
+    first ``leading`` tokens, numbers being variable fields already. Two lines
+    of a leaf have one template if at least ``min_alike`` of the ten runs of
+    their tokens are the same, the others being variable fields; a leaf holds
+    any number of templates. Lines of under ten tokens must agree in the same
+    share of the tokens after the leading ones. A line stays in the document
+    with the smallest id among those with a line alike, and is dropped from
+    the others. Lines under ``min_tokens`` tokens stay.
 
     Returns _doc, _text (the key of ``with_key``), doc_id, line_no (from 0),
     template. Rows that share an id count as one document. Null and empty texts
@@ -60,21 +73,19 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Equal lines first, so that a line repeated in a third of all documents is one row from here on.
     variants = stored(lines.groupBy("variant").agg(
-        F.first("leaf").alias("leaf"), F.first("parts").alias("parts"), F.first("may_differ").alias("may_differ"), F.count("*").alias("n"),
+        *[F.first(c).alias(c) for c in ("leaf", "parts", "may_differ")],
         F.min("_doc").alias("first_doc"), F.max("_doc").alias("last_doc")), "line-variants")
-    leaves = stored(variants.groupBy("leaf").agg(
-        F.max_by("variant", F.struct("n", "variant")).alias("main"), F.max_by("parts", F.struct("n", "variant")).alias("main_parts"),
-        F.min("first_doc").alias("a"), F.max("last_doc").alias("b")).where("a < b").drop("a", "b"), "line-leaves")
-    alike = F.size(F.filter(F.zip_with("parts", "main_parts", lambda a, b: a == b), lambda same: same))
-    member = variants.join(leaves, "leaf").select(
-        "variant", "first_doc", "last_doc",
-        F.when(alike >= PARTS - F.col("may_differ"), F.col("main")).otherwise(F.col("variant")).alias("template"))
-    templates = stored(member.groupBy("template").agg(
-        F.min("first_doc").alias("home"), F.max("last_doc").alias("b")).where("home < b").drop("b"), "line-templates")
-    recurring = stored(member.join(templates, "template").select("variant", "template", "home"), "recurring-lines")
+    leaves = stored(variants.groupBy("leaf").agg(F.min("first_doc").alias("a"), F.max("last_doc").alias("b"))
+                    .where("a < b").select("leaf"), "line-leaves")
+    member = stored(variants.join(leaves, "leaf").select(
+        "variant", "first_doc", "last_doc", F.explode(_keys(PARTS - min_alike)).alias("key")), "line-keys")
+    templates = stored(member.groupBy("key").agg(
+        F.min(F.struct("first_doc", "variant")).alias("home"), F.max("last_doc").alias("b"))
+        .where("home.first_doc < b").select("key", "home"), "line-templates")
+    recurring = stored(member.join(templates, "key").groupBy("variant").agg(F.min("home").alias("home")), "recurring-lines")
     return (lines.select("_doc", "_text", "doc_id", "line_no", "variant").join(recurring, "variant")
-            .where(F.col("_doc") != F.col("home"))
-            .select("_doc", "_text", "doc_id", "line_no", "template"))
+            .where(F.col("_doc") != F.col("home.first_doc"))
+            .select("_doc", "_text", "doc_id", "line_no", F.col("home.variant").alias("template")))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:

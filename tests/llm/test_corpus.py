@@ -108,6 +108,15 @@ def test_short_lines_must_agree_in_most_words(spark):
     assert got == dict(enumerate(lines[:5])) | {5: ""}
 
 
+def test_a_leaf_holds_several_templates(spark):
+    notices = ["All our visitors like {} have read this page many times since the spring",
+               "All our visitors may ask {} for a printed copy at the front desk"]
+    names = ["Ann", "Ben", "Cy", "Dee"]
+    docs = [(i, notices[i % 2].format(names[i // 2])) for i in range(8)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, docs)).collect()}
+    assert got == {i: text if i < 2 else "" for i, text in docs}
+
+
 def test_leaks(spark):
     items = [(1, "Anna sold 12 apples to Boris and 5 apples to Clara before she walked 3 km home with Boris"),
              (2, "the quick turtle never reached the other side of the wide old river because it slept"), (3, None), (4, "too short")]
