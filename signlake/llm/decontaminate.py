@@ -11,14 +11,24 @@ from signlake.llm.common import let, stored, with_key
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|mg|g|kg|lb|oz|ml|l|gal|s|sec|min|h|hr|hours?|minutes?|seconds?|days?|weeks?|months?|years?|"
          "dollars?|euros?|cents?|usd|eur|percent|mph|kmh|meters?|metres?|miles?|feet|inches|grams?|litres?|liters?")
 NAME, UNIT, NUMBER = "\x01", "\x02", "0"
+#: How a text is read: names as placeholders, names as plain words.
+NAMED, PLAIN = 0, 1
 
 
-def _marked_tokens(text: Column) -> Column:
-    """Lower-case words and numbers; names (capitalised within a sentence) and
-    units (after a number) carry a mark in front."""
-    text = F.regexp_replace(F.translate(text, NAME + UNIT, "  "), r" (?<=[\p{Ll}\d,;] )(?=\p{Lu}\p{Ll})", f" {NAME}")
-    text = F.regexp_replace(text, rf"(\d ?)(?=(?i:{UNITS})\b)", f"$1 {UNIT}")
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}\x01\x02]+"), lambda t: t != "")
+def _marked(text: Column) -> Column:
+    """The text in lower case; names (capitalised within a sentence) and units
+    (after a number) carry a mark in front."""
+    text = F.regexp_replace(F.translate(text, NAME + UNIT, "  "), rf"(\d ?)(?=(?i:{UNITS})\b)", f"$1 {UNIT}")
+    return F.lower(F.regexp_replace(text, r" (?<=[\p{Ll}\d,;] )(?=\p{Lu}\p{Ll})", f" {NAME}"))
+
+
+def _tokens(marked: Column) -> Column:
+    return F.filter(F.split(marked, r"[^\p{L}\p{N}\x01-\x03]+"), lambda t: t != "")
+
+
+def _plain_tokens(marked: Column) -> Column:
+    """The tokens with names as plain words, as in a copy in other letter case."""
+    return _tokens(F.translate(marked, NAME, " "))
 
 
 def _is_slot(token: Column) -> Column:
@@ -30,22 +40,45 @@ def _placeholder(token: Column) -> Column:
             .when(token.startswith(UNIT), UNIT).otherwise(NUMBER))
 
 
-def _window_hashes(tokens: Column, window: int) -> Column:
+def _window_hashes(tokens: Column, window: int | Column, reading: int) -> Column:
     """A hash of each run of ``window`` tokens with the slots' values left out."""
     def hashes(canonical: Column) -> Column:
         count = F.size(canonical) - window + 1
         return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-                                             lambda i: F.xxhash64(F.slice(canonical, i, window))))
+                                             lambda i: F.xxhash64(F.lit(reading), F.slice(canonical, i, window))))
     return let(F.transform(tokens, _placeholder), hashes)
 
 
+def _item_windows(text: Column, window: int) -> Column:
+    """The windows by which an item is found, in either reading."""
+    def windows(words: Column, size: Column, reading: int) -> Column:
+        hashes = F.coalesce(_window_hashes(words, size, reading), F.array().cast("array<bigint>"))
+        found = F.transform(hashes, lambda h, at: F.struct(
+            F.lit(reading).alias("reading"), size.alias("size"), at.alias("item_at"), h.alias("hash"), F.slice(words, at + 1, size).alias("item_words")))
+        found = F.filter(found, lambda w: F.size(F.filter(w["item_words"], _is_slot)) * 2 <= window)
+        return let(found, lambda f: F.transform(f, lambda w: F.struct(w.alias("w"), F.size(f).alias("item_windows"))))
+
+    def either(marked: Column) -> Column:
+        return F.concat(windows(_tokens(marked), F.lit(window), NAMED), windows(_plain_tokens(marked), F.lit(window), PLAIN))
+    return let(_marked(text), either)
+
+
+def _readings(text: Column, window: int) -> Column:
+    """A document's tokens and window hashes in each reading."""
+    def read(tokens: Column, size: int, reading: int) -> Column:
+        return let(tokens, lambda t: F.struct(t.alias("words"), _window_hashes(t, size, reading).alias("hashes")))
+    return let(_marked(text), lambda marked: F.array(
+        read(_tokens(marked), window, NAMED), read(_plain_tokens(marked), window, PLAIN)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", window: int = 8,
                min_coverage: float = 0.5, windows_per_pass: int = 1_000_000) -> DataFrame:
     """Pairs of a document and a benchmark item whose template it contains.
 
     Numbers, names and units become typed placeholders on both sides; windows
-    of ``window`` tokens are joined by hash. A pair counts where the document
+    of ``window`` tokens are joined by hash. Both sides are also read with names
+    as plain words, which finds copies in other letter case. A pair counts where the document
     has at least ``min_coverage`` of the item's windows at one alignment, and
     where each slot value of the item stands for one value of the document and
     the other way round (the same numbers, or consistently renamed ones).
@@ -59,27 +92,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Returns _doc, _text (the key of ``with_key``), doc_id, item_id, coverage,
     slots (how many distinct slot values were compared).
     """
-    items = benchmark.select(F.col(item_id_col).alias("item_id"), _marked_tokens(F.col(item_text_col)).alias("item_tokens"))
-    items = items.select("item_id", "item_tokens", F.posexplode(_window_hashes(F.col("item_tokens"), window)).alias("item_at", "hash"))
-    items = items.select("item_id", "item_at", "hash", F.slice("item_tokens", F.col("item_at") + 1, window).alias("item_words"))
-    items = items.where(F.size(F.filter("item_words", _is_slot)) * 2 <= window)
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
-    items = stored(items.join(sizes, "item_id"), "benchmark-windows")
+    items = benchmark.select(F.col(item_id_col).alias("item_id"), F.explode(_item_windows(F.col(item_text_col), window)).alias("x"))
+    items = stored(items.select("item_id", "x.w.*", "x.item_windows"), "benchmark-windows")
     passes = -(-items.count() // windows_per_pass) or 1
 
     keyed = with_key(docs, id_col, text_col).select(
-        "_doc", "_text", F.col(f"_row.{id_col}").alias("doc_id"), _marked_tokens(F.col(f"_row.{text_col}")).alias("words"))
-    windows = keyed.select("_doc", "_text", "doc_id", "words", F.posexplode(_window_hashes(F.col("words"), window)).alias("at", "hash"))
+        "_doc", "_text", F.col(f"_row.{id_col}").alias("doc_id"), F.explode(_readings(F.col(f"_row.{text_col}"), window)).alias("x"))
+    windows = keyed.select("_doc", "_text", "doc_id", "x.words", F.posexplode("x.hashes").alias("at", "hash"))
     found = None
     for k in range(passes):
         part = F.broadcast(items.where(F.pmod("hash", F.lit(passes)) == k))
-        pairs = F.arrays_zip("item_words", F.slice("words", F.col("at") + 1, window).alias("doc_words"))
+        pairs = F.arrays_zip("item_words", F.slice("words", F.col("at") + 1, F.col("size")).alias("doc_words"))
         slots = F.filter(pairs, lambda p: _is_slot(p["item_words"]))
         hits = windows.join(part, "hash").select(
-            "_doc", "_text", "doc_id", "item_id", "item_windows", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
+            "_doc", "_text", "doc_id", "item_id", "item_windows", "reading", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
             F.transform(slots, lambda p: F.struct(p["item_words"].alias("item"), p["doc_words"].alias("doc"))).alias("slots"))
         found = hits if found is None else found.unionByName(hits)
-    aligned = found.groupBy("_doc", "_text", "doc_id", "item_id", "item_windows", "shift").agg(
+    aligned = found.groupBy("_doc", "_text", "doc_id", "item_id", "item_windows", "reading", "shift").agg(
         F.count_distinct("item_at").alias("covered"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
     consistent = aligned.where((values("item") == F.size("slots")) & (values("doc") == F.size("slots")))

@@ -134,6 +134,17 @@ def test_leaks(spark):
     assert left.count() == 4 + len(ODD[4:]) and left.columns == table(spark, docs).columns
 
 
+def leaks(spark, docs, items):
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, list(enumerate(docs))), bench).collect()}
+
+
+def test_leaks_in_other_letter_case(spark):
+    item = "When did Anna meet her friend Boris near the old mill before they walked with Clara Maria to the house of Emil"
+    docs = [f"so {text} and more" for text in (item.lower(), item.upper(), item.title())]
+    assert leaks(spark, docs, [item]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def brute_fingerprint(text, size=4):
     words = (text or "").encode().lower().split()
     grams = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
