@@ -10,16 +10,19 @@ from signlake.llm.common import let, stored, with_key
 
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|mg|g|kg|lb|oz|ml|l|gal|s|sec|min|h|hr|hours?|minutes?|seconds?|days?|weeks?|months?|years?|"
          "dollars?|euros?|cents?|usd|eur|percent|mph|kmh|meters?|metres?|miles?|feet|inches|grams?|litres?|liters?")
-NAME, UNIT, NUMBER = "\x01", "\x02", "0"
+NAME, UNIT, NUMBER, POINT = "\x01", "\x02", "0", "\x03"  # POINT stands for the separators within a number
 #: How a text is read: names as placeholders, names as plain words.
 NAMED, PLAIN = 0, 1
 
 
 def _marked(text: Column) -> Column:
     """The text in lower case; names (capitalised within a sentence) and units
-    (after a number) carry a mark in front."""
-    text = F.regexp_replace(F.translate(text, NAME + UNIT, "  "), rf"(\d ?)(?=(?i:{UNITS})\b)", f"$1 {UNIT}")
-    return F.lower(F.regexp_replace(text, r" (?<=[\p{Ll}\d,;] )(?=\p{Lu}\p{Ll})", f" {NAME}"))
+    (after a number) carry a mark in front. A run of names becomes one token,
+    and so does a number with its separators."""
+    text = F.regexp_replace(F.translate(text, NAME + UNIT + POINT, "   "), r"[.,:/](?<=\d.)(?=\d)", POINT)
+    text = F.regexp_replace(text, rf"(\d ?)(?=(?i:{UNITS})\b)", f"$1 {UNIT}")
+    text = F.regexp_replace(text, r" (?<=[\p{Ll}\d,;] )(?=\p{Lu}\p{Ll})", f" {NAME}")
+    return F.lower(F.regexp_replace(text, rf" {NAME}(?<={NAME}\p{{L}}{{1,40}} {NAME})", NAME))
 
 
 def _tokens(marked: Column) -> Column:
@@ -80,8 +83,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     of ``window`` tokens are joined by hash. Both sides are also read with names
     as plain words, which finds copies in other letter case. A pair counts where the document
     has at least ``min_coverage`` of the item's windows at one alignment, and
-    where each slot value of the item stands for one value of the document and
-    the other way round (the same numbers, or consistently renamed ones).
+    where each slot value of the item stands for one value of the document. For
+    names and units this holds the other way round, too; two numbers of the
+    item may have become the same one.
 
     The benchmark side is broadcast at most ``windows_per_pass`` windows (some
     40 MB) at a time, in as many passes as it takes. Null and empty texts match
@@ -110,8 +114,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         found = hits if found is None else found.unionByName(hits)
     aligned = found.groupBy("_doc", "_text", "doc_id", "item_id", "item_windows", "reading", "shift").agg(
         F.count_distinct("item_at").alias("covered"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
-    consistent = aligned.where((values("item") == F.size("slots")) & (values("doc") == F.size("slots")))
+    values = lambda slots, side: F.size(F.array_distinct(F.transform(slots, lambda p: p[side])))
+    renamed = F.filter("slots", lambda p: p["item"].startswith(NAME) | p["item"].startswith(UNIT))
+    consistent = aligned.where((values("slots", "item") == F.size("slots")) & (values(renamed, "doc") == F.size(renamed)))
     return (consistent.where(F.col("covered") >= min_coverage * F.col("item_windows"))
             .groupBy("_doc", "_text", "doc_id", "item_id")
             .agg(F.max(F.col("covered") / F.col("item_windows")).alias("coverage"), F.max(F.size("slots")).alias("slots")))

@@ -145,6 +145,14 @@ def test_leaks_in_other_letter_case(spark):
     assert leaks(spark, docs, [item]) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_leaks_with_other_values(spark):
+    item = ("the baker sold 12 loaves in the morning and 5 loaves at noon to Anna who then carried 3 litres of milk "
+            "home and asked how many loaves were left for the evening")
+    docs = [item.replace("12", "8").replace("5 ", "8 "), item.replace("3 litres", "2.5 litres").replace("12", "1,200"),
+            item.replace("Anna", "Dora Maria Lind")]
+    assert leaks(spark, docs, [item]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def brute_fingerprint(text, size=4):
     words = (text or "").encode().lower().split()
     grams = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
