@@ -153,6 +153,13 @@ def test_leaks_with_other_values(spark):
     assert leaks(spark, docs, [item]) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_leaks_of_short_items(spark):
+    items = ["Who wrote the novel Pride and Prejudice?", "What is 12 + 30?", "1 2 3 4 5 add 6 7 8 9", "river"]
+    docs = ["Quiz: who wrote the novel Pride and Prejudice? Then go on", "so what is 12 + 30? Think", "what is 12 + 31?",
+            "so 1 2 3 4 5 add 6 7 8 9", "so 1 2 3 4 5 add 6 7 8 8", "the river"]
+    assert leaks(spark, docs, items) == {(0, 0), (1, 1), (3, 2)}
+
+
 def brute_fingerprint(text, size=4):
     words = (text or "").encode().lower().split()
     grams = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
