@@ -1,4 +1,4 @@
-"""Drop lines whose template recurs across documents, in DataFrame functions only."""
+"""Drop lines and passages that recur across documents, in DataFrame functions only."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from signlake.llm.common import let, stored, with_key
 
 #: A line is compared by this many consecutive runs of its tokens.
 PARTS = 10
+#: Between two sentences; the space belongs to the one before.
+BETWEEN = r"(?<=[.!?] |[。！？])"
 
 
 def _tokens(line: Column) -> Column:
@@ -45,9 +47,35 @@ def _keys(most: int) -> Column:
     return let(let(runs, lambda r: F.concat(r, F.array(F.aggregate(r, F.col("leaf"), Column.bitwiseXOR)))), keys)
 
 
+def _passages(line: Column, min_chars: int) -> Column:
+    """For each sentence the shortest run of whole sentences from it on that has ``min_chars`` characters.
+
+    Only the last sentences of a line have none. Numbers are variable fields."""
+    run = rf"(?s)(?<=^|[.!?] |[。！？])(?=(.{{{min_chars - 1},}}?(?:[.!?](?= )|[。！？]|.\z)))"
+    return F.transform(F.regexp_extract_all(F.regexp_replace(line, r"\d+", "0"), F.lit(run), F.lit(1)),
+                       lambda text: F.struct(F.xxhash64(text).alias("run"), F.size(F.split(text, BETWEEN)).alias("sentences")))
+
+
+def _recurring_passages(keyed: DataFrame, text: str, dropped: DataFrame, min_chars: int) -> DataFrame:
+    """The sentences to drop from lines that stay: those in runs that an earlier document has, too."""
+    lines = keyed.select("_doc", "_text", "doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    runs = stored(lines.where(F.length("line") >= min_chars)
+                  .select("_doc", "_text", "doc_id", "line_no", F.posexplode(_passages(F.col("line"), min_chars)).alias("sentence_no", "x"))
+                  .select("_doc", "_text", "doc_id", "line_no", "sentence_no", "x.*"), "passages")
+    shared = stored(runs.groupBy("run").agg(F.min("_doc").alias("a"), F.max("_doc").alias("b")).where("a < b").select("run"), "shared-passages")
+    # The copy that stays must be in a line that stays.
+    left = stored(runs.join(shared, "run").join(dropped.select("_doc", "_text", "line_no"), ["_doc", "_text", "line_no"], "left_anti"), "left-passages")
+    homes = stored(left.groupBy("run").agg(F.min("_doc").alias("home")), "passage-homes")
+    return (left.join(homes, "run").where(F.col("_doc") != F.col("home"))
+            .select("_doc", "_text", "doc_id", "line_no", F.col("run").alias("template"),
+                    F.explode(F.sequence("sentence_no", F.col("sentence_no") + F.col("sentences") - 1)).alias("sentence_no"))
+            .groupBy("_doc", "_text", "doc_id", "line_no", "sentence_no").agg(F.min("template").alias("template")))
+
+
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    min_tokens: int = 5, leading: int = 3, min_alike: int = 8) -> DataFrame:
-    """Find the lines to drop: later occurrences of templates that recur across documents.
+                    min_tokens: int = 5, leading: int = 3, min_alike: int = 8,
+                    min_passage: int = 100) -> DataFrame:
+    """Find the lines and sentences to drop: later occurrences of what recurs across documents.
 
     Lines go down a tree of fixed depth: first by token count, then by their
     first ``leading`` tokens, numbers being variable fields already. Two lines
@@ -58,8 +86,14 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with the smallest id among those with a line alike, and is dropped from
     the others. Lines under ``min_tokens`` tokens stay.
 
+    Within the lines that stay, runs of whole sentences of ``min_passage``
+    characters or more that an earlier document has, too, are dropped, whatever
+    stands around them. Single short sentences stay, and so do the broken
+    sentences at a passage's edges and the last whole ones if they are shorter
+    than that together.
+
     Returns _doc, _text (the key of ``with_key``), doc_id, line_no (from 0),
-    template. Rows that share an id count as one document. Null and empty texts
+    sentence_no (from 0, null for a whole line), template. Rows that share an id count as one document. Null and empty texts
     have no such lines.
     """
     keyed = with_key(docs, id_col, text_col)
@@ -83,19 +117,27 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(F.struct("first_doc", "variant")).alias("home"), F.max("last_doc").alias("b"))
         .where("home.first_doc < b").select("key", "home"), "line-templates")
     recurring = stored(member.join(templates, "key").groupBy("variant").agg(F.min("home").alias("home")), "recurring-lines")
-    return (lines.select("_doc", "_text", "doc_id", "line_no", "variant").join(recurring, "variant")
-            .where(F.col("_doc") != F.col("home.first_doc"))
-            .select("_doc", "_text", "doc_id", "line_no", F.col("home.variant").alias("template")))
+    whole = stored(lines.select("_doc", "_text", "doc_id", "line_no", "variant").join(recurring, "variant")
+                   .where(F.col("_doc") != F.col("home.first_doc"))
+                   .select("_doc", "_text", "doc_id", "line_no", F.lit(None).cast("int").alias("sentence_no"),
+                           F.col("home.variant").alias("template")), "whole-lines")
+    texts = keyed.select("_doc", "_text", F.col(f"_row.{id_col}").alias("doc_id"), F.col(f"_row.{text_col}").alias("text"))
+    return whole.unionByName(_recurring_passages(texts, "text", whole, min_passage))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
-    """The documents, every column and row kept, without their recurring lines.
+    """The documents, every column and row kept, without their recurring lines and passages.
 
     A text of which nothing is left becomes empty; null texts stay null."""
-    dropped = stored(recurring_lines(docs, id_col, text_col, **rules)
-                     .groupBy("_doc", "_text").agg(F.collect_set("line_no").alias("_drop")), "dropped-lines")
-    kept = F.array_join(F.filter(F.split(f"_row.{text_col}", "\n"),
-                                 lambda line, i: ~F.array_contains("_drop", i)), "\n")
+    at = lambda line, sentence: F.struct(line.alias("line"), sentence.alias("sentence"))
+    dropped = stored(recurring_lines(docs, id_col, text_col, **rules).groupBy("_doc", "_text").agg(
+        F.collect_set(at(F.col("line_no"), F.coalesce("sentence_no", F.lit(-1)))).alias("_drop")), "dropped-lines")
+
+    def rest(line: Column, i: Column) -> Column:
+        sentences = F.filter(F.split(line, BETWEEN), lambda _, k: ~F.array_contains("_drop", at(i, k)))
+        return (F.when(F.array_contains("_drop", at(i, F.lit(-1))), None)
+                .when(F.array_contains("_drop.line", i), F.nullif(F.array_join(sentences, ""), F.lit(""))).otherwise(line))
+    kept = F.array_join(F.transform(F.split(f"_row.{text_col}", "\n"), rest), "\n")
     text = F.when(F.col("_drop").isNull(), F.col(f"_row.{text_col}")).otherwise(kept)
     joined = with_key(docs, id_col, text_col).join(dropped, ["_doc", "_text"], "left")
     return joined.select(*[text.alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in docs.columns])

@@ -117,6 +117,16 @@ def test_a_leaf_holds_several_templates(spark):
     assert got == {i: text if i < 2 else "" for i, text in docs}
 
 
+def test_passages_within_lines(spark):
+    passage = " ".join(prose(random.Random(50 + i), 6).capitalize() + "." for i in range(4))
+    around = [prose(random.Random(60 + i), 15) for i in range(6)]
+    docs = [(i, f"{around[2 * i]}. {passage} Thank you. {around[2 * i + 1]}") for i in range(2)] + [(2, f"{around[4]}. Thank you. {around[5]}")]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, docs)).collect()}
+    assert got[0] == docs[0][1] and got[2] == docs[2][1]
+    assert got[1].startswith(around[2]) and got[1].endswith(around[3])
+    assert not any(sentence in got[1] for sentence in passage.split(". ")[:2])
+
+
 def test_leaks(spark):
     items = [(1, "Anna sold 12 apples to Boris and 5 apples to Clara before she walked 3 km home with Boris"),
              (2, "the quick turtle never reached the other side of the wide old river because it slept"), (3, None), (4, "too short")]
