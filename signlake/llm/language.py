@@ -7,13 +7,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signlake.llm.common import WordMemory, held_out, in_blocks, let, sums
 
-#: Documents to learn from at most, and words of each.
+#: Documents to learn from, shared out evenly among the languages, and words of each.
 TRAINING_DOCUMENTS, TRAINING_WORDS = 4000, 40
+#: With many languages, each still has so many documents to learn from, or all it has.
+LEAST_DOCUMENTS = 100
 #: Positions that go through the network at once.
 POSITIONS = 1 << 15
 
@@ -149,21 +151,29 @@ def _padded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                          documents: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS) -> ByteGru:
-    """Learn from a run of ``words`` words of at most ``documents`` documents, chosen by a hash of their id.
+    """Learn from ``words`` words of some documents of every language, chosen by a hash of their id.
 
-    Held-out ids and null languages are never learnt from. Every language weighs the same."""
+    The words come from all over a text; long runs without a space are cut into
+    pieces. Rare languages have their words repeated. Held-out ids and null languages are never learnt from. Every language weighs the same."""
     known = docs.where(~held_out(id_col) & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"))
-    known = known.orderBy(F.xxhash64("_id")).limit(documents)
-    split = F.filter(F.split(F.col(text_col), r"\s+"), lambda w: w != "")
-    run = let(split, lambda w: F.slice(w, F.pmod(F.xxhash64("_id"), F.greatest(F.size(w) - words, F.lit(1))).cast("int") + 1, words))
+    counts = known.groupBy("_lang").agg(F.count("*").alias("n"))
+    share = max(documents // max(counts.count(), 1), LEAST_DOCUMENTS)
+    # Few rows are left to be ranked: those with low hashes, some four times as many as needed.
+    low = F.xxhash64("_id").cast("double") <= F.lit(-2.0 ** 63) + F.lit(2.0 ** 64) * F.least(F.lit(4.0 * share) / F.col("n"), F.lit(1.0))
+    rank = F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id"))
+    known = (known.join(F.broadcast(counts), "_lang").where(low).select("_id", "_lang", rank.alias("_rank"))
+             .where(F.col("_rank") <= share).drop("_rank"))
+    pieces = F.regexp_extract_all(F.col(text_col), F.lit(r"(\S{1,20})"), F.lit(1))
+    run = let(pieces, lambda w: F.slice(F.filter(w, lambda _, i: i % F.greatest(F.floor(F.size(w) / words), F.lit(1)) == 0), 1, words))
     rows = (docs.select(F.col(id_col).alias("_id"), text_col).join(F.broadcast(known), "_id")
             .select("_lang", F.explode(run).alias("word")).toPandas())
     languages = sorted(rows["_lang"].unique().tolist())
     model = ByteGru.new(languages)
     if len(languages) > 1:
         most = int(rows["_lang"].value_counts().median())
-        rows = rows.sample(frac=1, random_state=1).groupby("_lang").head(most)
-        model.fit([w.encode()[:64] for w in rows["word"]], rows["_lang"].map(languages.index).to_numpy())
+        rows = rows.sample(frac=1, random_state=1)
+        rows = rows.take(np.concatenate([np.resize(at, most) for at in rows.groupby("_lang").indices.values()]))
+        model.fit([w.encode() for w in rows["word"]], rows["_lang"].map(languages.index).to_numpy())
     return model
 
 

@@ -331,3 +331,14 @@ def test_automaton_finds_every_piece(vocabulary):
                 for start in range(max(0, end - longest), end) if text[start:end] in pieces]
     assert sorted(zip(ends.tolist(), found.tolist())) == sorted(expected)
     assert [len(x) for x in unigram.Automaton(vocabulary)("")] == [0, 0]
+
+
+def test_rare_and_unspaced_languages_are_learnt(spark):
+    rng = random.Random(8)
+    text = lambda letters: "1234567890" * 7 + "".join(rng.choice(letters) for _ in range(800))
+    rows = [(i, text("абвгдежз" if i % 200 else "αβγδεζηθ"), "ru" if i % 200 else "el") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs, documents=20)
+    assert model.languages == ["el", "ru"]
+    found = language.predict_languages(docs.where("doc_id % 200 < 3"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in rows if i % 200 < 3}
