@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signlake.llm import decontaminate, exact_dedup, language, line_templates, quality, segmentations, sharding, simhash, warc
+from signlake.llm import decontaminate, exact_dedup, language, line_templates, quality, repeats, segmentations, sharding, simhash, warc
 from signlake.llm import token_counts as tokens
 from signlake.llm.common import held_out, read, tokenizer_file
 
@@ -81,3 +81,11 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Two distinct sampled segmentations of every document, with their inclusion scores."""
     return segmentations.encode_samples(read(spark, tables_dir, "documents"), tokenizer_file(tokenizer_dir, VOCABULARY))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without the 100-byte strings that occur earlier."""
+    removed = lambda r: r["length"]
+    return repeats.remove_repeats(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate(F.transform("removed", removed), F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
