@@ -31,7 +31,7 @@ from signlake.llm.common import document_key, in_blocks, ragged, stored, sums
 #: Bytes that the rolling hash sees at once.
 SEEN = 8
 #: Bytes that are cut into phrases together; a longer text is cut in several pieces.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Phrases whose suffixes are sorted together.
 SORTED_TOGETHER = 50_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
@@ -190,9 +190,10 @@ def repeated_strings(docs: DataFrame, length: int = 100, most: int = SORTED_TOGE
     differing = met.where("differ")
     groups = F.lit(differing.count() // most + 1)
     by_text = differing.groupBy("_doc", "_text").agg(F.collect_set(F.struct("core", "n", "start", "strings")).alias("phrases"))
-    cut_out = lambda p: F.struct(p["core"].alias("core"), p["n"].alias("n"), p["start"].alias("start"), F.substring(
-        F.encode("text", "utf-8"), p["start"] + 1, p["strings"] + (length - 1)).alias("bytes"))
-    dictionary = docs.join(by_text, ["_doc", "_text"]).select("_doc", "_text", F.transform("phrases", cut_out).alias("phrases")).select(
+    cut_out = lambda p: F.struct(p["core"].alias("core"), p["n"].alias("n"), p["start"].alias("start"),
+                                 F.substring("data", p["start"] + 1, p["strings"] + (length - 1)).alias("bytes"))
+    encoded = docs.select("_doc", "_text", F.encode("text", "utf-8").alias("data"))
+    dictionary = encoded.join(by_text, ["_doc", "_text"]).select("_doc", "_text", F.transform("phrases", cut_out).alias("phrases")).select(
         "_doc", "_text", F.inline("phrases"))
     split = F.col("n") > most
     group = F.when(split, F.xxhash64("core", F.pmod(F.xxhash64("_doc"), F.ceil(F.col("n") / most)))).otherwise(F.pmod("core", groups))
