@@ -16,13 +16,14 @@ import re
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signlake.llm.common import Numbering, in_blocks, number_words, ragged
+from signlake.llm.common import Numbering, in_blocks
 
 #: A prime just above 15 * 2**27, and a generator of its multiplicative group: transforms of up to 2**27 numbers.
 PRIME, GENERATOR = 15 * 2**27 + 1, 31
@@ -119,14 +120,16 @@ def _in_a_row(blocks: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np
     return new, np.diff(np.append(new, len(blocks)))
 
 
-def find_runs(words: np.ndarray, min_length: int = 6, min_repeats: int = 4) -> np.ndarray:
+def find_runs(words: np.ndarray, min_length: int = 6, min_repeats: int = 4, longest_run: int | None = None) -> np.ndarray:
     """All runs of at least ``min_length`` words and ``min_repeats`` (three or more)
     periods, as rows (start, length, period) by start, then period.
 
-    ``words`` holds a number for each word, equal for equal words."""
+    ``words`` holds a number for each word, equal for equal words. No run may be
+    longer than ``longest_run``, if given; longer periods are then left out of the search."""
     known, size, count = _Known(), 1, len(words)
-    nearest = _nearest_equal(words) if count >= min_length else None
-    while count >= max(min_length, min_repeats * size):
+    longest_run = count if longest_run is None else longest_run
+    nearest = _nearest_equal(words)
+    while longest_run >= max(min_length, min_repeats * size):
         # Every word of a run has its like one period away, so blocks with another word can't be in one.
         live = (nearest[:count // size * size] < 2 * size).reshape(-1, size).all(axis=1)
         beside = np.append(live[1:], False) | np.insert(live[:-1], 0, False)
@@ -163,6 +166,19 @@ def find_runs(words: np.ndarray, min_length: int = 6, min_repeats: int = 4) -> n
     return known.runs
 
 
+def runs_of_texts(texts: list[list[str]], min_length: int, min_repeats: int) -> list[np.ndarray]:
+    """The runs of each of several texts, given as words; they are searched together,
+    with a number between two texts that no word has."""
+    numbers = Numbering()
+    counts = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(counts + 1)
+    joined = np.fromiter(chain.from_iterable(chain(map(numbers.__getitem__, words), (-1,)) for words in texts), np.int64, ends[-1])
+    joined[ends - 1] = len(numbers) + np.arange(len(texts))
+    runs = find_runs(joined, min_length, min_repeats, counts.max())
+    edges = np.searchsorted(runs[:, 0], np.concatenate(([0], ends)))
+    return [runs[a:b] - (end - count - 1, 0, 0) for a, b, end, count in zip(edges, edges[1:], ends, counts)]
+
+
 def _kept(count: int, runs: np.ndarray) -> np.ndarray:
     """Which words stay if every run keeps only its first period."""
     change = np.zeros(count + 1, np.int64)
@@ -172,7 +188,7 @@ def _kept(count: int, runs: np.ndarray) -> np.ndarray:
 
 
 def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 6,
-                  min_repeats: int = 4, block_chars: int = 4_000_000) -> DataFrame:
+                  min_repeats: int = 4, block_chars: int = 2_000_000) -> DataFrame:
     """List every document's periodic runs and cut each down to its first period.
 
     Words are separated by ASCII white space. Returns one row per input row:
@@ -190,11 +206,8 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in in_blocks(texts, block_chars):
                 found, strongest, collapsed = [], [], []
-                numbers, counts = number_words(texts[a:b], split, Numbering())
-                ends = np.cumsum(counts)
-                for text, low, high in zip(texts[a:b], ends - counts, ends):
-                    runs = find_runs(numbers[low:high], min_length, min_repeats)
-                    words = split(text)
+                words_of = [split(text) for text in texts[a:b]]
+                for words, runs in zip(words_of, runs_of_texts(words_of, min_length, min_repeats)):
                     if len(runs):
                         words = [words[i] for i in np.flatnonzero(_kept(len(words), runs)).tolist()]
                     rows = [dict(zip(("start", "length", "period"), r)) for r in runs.tolist()]
