@@ -23,13 +23,14 @@ from signlake.llm.common import stored
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: Nodes of up to this depth are numbered by their letters, deeper ones in the task that holds all words below them.
-SHALLOW = 3
+SHALLOW = 4
 
 
 def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 5, min_count: int = 3) -> DataFrame:
     """Columns word and n: the runs of Latin letters, with A-Z in lower case, and how often each occurs."""
     runs = docs.select(F.regexp_extract_all(F.translate(text_col, ascii_uppercase, ascii_lowercase), F.lit(LETTERS), F.lit(0)).alias("runs"))
-    words = runs.select(F.explode("runs").alias("word")).where(F.length("word") >= min_length)
+    # A plain explode would first filter out rows without words, and so search each text twice.
+    words = runs.select(F.explode_outer("runs").alias("word")).where(F.length("word") >= min_length)
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -49,7 +50,7 @@ def trie_nodes(words: DataFrame, path: Column, name: str) -> DataFrame:
                 if shared <= SHALLOW:
                     shallow = [0]
                     for letter in path[:SHALLOW]:
-                        shallow.append(shallow[-1] * 0x110000 - ord(letter))
+                        shallow.append(256 * shallow[-1] - ord(letter))
                     nodes, shared = shallow, SHALLOW
                 new = len(path) - shared
                 nodes = nodes[:shared + 1] + list(range(free, free + new))
@@ -105,7 +106,7 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", min_length: int =
     """Lead every word of the texts to the spelling that it most likely is a variant of.
 
     Words are runs of Latin letters, with A-Z in lower case, of at least
-    ``min_length`` letters (four or more) that occur ``min_count`` times or more.
+    ``min_length`` letters (five or more) that occur ``min_count`` times or more.
     A word's form is its most frequent neighbour, one letter apart, if that is at
     least twice as frequent as the word itself.
 

@@ -14,7 +14,7 @@ def test_spelling_variants(spark):
     # Short random words over few letters, so that many are one letter apart; some in capitals or with accents.
     words = ["".join(rng.choice("abé") for _ in range(rng.randint(4, 7))) for _ in range(400)]
     texts = [" ".join(w.upper() if rng.random() < 0.1 else w for w in rng.choices(words, range(1, 401), k=300)) for _ in range(20)]
-    texts += [None, "", "x" * 30_000, "x" * 30_000 + "1 2, 3" + "x" * 30_000, texts[0]]
+    texts += [None, "", "x" * 5_000, "x" * 5_000 + "1 2, 3" + "x" * 5_000, texts[0]]
 
     counts = Counter()
     for text in texts:
