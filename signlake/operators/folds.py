@@ -142,14 +142,20 @@ class LetterConfirmer:
             return [(s["key"], s["sentence"], s["word"], s["sentence"] + s["word"], s["n"])]
         return []
 
+
+class SpellingFold(LetterConfirmer):
+    """Letter confirmation for running sessions: confirmed letters, and at any
+    time the session's last frame, text and number of confirmations."""
+
+    def step(self, s, row):
+        return [(*found, None, None) for found in super().step(s, row)]
+
     def snapshot(self, s):
-        """The session's text so far, tagged with the last folded frame."""
-        return [(s["key"], s["frame"], s["sentence"], s["word"], s["sentence"] + s["word"], s["n"])]
+        return [(s["key"], s["frame"], None, s["word"], s["sentence"] + s["word"], s["sentence"], s["n"])]
 
 
-TEXT_SNAPSHOT_SCHEMA = ("session_id long, last_frame long, sentence string, word string, text string, "
-                        "confirmed long")
 CONFIRM_SCHEMA = "session_id long, frame_no long, letter string, word string, text string"
+SPELLING_SCHEMA = CONFIRM_SCHEMA + ", sentence string, confirmed long"
 FINAL_TEXT_SCHEMA = "session_id long, sentence string, word string, text string, confirmed long"
 
 

@@ -18,7 +18,8 @@ from signlake.operators.frames import FRAME, SESSION, micros
 from signlake.session import fresh_subdir
 from signlake.sources.label_maps import read_label_lookup
 from signlake.sources.tables import CAPTURE_FRAMES_SCHEMA, SCORED_FRAMES_SCHEMA, WORD_SCORES_SCHEMA
-from signlake.streaming.ordered import SessionStream, ordered_fold_stream, read_results, run_to_table
+from signlake.streaming.keyed_state import END, fold_stream, read_folds, run_folds
+from signlake.streaming.ordered import run_to_table
 
 
 def read_stream(spark: SparkSession, source: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -30,36 +31,35 @@ def read_stream(spark: SparkSession, source: str, name: str, schema, max_files:
     return r.parquet(source)
 
 
-def stable_letter_stream(scored: DataFrame, lookup: DataFrame) -> SessionStream:
+def stable_letter_stream(scored: DataFrame, lookup: DataFrame) -> DataFrame:
     """Scored-frame stream -> stable letter changes with model and fps."""
     dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "ended_at"])
     rows = dec.select(SESSION, FRAME, "letter", "conf", "key", micros(F.col("ended_at")).alias("ended_us"))
-    return ordered_fold_stream(rows, SESSION, FRAME, folds.StableLetterFold(), folds.STABLE_LETTER_SCHEMA)
+    return fold_stream(rows, SESSION, FRAME, folds.StableLetterFold(), folds.STABLE_LETTER_SCHEMA)
 
 
-def fingerspelling_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> SessionStream:
-    """Scored-frame stream -> letter confirmations with word and text."""
+def fingerspelling_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> DataFrame:
+    """Scored-frame stream -> letter confirmations, and each session's text so far."""
     dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "probs"])
     rows = dec.select(SESSION, FRAME, "gated_letter", F.col("probs").isNotNull().alias("has_hand"), "key")
-    return ordered_fold_stream(rows, SESSION, FRAME, folds.LetterConfirmer(hold), folds.CONFIRM_SCHEMA)
+    return fold_stream(rows, SESSION, FRAME, folds.SpellingFold(hold), folds.SPELLING_SCHEMA, running=True)
 
 
-def session_text_stream(scored: DataFrame, lookup: DataFrame, hold: int = 15) -> SessionStream:
-    """Scored-frame stream -> per micro-batch, each active session's text so
-    far; the newest row per session is its current final text."""
-    dec = decode_predictions(scored, lookup, keep=[SESSION, FRAME, "key", "probs"])
-    rows = dec.select(SESSION, FRAME, "gated_letter", F.col("probs").isNotNull().alias("has_hand"), "key")
-    return ordered_fold_stream(rows, SESSION, FRAME, folds.LetterConfirmer(hold, emit="none"),
-                               folds.TEXT_SNAPSHOT_SCHEMA, snapshots=True)
+def confirmations(spelling: DataFrame) -> DataFrame:
+    """The confirmed letters among the results of ``fingerspelling_stream``."""
+    return spelling.where(F.col("_at") < END).select(SESSION, FRAME, "letter", "word", "text")
+
 
+def session_texts(spelling: DataFrame) -> DataFrame:
+    """Each session's text among the results of ``fingerspelling_stream``, one row per session."""
+    return spelling.where(F.col("_at") == END).select(SESSION, "sentence", "word", "text", "confirmed", F.col(FRAME).alias("last_frame"))
 
-def sentence_stream(words: DataFrame, lookup: DataFrame) -> SessionStream:
-    """Word-score stream -> closed sentences, plus per micro-batch the open
-    sentence of each active session (``closed`` false)."""
+
+def sentence_stream(words: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Word-score stream -> sentences, each session's last one as far as it goes."""
     dec = decode_predictions(words, lookup, 0.0, keep=[SESSION, FRAME, "key", "ts"])
     rows = dec.select(SESSION, FRAME, F.col("letter").alias("top"), "conf", "key", micros(F.col("ts")).alias("ts_us"))
-    return ordered_fold_stream(rows, SESSION, FRAME, folds.SentenceFold(), folds.SENTENCE_EVENT_SCHEMA,
-                               snapshots=True)
+    return fold_stream(rows, SESSION, FRAME, folds.SentenceFold(), folds.SENTENCE_EVENT_SCHEMA, running=True)
 
 
 def frame_feature_stream(frames: DataFrame) -> DataFrame:
@@ -71,53 +71,44 @@ def frame_feature_stream(frames: DataFrame) -> DataFrame:
     return live_feature_frames(frames, [SESSION, FRAME, "user_id", "ts"])
 
 
-def _replay(spark: SparkSession, stream: DataFrame | SessionStream, purpose: str) -> DataFrame:
-    base = fresh_subdir(spark, purpose)
-    run_to_table(stream, f"{base}/out", f"{base}/checkpoint")
-    return read_results(spark, f"{base}/out", SESSION) if isinstance(stream, SessionStream) else spark.read.parquet(f"{base}/out")
+def _replay(stream: DataFrame, purpose: str) -> DataFrame:
+    """Fold the available frames and return the results that hold."""
+    base = fresh_subdir(stream.sparkSession, purpose)
+    run_folds(stream, f"{base}/log", f"{base}/checkpoint")
+    return read_folds(stream.sparkSession, f"{base}/log", SESSION)
 
 
 def stream_stable_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_stream(spark, data_dir, "scored_frames", SCORED_FRAMES_SCHEMA)
-    return _replay(spark, stable_letter_stream(src, read_label_lookup(spark, data_dir)), "stable-letters")
+    return _replay(stable_letter_stream(src, read_label_lookup(spark, data_dir)), "stable-letters").drop("_at")
 
 
-def stream_fingerspelling(spark: SparkSession, data_dir: str) -> DataFrame:
+def _spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_stream(spark, data_dir, "scored_frames", SCORED_FRAMES_SCHEMA)
-    return _replay(spark, fingerspelling_stream(src, read_label_lookup(spark, data_dir)), "fingerspelling")
+    return _replay(fingerspelling_stream(src, read_label_lookup(spark, data_dir)), "fingerspelling")
 
 
-def session_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fingerspelling session's current text, one row per session."""
-    src = read_stream(spark, data_dir, "scored_frames", SCORED_FRAMES_SCHEMA)
-    return final_texts(_replay(spark, session_text_stream(src, read_label_lookup(spark, data_dir)), "session-texts"))
-
-
-def final_sentences(events: DataFrame) -> DataFrame:
-    """Sentence events -> one row per sentence: closed sentences, and for a
-    session's last, still open sentence its newest snapshot."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(SESSION, "sentence_no").orderBy(F.col("closed").desc(), F.col("last_frame").desc())
-    ranked = events.select("*", F.row_number().over(w).alias("_r"))
-    return ranked.where("_r = 1").select(SESSION, "sentence_no", "text", "first_frame", "last_frame")
+def stream_fingerspelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every confirmed letter with the text after it; ``stream_session_texts`` reads the texts from the same log."""
+    return confirmations(_spelling(spark, data_dir))
 
 
-def final_texts(snapshots: DataFrame) -> DataFrame:
-    """Text snapshots -> the newest per session."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(SESSION).orderBy(F.col("last_frame").desc())
-    ranked = snapshots.select("*", F.row_number().over(w).alias("_r"))
-    return ranked.where("_r = 1").select(SESSION, "sentence", "word", "text", "confirmed", "last_frame")
+def stream_session_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fingerspelling session's current text, one row per session."""
+    return session_texts(_spelling(spark, data_dir))
 
 
 def continuous_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sentences of the signing sessions, numbered from one."""
     src = read_stream(spark, data_dir, "word_scores", WORD_SCORES_SCHEMA)
-    return final_sentences(_replay(spark, sentence_stream(src, read_label_lookup(spark, data_dir)), "sentences"))
+    return _replay(sentence_stream(src, read_label_lookup(spark, data_dir)), "sentences").drop("_at", "closed")
 
 
 def stream_frame_features(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_stream(spark, data_dir, "capture_frames", CAPTURE_FRAMES_SCHEMA)
-    return _replay(spark, frame_feature_stream(src), "frame-features").dropDuplicates([SESSION, FRAME])
+    base = fresh_subdir(spark, "frame-features")
+    run_to_table(frame_feature_stream(src), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").dropDuplicates([SESSION, FRAME])
 
 
 def stream_letter_recognition(spark: SparkSession, data_dir: str, feature_set: str = "angles_only") -> DataFrame:

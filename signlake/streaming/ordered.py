@@ -1,4 +1,4 @@
-"""Ordered per-session processing of live frame streams, whatever the order of arrival.
+"""Whole-session processing of live frame streams, whatever the order of arrival.
 
 Every micro-batch puts its frames into a log and works out the sessions that it
 touches anew from all their logged frames. A frame that arrives
@@ -7,8 +7,9 @@ nothing. Results carry the run that made them; readers see each session's
 newest run. A micro-batch that is repeated after a failure makes a new run with
 the same results, so restarts neither lose nor double anything.
 
-The work itself is that of the batch jobs, often a fold in frame order (see
-``signlake.operators.folds``).
+The work itself is that of the batch jobs: joins, windows and models over whole
+sessions. Folds in frame order go on from saved states instead (see
+``signlake.streaming.keyed_state``).
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signlake.operators.folds import keyed_fold
-
 #: The log is stored in so many parts by session; a micro-batch reads only those it touches.
 LOG_PARTS = 64
 
@@ -37,30 +36,13 @@ class SessionStream:
     compute: Callable[[DataFrame], DataFrame]
 
 
-class _StreamEnd:
-    """A fold whose last rows are the running results, since a stream's sessions stay open."""
-
-    def __init__(self, folder, snapshots: bool):
-        self.start, self.step = folder.start, folder.step
-        self.finish = folder.snapshot if snapshots else lambda state: []
-
-
-def ordered_fold_stream(frames: DataFrame, key: str, order: str, folder, out_schema: str,
-                        snapshots: bool = False) -> SessionStream:
-    """Apply ``folder`` to each session's frames in ``order`` order.
-
-    ``snapshots`` adds each session's running result, such as its text so far."""
-    return SessionStream(frames, key, lambda sessions: keyed_fold(
-        sessions, [key], order, _StreamEnd(folder, snapshots), out_schema))
-
-
 def _recompute(stream: SessionStream, out_path: str):
     def run(batch: DataFrame, number: int) -> None:
         spark, run_id = batch.sparkSession, f"{number:012d}-{uuid.uuid4().hex}"
         part = F.pmod(F.xxhash64(stream.key), F.lit(LOG_PARTS)).cast("int")
-        (batch.withColumns({"_run": F.lit(run_id), "_part": part})
-         .write.mode("append").partitionBy("_part").parquet(f"{out_path}/frames"))
-        log = spark.read.parquet(f"{out_path}/frames")
+        logged = batch.withColumns({"_run": F.lit(run_id), "_part": part})
+        logged.write.mode("append").partitionBy("_part").parquet(f"{out_path}/frames")
+        log = spark.read.schema(logged.schema).parquet(f"{out_path}/frames")
         touched = log.where(F.col("_run") == run_id).select(stream.key, "_part").distinct()
         parts = [r[0] for r in touched.select("_part").distinct().collect()]  # LOG_PARTS at most
         frames = log.where(F.col("_part").isin(parts)).drop("_run", "_part").join(touched.select(stream.key), stream.key, "left_semi")

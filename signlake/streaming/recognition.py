@@ -14,7 +14,7 @@ from signlake.operators import train as tr
 from signlake.operators.frames import FRAME, SESSION, live_arrays, micros
 from signlake.session import fresh_subdir
 from signlake.sources.tables import CAPTURE_FRAMES_SCHEMA
-from signlake.streaming.ordered import ordered_fold_stream, read_results, run_to_table
+from signlake.streaming.keyed_state import fold_stream, read_folds, run_folds
 
 
 def score_frames(frames: DataFrame, model, labels: list[str], means: list[float], scales: list[float],
@@ -48,6 +48,6 @@ def recognise(spark: SparkSession, data_dir: str, feature_set: str = "angles_onl
                               bundle_dir=f"{base}/bundles", run_name=feature_set)
     src = read_stream(spark, data_dir, "capture_frames", CAPTURE_FRAMES_SCHEMA)
     scored = score_frames(src, run.model, run.labels, run.means, run.scales, feature_set)
-    decoded = ordered_fold_stream(scored, SESSION, FRAME, folds.StableLetterFold(), folds.STABLE_LETTER_SCHEMA)
-    run_to_table(decoded, f"{base}/out", f"{base}/checkpoint")
-    return read_results(spark, f"{base}/out", SESSION)
+    decoded = fold_stream(scored, SESSION, FRAME, folds.StableLetterFold(), folds.STABLE_LETTER_SCHEMA)
+    run_folds(decoded, f"{base}/out", f"{base}/checkpoint")
+    return read_folds(spark, f"{base}/out", SESSION).drop("_at")
