@@ -15,7 +15,6 @@ executors without replaying it.
 from __future__ import annotations
 
 import math
-import time
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from signlake.operators import prepare as prep
 from signlake.session import fresh_subdir
+from signlake.sources.versions import current_version, new_version
 
 
 @dataclass
@@ -160,26 +160,20 @@ def history_frame(spark: SparkSession, run_name: str, history: list[dict]) -> Da
 
 
 def save_bundle(spark: SparkSession, run: TrainedRun, bundle_dir: str, run_name: str) -> str:
-    """Model, scaler statistics and label vocabulary saved together."""
-    base = f"{bundle_dir}/{run_name}"
-    run.model.write().save(f"{base}/model")
-    spark.createDataFrame([(i, m, s) for i, (m, s) in enumerate(zip(run.means, run.scales))],
-                          "idx int, mean double, scale double").write.parquet(f"{base}/scaler")
-    spark.createDataFrame([(i, l) for i, l in enumerate(run.labels)],
-                          "label_id int, label string").write.parquet(f"{base}/labels")
+    """Model, scaler statistics and label vocabulary saved together; a bundle of that name is replaced."""
+    with new_version(spark, f"{bundle_dir}/{run_name}") as base:
+        run.model.write().save(f"{base}/model")
+        spark.createDataFrame([(i, m, s) for i, (m, s) in enumerate(zip(run.means, run.scales))],
+                              "idx int, mean double, scale double").write.parquet(f"{base}/scaler")
+        spark.createDataFrame([(i, l) for i, l in enumerate(run.labels)],
+                              "label_id int, label string").write.parquet(f"{base}/labels")
     return base
 
 
 def load_bundle(spark: SparkSession, bundle_dir: str, run_name: str):
-    """(model, labels, means, scales) of a saved run; all parts must exist."""
-    base = f"{bundle_dir}/{run_name}"
+    """(model, labels, means, scales) of the run saved last under that name; all parts must exist."""
+    base = current_version(spark, f"{bundle_dir}/{run_name}")
     model = MultilayerPerceptronClassificationModel.load(f"{base}/model")
     sc = spark.read.parquet(f"{base}/scaler").orderBy("idx").collect()
     lb = spark.read.parquet(f"{base}/labels").orderBy("label_id").collect()
     return model, [r.label for r in lb], [r.mean for r in sc], [r.scale for r in sc]
-
-
-def timed(fn, *args, **kwargs):
-    t0 = time.time()
-    out = fn(*args, **kwargs)
-    return out, time.time() - t0

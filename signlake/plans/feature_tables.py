@@ -12,6 +12,7 @@ from signlake.operators import features as feat
 from signlake.operators import profile
 from signlake.session import fresh_subdir
 from signlake.sources.tables import read_table
+from signlake.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
 TABLE_META = ["label", "source", "user_id"]
@@ -26,22 +27,29 @@ def with_pose(raw: DataFrame) -> DataFrame:
 
 
 def write_feature_tables(raw: DataFrame, out: str, angles_table: bool = True) -> DataFrame:
-    """Compute every sample's features once and store them below ``out``.
+    """Compute every sample's features once and replace the feature tables in ``out``.
 
     ``features`` holds sample_id, metadata and the arrays ``cn`` and ``angles``;
     ``kinematic`` (185 flat columns) and, unless switched off, ``angles`` (41)
-    are derived from it. Each build needs a new folder, so that readers of an
-    earlier one are not disturbed. Returns ``features``."""
+    are derived from it. The tables change over together when all are complete;
+    readers of the earlier ones finish undisturbed. Returns ``features``; read
+    any of them with ``read_feature_table``."""
     spark = raw.sparkSession
     samples = feat.landmark_arrays(with_pose(raw))
-    feat.kinematic_columns(samples, feat.META).write.parquet(f"{out}/features")
-    stored = spark.read.parquet(f"{out}/features")
-    feat.kinematic_wide(stored, TABLE_META).write.parquet(f"{out}/kinematic")
-    if angles_table:
-        feat.angles_wide(stored, TABLE_META).write.parquet(f"{out}/angles")
+    with new_version(spark, out) as version:
+        feat.kinematic_columns(samples, feat.META).write.parquet(f"{version}/features")
+        stored = spark.read.parquet(f"{version}/features")
+        feat.kinematic_wide(stored, TABLE_META).write.parquet(f"{version}/kinematic")
+        if angles_table:
+            feat.angles_wide(stored, TABLE_META).write.parquet(f"{version}/angles")
     return stored
 
 
+def read_feature_table(spark: SparkSession, out: str, name: str = "features") -> DataFrame:
+    """``features``, ``kinematic`` or ``angles`` as ``write_feature_tables`` left it last."""
+    return spark.read.parquet(f"{current_version(spark, out)}/{name}")
+
+
 def log_profile(raw: DataFrame, features: DataFrame) -> dict[str, dict]:
     """Log what the data looks like, one line per aspect; every figure is one aggregate row."""
     raw = with_pose(raw)
@@ -61,7 +69,7 @@ def log_profile(raw: DataFrame, features: DataFrame) -> dict[str, dict]:
 
 def build_kinematic_tables(spark: SparkSession, data_dir: str, out: str | None = None,
                            angles_table: bool = True) -> DataFrame:
-    """Store the kinematic and angles-only tables of all raw samples and log their profile."""
+    """Build or rebuild the kinematic and angles-only tables of all raw samples in ``out`` and log their profile."""
     raw = read_table(spark, data_dir, "landmark_rows")
     features = write_feature_tables(raw, out or fresh_subdir(spark, "feature-tables"), angles_table)
     log_profile(raw, features)

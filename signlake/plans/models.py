@@ -16,9 +16,11 @@ from signlake.operators import prepare as prep
 from signlake.operators import train as tr
 from signlake.operators.sequences import FEATURE_WIDTH
 from signlake.plans import sequences as seqplans
-from signlake.plans.feature_tables import write_feature_tables
+from signlake.plans.feature_tables import read_feature_table, write_feature_tables
 from signlake.session import fresh_subdir
-from signlake.sources.tables import path_exists, read_table, table_exists
+from signlake.sources.csv_files import read_landmark_csv
+from signlake.sources.tables import read_table, table_exists
+from signlake.sources.versions import current_version, new_version, published_versions
 
 log = logging.getLogger(__name__)
 
@@ -88,10 +90,16 @@ def _external_rows(spark, data_dir):
 
 
 def run_feature_sets(spark: SparkSession, runs: list[tuple[str, callable]], cfg: tr.TrainConfig,
-                     out: str) -> DataFrame:
-    """Train one model per (feature set, row loader) and summarise each run."""
-    rows = []
+                     out: str, resume: bool = False) -> DataFrame:
+    """Train one model per (feature set, row loader) and summarise each run.
+
+    With ``resume``, a feature set that has its summary in ``out`` already is not trained again."""
+    done = []
     for name, loader in runs:
+        summary = f"{out}/summary/{name}"
+        if resume and published_versions(spark, summary):
+            done.append(summary)
+            continue
         t0 = time.time()
         data = loader()
         if data is None:
@@ -99,9 +107,17 @@ def run_feature_sets(spark: SparkSession, runs: list[tuple[str, callable]], cfg:
         run, preds = train_classifier(spark, data, name, cfg, bundle_dir=f"{out}/bundles", run_name=name,
                                       report_dir=f"{out}/reports")
         samples = run.prepared.count()
-        rows.append(_summary_row(name, feat.FEATURE_WIDTHS[name], samples, preds, run.epochs, time.time() - t0))
-    spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1).write.parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+        row = _summary_row(name, feat.FEATURE_WIDTHS[name], samples, preds, run.epochs, time.time() - t0)
+        with new_version(spark, summary) as version:
+            spark.createDataFrame([row], SUMMARY_SCHEMA).coalesce(1).write.parquet(version)
+        done.append(summary)
+    return read_summary(spark, done)
+
+
+def read_summary(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The newest summary in each of these folders, one row per trained feature set, in their order."""
+    rows = [spark.read.schema(SUMMARY_SCHEMA).parquet(current_version(spark, folder)).first() for folder in folders]
+    return spark.createDataFrame([tuple(row) for row in rows], SUMMARY_SCHEMA).coalesce(1)
 
 
 def best_run(summary: DataFrame) -> str | None:
@@ -194,31 +210,40 @@ def detect_layout(df: DataFrame) -> str:
 
 
 def landmarks_to_models(spark: SparkSession, data_dir: str, phases: tuple[str, ...] = ("import", "features", "train"),
-                        cfg: tr.TrainConfig = DEFAULT, out: str | None = None) -> DataFrame:
-    """Import the external table, build feature tables, and train 'raw',
-    'kinematic' and 'angles_only' models on the imported rows. Phases not
-    selected read the earlier outputs from ``out`` instead; no phase replaces
-    what an earlier run left there."""
+                        cfg: tr.TrainConfig = DEFAULT, out: str | None = None, resume: bool = False,
+                        csv_path: str | None = None) -> DataFrame:
+    """Import a landmark table, build feature tables, and train 'raw',
+    'kinematic' and 'angles_only' models on the imported rows.
+
+    The input is the external two-hand table or, with ``csv_path``, CSV files of
+    either layout. Phases not selected read the earlier outputs from ``out``
+    instead. A phase replaces what an earlier run left there; with ``resume`` it
+    is left out if it was finished before, and so is every finished model, so that
+    a run that was stopped goes on where it was."""
     out = out or fresh_subdir(spark, "chain")
-    if "import" in phases:
-        src = read_table(spark, data_dir, "hand_import")
+    raw_dir, features_dir = f"{out}/raw", f"{out}/feature-tables"
+    todo = [phase for phase, folder in (("import", raw_dir), ("features", features_dir))
+            if phase in phases and not (resume and published_versions(spark, folder))]
+    if "import" in todo:
+        src = read_landmark_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "hand_import")
         if detect_layout(src) == "external":
             raw = ing.import_external_landmarks(src)
         else:
             raw = feat.landmark_arrays(src)
-        feat.unpack_landmark_columns(raw).write.parquet(f"{out}/raw")
-    if "features" in phases:
-        write_feature_tables(spark.read.parquet(f"{out}/raw"), out)
+        with new_version(spark, raw_dir) as version:
+            feat.unpack_landmark_columns(raw).write.parquet(version)
+    if "features" in todo:
+        write_feature_tables(spark.read.parquet(current_version(spark, raw_dir)), features_dir)
     if "train" not in phases:
-        return (spark.read.parquet(f"{out}/summary") if path_exists(spark, f"{out}/summary")
-                else spark.createDataFrame([], SUMMARY_SCHEMA))
-    stored = spark.read.parquet(f"{out}/features")
+        summaries = [f"{out}/summary/{name}" for name in ("raw", "kinematic", "angles_only")]
+        return read_summary(spark, [folder for folder in summaries if published_versions(spark, folder)])
+    raw, stored = spark.read.parquet(current_version(spark, raw_dir)), read_feature_table(spark, features_dir)
     loaders = {
-        "raw": lambda: feat.featurize(feat.landmark_arrays(spark.read.parquet(f"{out}/raw")), "raw").drop("feature_set"),
+        "raw": lambda: feat.featurize(feat.landmark_arrays(raw), "raw").drop("feature_set"),
         "kinematic": lambda: stored.select("sample_id", "label", F.concat("cn", "angles").alias("features")),
         "angles_only": lambda: stored.select("sample_id", "label", F.col("angles").alias("features")),
     }
-    return run_feature_sets(spark, list(loaders.items()), cfg, out)
+    return run_feature_sets(spark, list(loaders.items()), cfg, out, resume)
 
 
 def score_with_bundle(spark: SparkSession, samples: DataFrame, bundle_dir: str, run_name: str,

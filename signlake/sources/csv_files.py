@@ -6,6 +6,9 @@ two-hand layout, and the kinematic and angles-only feature tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +33,17 @@ def write_landmark_csv(table: DataFrame, path: str) -> None:
 def read_landmark_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load landmark CSV files by the column names in their header.
 
-    Names, not positions, decide what a column is: text, id or coordinate.
-    Empty text, null and NaN all load as null. A missing path is an error, and
-    so is a file whose columns are in another order than in the folder's others."""
-    raw = spark.read.options(**FORMAT, multiLine=True, enforceSchema=False).csv(path)
+    Names, not positions, decide what a column is: text, id or coordinate. So the
+    files of a folder may have their columns in any order; a column that a file
+    lacks is null in its rows. Empty text, null and NaN all load as null. A missing
+    path is an error."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
+                                         F.monotonically_increasing_id().alias("line"))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", F.struct("file_block_start", "line")).alias("header"))
+    alike = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("files")
+    parts = [spark.read.options(**FORMAT, multiLine=True, enforceSchema=False).csv([unquote(file) for file in row.files])
+             for row in alike.collect()]  # one row for each order of columns
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return raw.select(*[
         F.col(c) if c in TEXT_COLUMNS else F.col(c).cast("long") if c in ID_COLUMNS else nan_to_null(F.col(c)).alias(c)
         for c in raw.columns])

@@ -9,6 +9,7 @@ from signlake.plans import feature_tables, ingest, samples, sequences, trials
 from signlake.session import fresh_subdir
 from signlake.sources.csv_files import read_landmark_csv, write_landmark_csv
 from signlake.sources.tables import read_table
+from signlake.sources.versions import new_version
 from signlake.streaming import jobs
 
 
@@ -37,12 +38,28 @@ def test_import_takes_ids_above_those_in_use(spark, small_dir):
 def test_feature_tables_are_stored(spark, small_dir):
     out = fresh_subdir(spark, "features")
     got = feature_tables.build_kinematic_tables(spark, small_dir, out)
-    kinematic, angles = spark.read.parquet(f"{out}/kinematic"), spark.read.parquet(f"{out}/angles")
+    kinematic, angles = (feature_tables.read_feature_table(spark, out, name) for name in ("kinematic", "angles"))
     rows = read_table(spark, small_dir, "landmark_rows").count()
     assert (len(kinematic.columns), len(angles.columns)) == (185, 41)
     assert kinematic.count() == angles.count() == got.count() == rows
 
 
+def test_rebuilt_tables_replace_the_old_ones_at_once(spark, small_dir):
+    out = fresh_subdir(spark, "features")
+    raw = read_table(spark, small_dir, "landmark_rows").orderBy("sample_id")
+    with pytest.raises(FileNotFoundError):
+        feature_tables.read_feature_table(spark, out)
+    feature_tables.write_feature_tables(raw.limit(50), out)
+    reader = feature_tables.read_feature_table(spark, out, "angles")
+    with pytest.raises(RuntimeError), new_version(spark, out) as version:  # a build that fails half-way
+        raw.limit(1).write.parquet(f"{version}/angles")
+        raise RuntimeError
+    assert feature_tables.read_feature_table(spark, out, "angles").count() == 50
+    feature_tables.write_feature_tables(raw.limit(70), out)
+    assert reader.count() == 50
+    assert feature_tables.read_feature_table(spark, out, "angles").count() == 70
+
+
 def test_missing_pose_columns_are_zeros_with_a_warning(spark, small_dir, caplog):
     raw = read_table(spark, small_dir, "landmark_rows").limit(5)
     hands = raw.drop(*[c for c in raw.columns if c.startswith("pose_")])
@@ -81,6 +98,16 @@ def test_csv_round_trip_of_every_layout(spark, small_dir, layout):
     assert same_rows(got, table.select(clean))
 
 
+def test_csv_files_with_columns_in_any_order(spark):
+    folder = fresh_subdir(spark, "csv orders")
+    schema = "sample_id long, label string, lh_x0 double"
+    write_landmark_csv(spark.createDataFrame([(1, "A", 0.5)], schema), f"{folder}/set=a b")
+    write_landmark_csv(spark.createDataFrame([(2, "B", 0.25)], schema).select("lh_x0", "sample_id", "label"), f"{folder}/set=c")
+    write_landmark_csv(spark.createDataFrame([(3, "C")], "sample_id long, label string"), f"{folder}/set=d")
+    got = read_landmark_csv(spark, f"{folder}/*")
+    assert {(r.sample_id, r.label, r.lh_x0) for r in got.collect()} == {(1, "A", 0.5), (2, "B", 0.25), (3, "C", None)}
+
+
 def test_missing_csv_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_landmark_csv(spark, str(tmp_path / "absent"))
@@ -99,6 +126,6 @@ def test_trial_reports_and_clip_dataset_are_stored(spark, small_dir):
 
 def test_live_texts_equal_the_final_ones(spark, small_dir):
     from signlake.plans import fingerspelling
-    got = jobs.session_texts(spark, small_dir)
+    got = jobs.stream_session_texts(spark, small_dir)
     want = fingerspelling.assemble_text(spark, small_dir)
     assert same_rows(got.select(*want.columns), want)

@@ -1,11 +1,14 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from signlake.operators.train import TrainConfig
 from signlake.plans import models
 from signlake.session import fresh_subdir
+from signlake.sources.csv_files import write_landmark_csv
 from signlake.sources.tables import read_table
+from signlake.sources.versions import current_version, published_versions
 
 QUICK = TrainConfig(hidden=(8,), max_epochs=2, iters_per_epoch=5)
 
@@ -27,7 +30,30 @@ def test_each_trained_run_leaves_its_history(spark, small_dir):
 def test_chain_without_training_has_no_summary_yet(spark, small_dir):
     out = fresh_subdir(spark, "chain")
     assert models.landmarks_to_models(spark, small_dir, ("import",), QUICK, out).isEmpty()
-    assert spark.read.parquet(f"{out}/raw").count() == read_table(spark, small_dir, "hand_import").count()
+    raw = spark.read.parquet(current_version(spark, f"{out}/raw"))
+    assert raw.count() == read_table(spark, small_dir, "hand_import").count()
+
+
+def test_a_stopped_chain_goes_on_where_it_was(spark, small_dir, monkeypatch):
+    out, csv = fresh_subdir(spark, "chain"), fresh_subdir(spark, "csv")
+    write_landmark_csv(read_table(spark, small_dir, "hand_import"), csv)
+    train, trained = models.train_classifier, []
+
+    def stop_at_the_second(spark, data, name, *args, **kwargs):
+        if len(trained) == 1:
+            raise InterruptedError
+        trained.append(name)
+        return train(spark, data, name, *args, **kwargs)
+
+    monkeypatch.setattr(models, "train_classifier", stop_at_the_second)
+    with pytest.raises(InterruptedError):
+        models.landmarks_to_models(spark, small_dir, cfg=QUICK, out=out, csv_path=csv)
+    finished = {folder: published_versions(spark, f"{out}/{folder}") for folder in ("raw", "feature-tables", "summary/raw")}
+    trained.append("stopped")
+    summary = models.landmarks_to_models(spark, small_dir, cfg=QUICK, out=out, csv_path=csv, resume=True)
+    assert [r.run for r in summary.collect()] == ["raw", "kinematic", "angles_only"]
+    assert trained == ["raw", "stopped", "kinematic", "angles_only"]
+    assert finished == {folder: published_versions(spark, f"{out}/{folder}") for folder in finished}
 
 
 def test_every_live_signer_is_scored_by_a_model_of_others(spark, small_dir):
