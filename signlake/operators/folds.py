@@ -15,13 +15,19 @@ and ``finish(state)``; the same classes drive the streaming versions.
 from __future__ import annotations
 
 import math
+from collections import namedtuple
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from signlake.operators.frames import CHUNK_FRAMES
+
+Frame = namedtuple("Frame", ["frame_no", "gated_letter", "has_hand", "key"])
+
 
 def keyed_fold(df: DataFrame, keys: list[str], order: str, folder, schema: T.StructType | str) -> DataFrame:
     """Run ``folder`` over each key's rows in ``order`` order."""
@@ -143,6 +149,51 @@ class LetterConfirmer:
         return []
 
 
+def letter_runs(frames: DataFrame, first: int, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
+    """Pack neighbouring frames of a session that have the same letter and hand and no key into one row.
+
+    ``frames`` has the columns of ``LetterConfirmer``. Every row stands for ``n``
+    frames up to ``last_frame``; ``frame_no`` is the first of them and
+    ``numbers`` holds the numbers of the first ``first``. Long sessions are packed by
+    many tasks, each for a range of ``chunk_frames`` frame numbers, where runs are cut."""
+    keys = ["session_id", "_chunk"]
+    by_frame = Window.partitionBy(*keys).orderBy("frame_no")
+    distinct = (frames.withColumn("_chunk", F.floor(F.col("frame_no") / chunk_frames)).repartition(*keys)
+                .dropDuplicates([*keys, "frame_no"]))
+    content = F.struct("gated_letter", "has_hand", "key")
+    numbered = distinct.select(*keys, "frame_no", "gated_letter", "has_hand", "key", F.row_number().over(by_frame).alias("_row"),
+                               (content.eqNullSafe(F.lag(content).over(by_frame)) & F.col("key").isNull()).alias("_same"))
+    runs = numbered.withColumn("_run", F.max(F.when(~F.col("_same"), F.col("_row"))).over(by_frame))
+    return runs.groupBy(*keys, "_run").agg(
+        F.min("frame_no").alias("frame_no"), F.max("frame_no").alias("last_frame"), F.count("*").alias("n"),
+        F.sort_array(F.collect_list(F.when(F.col("_row") < F.col("_run") + first, F.col("frame_no")))).alias("numbers"),
+        *(F.first(c).alias(c) for c in ("gated_letter", "has_hand", "key"))).drop("_chunk", "_run")
+
+
+class RunConfirmer(LetterConfirmer):
+    """Letter confirmation over the rows of ``letter_runs``.
+
+    A letter that is not confirmed when the buffer is full and the cooldown over
+    won't be in the same run, nor will it twice; so later frames only refill the buffer."""
+
+    @property
+    def first(self) -> int:
+        """How many frames of a run can confirm its letter."""
+        return self.hold + self.cooldown_extra
+
+    def step(self, s, row):
+        out = []
+        for number in row.numbers:
+            out += super().step(s, Frame(int(number), row.gated_letter, row.has_hand, row.key))
+        more = int(row.n) - len(row.numbers)
+        if more:
+            letter = row.gated_letter if isinstance(row.gated_letter, str) else None
+            s["buf"] = (s["buf"] + [letter] * min(more, self.hold))[-self.hold:]
+            s["cool"] = max(0, s["cool"] - more)
+        s["frame"] = int(row.last_frame)
+        return out
+
+
 class SpellingFold(LetterConfirmer):
     """Letter confirmation for running sessions: confirmed letters, and at any
     time the session's last frame, text and number of confirmations."""

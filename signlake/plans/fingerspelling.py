@@ -20,16 +20,20 @@ def letter_frames(scored: DataFrame, lookup: DataFrame, threshold: float = 0.90)
     return dec.select(SESSION, FRAME, "gated_letter", F.col("probs").isNotNull().alias("has_hand"), "key")
 
 
+def _confirm(frames: DataFrame, hold: int, emit: str, schema: str) -> DataFrame:
+    """Confirm letters over runs of equal frames, which are packed before one task reads a session in order."""
+    folder = folds.RunConfirmer(hold, emit=emit)
+    return folds.keyed_fold(folds.letter_runs(frames, folder.first), [SESSION], FRAME, folder, schema)
+
+
 def confirmed_letters(frames: DataFrame, hold: int = 15) -> DataFrame:
     """Confirmation rows (session_id, frame_no, letter, word, text)."""
-    return folds.keyed_fold(frames, [SESSION], FRAME, folds.LetterConfirmer(hold, emit="confirmations"),
-                            folds.CONFIRM_SCHEMA)
+    return _confirm(frames, hold, "confirmations", folds.CONFIRM_SCHEMA)
 
 
 def final_texts(frames: DataFrame, hold: int = 15) -> DataFrame:
     """One row per session: sentence, word, text and confirmation count."""
-    return folds.keyed_fold(frames, [SESSION], FRAME, folds.LetterConfirmer(hold, emit="final"),
-                            folds.FINAL_TEXT_SCHEMA)
+    return _confirm(frames, hold, "final", folds.FINAL_TEXT_SCHEMA)
 
 
 def _frames(spark, data_dir, threshold=0.90):

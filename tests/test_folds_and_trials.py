@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,28 @@ def test_confirm_examples(spark):
     assert conf == [(14, "A"), (34, "A")] and text.text == "A"
 
 
+def test_runs_confirm_as_single_frames_do(spark):
+    rng = random.Random(6)
+    rows = []
+    for session in range(12):
+        number = 0
+        while number < 900:
+            letter, hand = rng.choice([("A", True), ("B", True), ("A", True), (None, True), (None, False)])
+            for _ in range(rng.choice([1, 3, 14, 15, 16, 20, 21, 35, 60])):
+                key = rng.choice(["SPACE", "backspace", " CLEAR", "x"]) if rng.random() < 0.03 else None
+                rows += [(session, number, letter, hand, key)] * rng.choice([1, 1, 1, 2])
+                number += rng.choice([1, 1, 1, 5])
+    frames = spark.createDataFrame(rows, "session_id long, frame_no long, gated_letter string, has_hand boolean, key string")
+    for emit, schema in (("confirmations", folds.CONFIRM_SCHEMA), ("final", folds.FINAL_TEXT_SCHEMA)):
+        want = folds.keyed_fold(frames, ["session_id"], "frame_no", folds.LetterConfirmer(emit=emit), schema)
+        folder = folds.RunConfirmer(emit=emit)
+        for chunk in (100, 65_536):
+            runs = folds.letter_runs(frames, folder.first, chunk)
+            got = folds.keyed_fold(runs, ["session_id"], "frame_no", folder, schema)
+            assert want.count() > 0 and want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+    assert runs.count() < frames.count() / 5
+
+
 def test_backspace_drops_last_word():
     s = {"key": 1, "buf": [], "cool": 0, "last": None, "word": "", "sentence": "AB CD ", "n": 0}
     folds.LetterConfirmer.apply_key(s, "BACKSPACE")
