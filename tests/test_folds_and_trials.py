@@ -167,3 +167,29 @@ def test_trials_without_frames_keep_one_empty_row(spark):
         as t(session_id, frame_no, started_at)""")
     got = assign_trial_frames(trials, frames).select("trial_id", "session_id", "frame_no").collect()
     assert {tuple(r) for r in got} == {(1, 7, 1), (2, 7, None), (4, None, None)} and len(got) == 3
+
+
+def test_frames_meet_trials_in_every_time_slot(spark):
+    rng = random.Random(8)
+    start = dt.datetime(2024, 5, 1, 12)
+    at = lambda seconds: start + dt.timedelta(seconds=seconds)
+    # Trials of one session follow each other; some are shorter than a time slot, some span several, one has no time at all.
+    trials, begin = [], 0.0
+    for number in range(40):
+        hold = rng.choice([0.0, 4.0, 30.0, 60.0, 200.5])
+        trials.append((number, 1, "A", at(begin), hold, number % 9 == 8))
+        begin += hold + rng.choice([0.0, 0.5, 90.0])
+    frames = [(1, n, at(n * 0.75)) for n in range(int(begin))] + [(2, 5, at(3))]
+    got = tr.assign_trial_frames(
+        spark.createDataFrame(trials, "trial_id long, session_id long, target string, started_at timestamp, hold_s double, skipped boolean"),
+        spark.createDataFrame(frames, "session_id long, frame_no long, started_at timestamp"))
+    want = set()
+    for number, session, _, begin, hold, skipped in trials:
+        inside = [n for s, n, t in frames if s == session and begin <= t < begin + dt.timedelta(seconds=hold)]
+        want |= set() if skipped else {(number, n) for n in inside or [None]}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = got.select("trial_id", "frame_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
