@@ -231,22 +231,40 @@ class LandmarkSmoother:
             return None
         cur = np.asarray(raw, dtype=float).reshape(-1, 3)
         if prev is None:
-            return cur
+            return cur.ravel().tolist()
+        prev = np.asarray(prev, dtype=float).reshape(-1, 3)
         d = np.hypot(cur[:, 0] - prev[:, 0], cur[:, 1] - prev[:, 1])
         a = np.where(d > self.jump, 1.0, self.alpha)[:, None]
-        return a * cur + (1.0 - a) * prev
+        return (a * cur + (1.0 - a) * prev).ravel().tolist()
 
     def step(self, s, row):
         s["lh"] = self._one(s["lh"], row.lh)
         s["rh"] = self._one(s["rh"], row.rh)
-        lh = None if s["lh"] is None else s["lh"].reshape(-1).tolist()
-        rh = None if s["rh"] is None else s["rh"].reshape(-1).tolist()
-        return [(s["key"], row.frame_no, lh, rh)]
+        return [(s["key"], row.frame_no, s["lh"], s["rh"])]
 
     def finish(self, s):
         return []
 
 
+def presence_segments(hands: DataFrame, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
+    """Add ``segment`` to frames with the columns lh and rh (null without that hand).
+
+    A segment starts where neither hand goes on from the frame before, so nothing
+    that is carried from frame to frame while a hand is there passes into it, and
+    the segments of a long session can be worked on apart. Segments are found per
+    range of ``chunk_frames`` frame numbers; the last start before each range comes
+    from a running pass over the session's short list of ranges."""
+    keys = ["session_id", "_chunk"]
+    base = hands.withColumn("_chunk", F.floor(F.col("frame_no") / chunk_frames)).repartition(*keys)
+    by_frame = Window.partitionBy(*keys).orderBy("frame_no")
+    goes_on = [F.col(hand).isNotNull() & F.coalesce(F.lag(F.col(hand).isNotNull()).over(by_frame), F.lit(True)) for hand in ("lh", "rh")]
+    starts = base.withColumn("_start", F.when(~(goes_on[0] | goes_on[1]), F.col("frame_no")))
+    earlier = Window.partitionBy("session_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = starts.groupBy(*keys).agg(F.max("_start").alias("_last")).select(*keys, F.max("_last").over(earlier).alias("_before"))
+    so_far = F.max("_start").over(by_frame.rowsBetween(Window.unboundedPreceding, 0))
+    return starts.join(before, keys).select(*hands.columns, F.coalesce(so_far, "_before", F.lit(-1)).alias("segment"))
+
+
 SMOOTH_SCHEMA = "session_id long, frame_no long, lh_smooth array<double>, rh_smooth array<double>"
 
 

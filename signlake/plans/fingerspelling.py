@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from signlake.functions.landmarks import gated_hand
 from signlake.operators import folds
 from signlake.operators.decode import decode_predictions
-from signlake.operators.frames import FRAME, SESSION
+from signlake.operators.frames import CHUNK_FRAMES, FRAME, SESSION
 from signlake.sources.label_maps import read_label_lookup
 from signlake.sources.tables import read_table
 
@@ -49,14 +49,20 @@ def assemble_text(spark: SparkSession, data_dir: str, hold: int = 15) -> DataFra
     return final_texts(_frames(spark, data_dir), hold)
 
 
-def smoothed_hands(frames: DataFrame, alpha: float = 0.35, jump: float = 0.1) -> DataFrame:
-    """Per session and hand: jump-aware exponential smoothing of the raw
-    points (null when the hand is missing)."""
-    flat = frames.select(
+def raw_hands(frames: DataFrame) -> DataFrame:
+    """Detection frames -> (session_id, frame_no, lh, rh), each hand as flat points, null when it is missing."""
+    return frames.select(
         SESSION, FRAME,
         F.when(F.col("left_hand").isNotNull(), gated_hand(F.col("left_hand"), None)).alias("lh"),
         F.when(F.col("right_hand").isNotNull(), gated_hand(F.col("right_hand"), None)).alias("rh"))
-    return folds.keyed_fold(flat, [SESSION], FRAME, folds.LandmarkSmoother(alpha, jump), folds.SMOOTH_SCHEMA)
+
+
+def smoothed_hands(frames: DataFrame, alpha: float = 0.35, jump: float = 0.1,
+                   chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
+    """Per session and hand: jump-aware exponential smoothing of the raw
+    points (null when the hand is missing)."""
+    segments = folds.presence_segments(raw_hands(frames), chunk_frames)
+    return folds.keyed_fold(segments, [SESSION, "segment"], FRAME, folds.LandmarkSmoother(alpha, jump), folds.SMOOTH_SCHEMA)
 
 
 def smooth_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from signlake.operators import folds
 from signlake.operators.decode import decode_predictions
 from signlake.operators.frames import FRAME, SESSION, micros
+from signlake.plans.fingerspelling import raw_hands
 from signlake.session import fresh_subdir
 from signlake.sources.label_maps import read_label_lookup
 from signlake.sources.tables import CAPTURE_FRAMES_SCHEMA, SCORED_FRAMES_SCHEMA, WORD_SCORES_SCHEMA
@@ -62,6 +63,11 @@ def sentence_stream(words: DataFrame, lookup: DataFrame) -> DataFrame:
     return fold_stream(rows, SESSION, FRAME, folds.SentenceFold(), folds.SENTENCE_EVENT_SCHEMA, running=True)
 
 
+def smoothing_stream(frames: DataFrame) -> DataFrame:
+    """Detection-frame stream -> every frame's hands, smoothed as in a recorded session."""
+    return fold_stream(raw_hands(frames), SESSION, FRAME, folds.LandmarkSmoother(), folds.SMOOTH_SCHEMA)
+
+
 def frame_feature_stream(frames: DataFrame) -> DataFrame:
     """Detection-frame stream -> one kinematic feature row per delivered frame.
 
@@ -104,6 +110,12 @@ def continuous_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(sentence_stream(src, read_label_lookup(spark, data_dir)), "sentences").drop("_at", "closed")
 
 
+def stream_smoothed_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed hands of all live frames."""
+    src = read_stream(spark, data_dir, "capture_frames", CAPTURE_FRAMES_SCHEMA)
+    return _replay(smoothing_stream(src), "smoothed-landmarks").drop("_at")
+
+
 def stream_frame_features(spark: SparkSession, data_dir: str) -> DataFrame:
     src = read_stream(spark, data_dir, "capture_frames", CAPTURE_FRAMES_SCHEMA)
     base = fresh_subdir(spark, "frame-features")

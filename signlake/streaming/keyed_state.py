@@ -61,7 +61,7 @@ class FrameFold(StatefulProcessor):
             known = self._rows(chunk)
             fresh = [row for number, row in rows.items() if number not in known]
             if fresh:
-                self.frames.updateValue((chunk,), (json.dumps([*known.values(), *fresh]),))
+                self.frames.updateValue((chunk,), (json.dumps([*known.values(), *fresh], default=list),))
                 new += fresh
         return sorted(new, key=lambda row: row[at])
 

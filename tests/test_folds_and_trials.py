@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from signlake.operators import folds, prepare as prep, sequences as seq, trials as tr
-from signlake.plans.fingerspelling import bounding_boxes, confirmed_letters, final_texts
+from signlake.plans.fingerspelling import bounding_boxes, confirmed_letters, final_texts, raw_hands
+from signlake.sources.tables import read_table
 
 
 def _letters(spark, seq_, keys=None):
@@ -80,6 +81,16 @@ def test_smoothing_example(spark):
     assert (box.side_label, box.x0, box.x1, box.y0, box.y1) == ("Right", 148, 332, 228, 480)
 
 
+def test_segments_smooth_as_whole_sessions_do(spark, small_dir):
+    hands = raw_hands(read_table(spark, small_dir, "capture_frames")).where("session_id % 3 = 0")
+    want = folds.keyed_fold(hands, ["session_id"], "frame_no", folds.LandmarkSmoother(), folds.SMOOTH_SCHEMA)
+    for chunk in (50, 65_536):
+        segments = folds.presence_segments(hands, chunk)
+        assert segments.select("session_id", "segment").distinct().count() > 2 * hands.select("session_id").distinct().count()
+        got = folds.keyed_fold(segments, ["session_id", "segment"], "frame_no", folds.LandmarkSmoother(), folds.SMOOTH_SCHEMA)
+        assert want.count() > 0 and want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+
+
 def test_split_counts_and_determinism(spark):
     rows = [(i, "A") for i in range(100)] + [(1000 + i, "B") for i in range(7)]
     df = spark.createDataFrame(rows, "sample_id long, label string")

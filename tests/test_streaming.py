@@ -177,3 +177,8 @@ def test_frame_features_have_every_frame_once(spark, small_dir):
     want = read_table(spark, small_dir, "capture_frames").select("session_id", "frame_no").distinct()
     got = jobs.stream_frame_features(spark, small_dir).select("session_id", "frame_no")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_smoothing_stream_equals_batch(spark, small_dir):
+    got, want = jobs.stream_smoothed_landmarks(spark, small_dir), fs.smooth_landmarks(spark, small_dir)
+    assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
