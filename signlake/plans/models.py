@@ -14,6 +14,7 @@ from signlake.operators import features as feat
 from signlake.operators import ingest as ing
 from signlake.operators import prepare as prep
 from signlake.operators import train as tr
+from signlake.operators.falling_rate import fit_with_falling_rate
 from signlake.operators.sequences import FEATURE_WIDTH
 from signlake.plans import sequences as seqplans
 from signlake.plans.feature_tables import read_feature_table, write_feature_tables
@@ -156,6 +157,27 @@ def training_history(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = D
     return spark.read.parquet(f"{out}/reports/history")
 
 
+HISTORY_SCHEMA = "epoch int, lr double, loss double, accuracy double, val_loss double, val_accuracy double"
+
+
+def falling_rate_training(spark: SparkSession, data_dir: str, out: str | None = None, max_epochs: int = 50,
+                          seed: int = 42) -> DataFrame:
+    """Train the angles-only letter model with a learning rate that halves when
+    validation loss stalls; returns rate, loss and accuracy per epoch.
+
+    The best epoch's model and the history are kept below ``out``, by default a
+    new shared folder. Without labelled samples there is nothing to train and no epoch."""
+    out = out or fresh_subdir(spark, "falling-rate")
+    prepared, labels, means, scales, path = tr.prepare_rows(spark, _sample_features(spark, data_dir, "angles_only"), seed)
+    history = []
+    if labels:
+        model, history, best = fit_with_falling_rate(prepared, feat.FEATURE_WIDTHS["angles_only"], len(labels), seed=seed, max_epochs=max_epochs)
+        tr.save_bundle(spark, tr.TrainedRun(model, labels, means, scales, history, len(history), best, path), out, "falling-rate")
+    with new_version(spark, f"{out}/history") as version:
+        spark.createDataFrame([tuple(h.values()) for h in history], HISTORY_SCHEMA).coalesce(1).write.parquet(version)
+    return spark.read.parquet(version)
+
+
 def signer_holdout(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig = DEFAULT, groups: int = 3) -> DataFrame:
     """Recognise every live signer's samples by a model that never saw that signer.
 

@@ -1,9 +1,13 @@
 import math
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from signlake.operators.train import TrainConfig
+from signlake.operators import falling_rate
+from signlake.operators.folds import PlateauSchedule
+from signlake.operators.train import TrainConfig, _epoch_metrics
 from signlake.plans import models
 from signlake.session import fresh_subdir
 from signlake.sources.csv_files import write_landmark_csv
@@ -69,3 +73,34 @@ def test_a_lone_signer_gets_no_prediction(spark, small_dir):
     raw.write.parquet(f"{folder}/landmark_rows.parquet")
     got = models.signer_holdout(spark, folder, QUICK)
     assert got.count() > 0 and got.where("predicted is not null or conf is not null").isEmpty()
+
+
+def test_slopes_are_those_of_the_loss():
+    rng = np.random.default_rng(3)
+    sizes, x, y = (4, 3, 5), rng.normal(size=(7, 4)), rng.integers(0, 5, 7)
+    weights = rng.normal(size=4 * 3 + 3 + 3 * 5 + 5)
+    loss = lambda w: -falling_rate._forward(w, sizes, x)[1][np.arange(7), y].mean()
+    steps = np.eye(len(weights)) * 1e-6
+    expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
+    assert falling_rate.gradient(weights, sizes, x, y) == pytest.approx(expected, abs=1e-7)
+
+
+def test_the_rate_falls_as_its_schedule_says(spark):
+    # Made-up rows: two classes apart in the first of three features, the validation rows with noise.
+    rng = np.random.default_rng(5)
+    rows = [(i, "train" if i % 4 else "validation", [float(i % 2) * 2 - 1 + rng.normal() * (1 if i % 4 else 3), rng.normal(), 0.0], i % 2)
+            for i in rng.permutation(600).tolist()]
+    prepared = spark.createDataFrame(rows, "sample_id long, split string, features array<double>, label_id int")
+    schedule = lambda: PlateauSchedule(lr=0.05)
+    model, history, best = falling_rate.fit_with_falling_rate(prepared, 3, 2, hidden=8, max_epochs=30, schedule=schedule())
+    state, rates = schedule().start((0,)), []
+    for h in history:
+        rates.append(schedule().step(state, falling_rate.Epoch(h["epoch"], h["val_loss"]))[0][2])
+    assert [h["lr"] for h in history] == rates and rates[-1] < 0.05
+    losses = [h["val_loss"] for h in history]
+    assert best == losses.index(min(losses)) + 1 and len(history) in (30, best + 5)
+    assert min(h["loss"] for h in history) < math.log(2)
+    data = prepared.where("split <> 'test'").select("split", array_to_vector("features").alias("fv"), F.col("label_id").cast("double").alias("y"))
+    assert _epoch_metrics(model, data)["validation"] == pytest.approx((min(losses), history[best - 1]["val_accuracy"]))
+    _, alone, last = falling_rate.fit_with_falling_rate(prepared.where("split = 'train'"), 3, 2, hidden=8, max_epochs=7)
+    assert last == 7 and [(h["lr"], h["val_loss"]) for h in alone] == [(0.001, None)] * 7
