@@ -47,6 +47,13 @@ def _keys(most: int) -> Column:
     return let(let(runs, lambda r: F.concat(r, F.array(F.aggregate(r, F.col("leaf"), Column.bitwiseXOR)))), keys)
 
 
+def _lines(keyed: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """One row per line. The lines are split off first, so that none carries its whole text;
+    an outer explode doesn't split again to find rows without lines, which come out as null."""
+    split = keyed.select("_doc", "_text", F.col(doc_id).alias("doc_id"), F.split(text, "\n").alias("lines"))
+    return split.select("_doc", "_text", "doc_id", F.posexplode_outer("lines").alias("line_no", "line"))
+
+
 def _passages(line: Column, min_chars: int) -> Column:
     """For each sentence the shortest run of whole sentences from it on that has ``min_chars`` characters.
 
@@ -58,9 +65,9 @@ def _passages(line: Column, min_chars: int) -> Column:
 
 def _recurring_passages(keyed: DataFrame, text: str, dropped: DataFrame, min_chars: int) -> DataFrame:
     """The sentences to drop from lines that stay: those in runs that an earlier document has, too."""
-    lines = keyed.select("_doc", "_text", "doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    runs = stored(lines.where(F.length("line") >= min_chars)
-                  .select("_doc", "_text", "doc_id", "line_no", F.posexplode(_passages(F.col("line"), min_chars)).alias("sentence_no", "x"))
+    runs = stored(_lines(keyed, text, "doc_id").where(F.length("line") >= min_chars)
+                  .select("_doc", "_text", "doc_id", "line_no", F.posexplode_outer(_passages(F.col("line"), min_chars)).alias("sentence_no", "x"))
+                  .where("x is not null")
                   .select("_doc", "_text", "doc_id", "line_no", "sentence_no", "x.*"), "passages")
     shared = stored(runs.groupBy("run").agg(F.min("_doc").alias("a"), F.max("_doc").alias("b")).where("a < b").select("run"), "shared-passages")
     # The copy that stays must be in a line that stays.
@@ -98,8 +105,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     keyed = with_key(docs, id_col, text_col)
     lines = stored(
-        keyed.select("_doc", "_text", F.col(f"_row.{id_col}").alias("doc_id"),
-                     F.posexplode(F.split(f"_row.{text_col}", "\n")).alias("line_no", "line"))
+        _lines(keyed, f"_row.{text_col}", f"_row.{id_col}")
         .select("_doc", "_text", "doc_id", "line_no", _leaf_and_parts(F.col("line"), leading, PARTS - min_alike).alias("x"))
         .where(F.col("x.n") >= min_tokens)
         .select("_doc", "_text", "doc_id", "line_no", "x.leaf", "x.parts", "x.may_differ",

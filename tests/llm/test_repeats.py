@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from signlake.llm import repeats
+from signlake.llm import line_templates, repeats
 
 
 def plain(rows, length):
@@ -55,3 +55,9 @@ def test_suffix_order():
     strings = [data[i:i + 20].tobytes() for i in range(281)]
     assert [strings[i] for i in np.argsort(ranks, kind="stable")] == sorted(strings)
     assert len(set(ranks.tolist())) == len(set(strings))
+
+
+def test_many_lines_do_not_carry_their_text(spark):
+    text = lambda kind: "\n".join(f"{kind} line {i} says that the {kind} walks home in {i % 7} hours" for i in range(30_000))
+    docs = spark.createDataFrame([(1, text("river")), (2, text("river")), (3, text("stone"))], "doc_id long, text string")
+    assert {(r.doc_id, len(r.text) > 0) for r in line_templates.drop_recurring_lines(docs).collect()} == {(1, True), (2, False), (3, True)}
