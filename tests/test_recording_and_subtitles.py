@@ -3,6 +3,7 @@ import os
 import tempfile
 
 from signlake.operators import sequences as seq
+from signlake.plans.feature_tables import read_feature_table
 from signlake.sources.tables import CAPTURE_FRAMES_SCHEMA, read_table
 from signlake.streaming import training_samples as ts
 from signlake.streaming.jobs import read_stream
@@ -50,7 +51,7 @@ def test_late_keys_put_recorded_samples_right(spark):
     ids = {r.sample_id for r in raw.collect()}
     assert raw.count() == len(ids) == 5
     for name, width in (("kinematic", 182), ("angles", 38)):
-        stored = spark.read.parquet(f"{base}/tables/{name}")
+        stored = read_feature_table(spark, f"{base}/tables", name)
         assert stored.count() == 5 and len(stored.columns) == width + 3
 
 
