@@ -56,34 +56,47 @@ def top_k_predictions(frames: DataFrame, lookup: DataFrame, k: int = 3) -> DataF
     return joined.select(top[SESSION], top[FRAME], top["rank"].cast("int").alias("rank"), lookup["label"], top["prob"])
 
 
-def stable_vote(decoded: DataFrame, buffer: int = 5, min_votes: int = 3, share: float = 0.6,
-                min_conf: float = 0.85, partition: list[str] | None = None,
+def with_buffer(decoded: DataFrame, buffer: int = 5, partition: list[str] | None = None,
                 chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
-    """Majority of the last ``buffer`` frames' letters (nulls take a slot but
-    cannot win). Stable when the top count reaches max(min_votes, share * len)
-    and the winner's mean confidence reaches ``min_conf``.
+    """Adds ``_buf``, the letters ``l`` and confidences ``c`` of the last ``buffer`` frames.
 
-    The vote runs per frame-number chunk with the previous ``buffer - 1``
+    Buffers are filled per frame-number chunk with the previous ``buffer - 1``
     frames copied in, so a long session does not end up in one task."""
     part = partition or [SESSION]
     w = chunk_window(part).rowsBetween(-(buffer - 1), 0)
     buf = F.collect_list(F.struct(F.col("letter").alias("l"), F.col("conf").alias("c"))).over(w)
     chunks = lookback_chunks(decoded, buffer - 1, part, chunk_frames=chunk_frames)
-    staged = chunks.select("*", buf.alias("_buf")).where(~F.col("_halo"))
+    return chunks.select("*", buf.alias("_buf")).where(~F.col("_halo")).drop("_chunk", "_halo")
+
+
+def majority(buffered: DataFrame, min_votes: int = 3, share: float = 0.6) -> DataFrame:
+    """Turn ``_buf`` into buffer_len, top_votes and, where the top count reaches
+    max(min_votes, share * len), the letter ``agreed`` with its mean confidence ``agreed_conf``.
+
+    Nulls take a slot but cannot win."""
+    keep = [c for c in buffered.columns if c != "_buf"]
     counts = F.transform("_buf", lambda e: F.when(e["l"].isNull(), F.lit(0)).otherwise(
         F.size(F.filter("_buf", lambda x: x["l"] == e["l"]))))
-    with_counts = staged.select("*", counts.alias("_cnt"))
+    with_counts = buffered.select("*", counts.alias("_cnt"))
     top = F.array_max("_cnt")
     winner = F.element_at("_buf", F.array_position("_cnt", top).cast("int"))["l"]
     voted = with_counts.select("*", F.size("_buf").alias("buffer_len"), top.alias("top_votes"), winner.alias("_win"))
     win_conf = F.aggregate(F.filter("_buf", lambda x: x["l"] == F.col("_win")), F.lit(0.0),
                            lambda acc, x: acc + x["c"])
-    mean = F.try_divide(win_conf, F.col("top_votes"))
-    ok = ((F.col("top_votes") >= F.greatest(F.lit(float(min_votes)), F.lit(share) * F.col("buffer_len")))
-          & (mean >= F.lit(min_conf)))
-    return voted.select(*[c for c in decoded.columns], F.col("buffer_len").cast("int").alias("buffer_len"),
-                        F.col("top_votes").cast("int").alias("top_votes"),
-                        F.when(ok, F.col("_win")).alias("stable_letter"))
+    enough = F.col("top_votes") >= F.greatest(F.lit(float(min_votes)), F.lit(share) * F.col("buffer_len"))
+    return voted.select(*keep, F.col("buffer_len").cast("int").alias("buffer_len"),
+                        F.col("top_votes").cast("int").alias("top_votes"), F.when(enough, F.col("_win")).alias("agreed"),
+                        F.when(enough, F.try_divide(win_conf, F.col("top_votes"))).alias("agreed_conf"))
+
+
+def stable_vote(decoded: DataFrame, buffer: int = 5, min_votes: int = 3, share: float = 0.6,
+                min_conf: float = 0.85, partition: list[str] | None = None,
+                chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
+    """Adds ``stable_letter``: the majority letter of the last ``buffer`` frames
+    where its mean confidence reaches ``min_conf`` (see ``majority``)."""
+    voted = majority(with_buffer(decoded, buffer, partition, chunk_frames), min_votes, share)
+    return voted.select(*decoded.columns, "buffer_len", "top_votes",
+                        F.when(F.col("agreed_conf") >= F.lit(min_conf), F.col("agreed")).alias("stable_letter"))
 
 
 def stable_changes(voted: DataFrame, letter: str = "stable_letter", chunk_frames: int = CHUNK_FRAMES) -> DataFrame:

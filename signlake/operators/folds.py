@@ -205,8 +205,17 @@ class SpellingFold(LetterConfirmer):
         return [(s["key"], s["frame"], None, s["word"], s["sentence"] + s["word"], s["sentence"], s["n"])]
 
 
+class TypingFold(LetterConfirmer):
+    """Letter confirmation that gives every frame's letter, confidence and the text after the frame."""
+
+    def step(self, s, row):
+        super().step(s, row)
+        return [(s["key"], row.frame_no, row.letter, row.conf, s["sentence"] + s["word"])]
+
+
 CONFIRM_SCHEMA = "session_id long, frame_no long, letter string, word string, text string"
 SPELLING_SCHEMA = CONFIRM_SCHEMA + ", sentence string, confirmed long"
+TYPING_SCHEMA = "session_id long, frame_no long, letter string, conf double, text string"
 FINAL_TEXT_SCHEMA = "session_id long, sentence string, word string, text string, confirmed long"
 
 

@@ -188,3 +188,28 @@ def continuous_sentences(decoded: DataFrame, neutral: str = "Neutral", timeout_s
     return g.select(SESSION, num.cast("int").alias("sentence_no"),
                     F.array_join(F.transform("ws", lambda s: s["word"]), " ").alias("text"),
                     "first_frame", "last_frame")
+
+
+def mixed_subtitles(frames: DataFrame, confirmed: DataFrame, neutral: str = "Neutral", threshold: float = 0.85) -> DataFrame:
+    """Per frame, the open sentence of accepted phrases and of words spelt letter by letter.
+
+    ``frames`` holds phrase scores as ``with_sentences`` takes them; ``confirmed``
+    the frames at which a letter was confirmed. Letters make one word until a phrase is
+    accepted, the signer rests in a sure Neutral pose, or the key SPACE is pressed;
+    sentences close as in ``with_sentences``."""
+    w = session_window()
+    upto, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
+    letters = confirmed.select(SESSION, FRAME, F.col("letter").alias("spelt"))
+    joined = with_sentences(frames, neutral, threshold=threshold).join(letters, [SESSION, FRAME], "left")
+    parts = F.col("accepted") | ((F.col("top") == F.lit(neutral)) & (F.col("conf") > F.lit(threshold)))
+    space = F.coalesce(norm_key() == F.lit("SPACE"), F.lit(False))
+    words = joined.select("*", (F.sum(F.coalesce(parts, F.lit(False)).cast("int")).over(upto)
+                                + F.coalesce(F.sum(space.cast("int")).over(before), F.lit(0))).alias("_word"))
+    first = F.min(F.when(F.col("spelt").isNotNull(), F.col(FRAME))).over(Window.partitionBy(SESSION, "sentence", "_word"))
+    added = F.concat(F.when(F.col("accepted"), F.concat(F.lit(" "), "top")).otherwise(F.lit("")),
+                     F.when(F.col(FRAME) == first, F.lit(" ")).otherwise(F.lit("")), F.coalesce("spelt", F.lit("")))
+    so_far = Window.partitionBy(SESSION, "sentence").orderBy(FRAME).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = words.select("*", F.nullif(added, F.lit("")).alias("_added"))
+    text = F.ltrim(F.array_join(F.collect_list("_added").over(so_far), ""))
+    return pieces.select(SESSION, FRAME, F.col("top").alias("phrase"), "conf", "accepted", F.col("spelt").alias("letter"),
+                         F.when(F.col("clear"), F.lit("")).otherwise(text).alias("subtitle"))

@@ -53,17 +53,26 @@ def _fill_nulls(col: str = "features"):
     return F.transform(F.col(col), lambda v: F.coalesce(v.cast("double"), F.lit(0.0)))
 
 
-def prepare_rows(spark: SparkSession, rows: DataFrame, seed: int, id_col: str = "sample_id") -> tuple[DataFrame, list[str], list[float], list[float], str]:
+def prepare_rows(spark: SparkSession, rows: DataFrame, seed: int, id_col: str = "sample_id",
+                 test_ids: DataFrame | None = None) -> tuple[DataFrame, list[str], list[float], list[float], str]:
     """Clean, encode, split and standardise ``rows`` (id, label, features).
 
     Returns the prepared rows read back from the shared folder, the label
     vocabulary (index order), and the training-split means and scales.
-    Missing feature values become the training mean (0 after scaling).
+    Missing feature values become the training mean (0 after scaling). With
+    ``test_ids``, exactly those rows are the test rows and all others are for
+    training and validation.
     """
     clean = prep.clean_labels(rows)
     vocab = prep.encode_labels(clean).orderBy("label_id").select("label").collect()
     labels = [r.label for r in vocab]
-    split = prep.stratified_split(clean, seed, id_col=id_col)
+    if test_ids is None:
+        split = prep.stratified_split(clean, seed, id_col=id_col)
+    else:
+        ids = test_ids.select(id_col).distinct()
+        others = prep.stratified_split(clean.join(ids, id_col, "left_anti"), seed, id_col=id_col)
+        others = others.withColumn("split", F.when(F.col("split") == "test", "train").otherwise(F.col("split")))
+        split = others.unionByName(clean.join(ids, id_col, "left_semi").withColumn("split", F.lit("test")))
     lookup = spark.createDataFrame([(l, i) for i, l in enumerate(labels)], "label string, label_id int")
     encoded = split.join(lookup, "label")
     stats = prep.standardize_stats(encoded.where(F.col("split") == "train"))
@@ -127,8 +136,8 @@ def fit_mlp(prepared: DataFrame, n_features: int, n_classes: int, cfg: TrainConf
 
 
 def train_run(spark: SparkSession, rows: DataFrame, n_features: int, cfg: TrainConfig,
-              id_col: str = "sample_id") -> TrainedRun:
-    prepared, labels, means, scales, path = prepare_rows(spark, rows, cfg.seed, id_col)
+              id_col: str = "sample_id", test_ids: DataFrame | None = None) -> TrainedRun:
+    prepared, labels, means, scales, path = prepare_rows(spark, rows, cfg.seed, id_col, test_ids)
     model, history, epochs, best_epoch = fit_mlp(prepared, n_features, len(labels), cfg)
     run = TrainedRun(model, labels, means, scales, history, epochs, best_epoch, path)
     run.prepared = prepared

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from signlake.operators import features as feat
 from signlake.operators import ingest as ing
 from signlake.session import fresh_subdir
+from signlake.sources.image_folders import list_image_folder, qualified
 from signlake.sources.tables import read_table, table_exists, table_path
 
 log = logging.getLogger(__name__)
@@ -70,22 +71,21 @@ def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.running_counts(ing.capture_labelled_samples(frames))
 
 
-def _manifest(spark, data_dir):
+def image_manifest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The labelled images of a stored listing or, with ``folder``, of a real folder tree."""
+    if folder:
+        return ing.image_manifest(list_image_folder(spark, folder), qualified(spark, folder))
     return ing.image_manifest(read_table(spark, data_dir, "image_files"))
 
 
-def image_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _manifest(spark, data_dir)
-
-
 def extraction_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ing.extraction_yield(_manifest(spark, data_dir), read_table(spark, data_dir, "image_hands"))
+    return ing.extraction_yield(image_manifest(spark, data_dir), read_table(spark, data_dir, "image_hands"))
 
 
 def extract_image_landmarks(spark: SparkSession, data_dir: str, dataset: str = "asl",
                             raw_dir: str | None = None) -> DataFrame:
     """Append one raw sample per image with a hand to the raw table (a new one by default); returns them by path."""
-    found = ing.extract_image_landmarks(_manifest(spark, data_dir), read_table(spark, data_dir, "image_hands"), dataset)
+    found = ing.extract_image_landmarks(image_manifest(spark, data_dir), read_table(spark, data_dir, "image_hands"), dataset)
     stored = add_samples(found, data_dir, raw_dir)
     report(extraction_yield(spark, data_dir), "images")
     return stored.drop("sample_id")
@@ -104,4 +104,4 @@ def collect_raw_landmarks(spark: SparkSession, data_dir: str, raw_dir: str | Non
 
 
 def limit_per_class(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    return ing.limit_per_class(_manifest(spark, data_dir), n)
+    return ing.limit_per_class(image_manifest(spark, data_dir), n)

@@ -46,10 +46,12 @@ def _standardised(rows: DataFrame, means: list[float], scales: list[float]) -> D
 
 def train_classifier(spark: SparkSession, rows: DataFrame, feature_set: str, cfg: tr.TrainConfig = DEFAULT,
                      bundle_dir: str | None = None, run_name: str | None = None,
-                     report_dir: str | None = None) -> tuple[tr.TrainedRun, DataFrame]:
+                     report_dir: str | None = None, test_ids: DataFrame | None = None) -> tuple[tr.TrainedRun, DataFrame]:
     """Train one run on (sample_id, label, features) rows; optionally save its
-    bundle, per-epoch history, confusion matrix and per-class report."""
-    run = tr.train_run(spark, rows, feat.FEATURE_WIDTHS[feature_set], cfg)
+    bundle, per-epoch history, confusion matrix and per-class report.
+
+    ``test_ids`` names the test rows; by default they are drawn per label."""
+    run = tr.train_run(spark, rows, feat.FEATURE_WIDTHS[feature_set], cfg, test_ids=test_ids)
     preds = _test_predictions(run)
     name = run_name or feature_set
     if bundle_dir:
@@ -91,13 +93,14 @@ def _external_rows(spark, data_dir):
 
 
 def run_feature_sets(spark: SparkSession, runs: list[tuple[str, callable]], cfg: tr.TrainConfig,
-                     out: str, resume: bool = False) -> DataFrame:
+                     out: str, resume: bool = False, prefix: str = "") -> DataFrame:
     """Train one model per (feature set, row loader) and summarise each run.
 
-    With ``resume``, a feature set that has its summary in ``out`` already is not trained again."""
+    Runs are named for their feature set, after ``prefix``. With ``resume``, a feature set that has its summary in ``out`` already is not trained again."""
     done = []
     for name, loader in runs:
-        summary = f"{out}/summary/{name}"
+        run_name = prefix + name
+        summary = f"{out}/summary/{run_name}"
         if resume and published_versions(spark, summary):
             done.append(summary)
             continue
@@ -105,10 +108,10 @@ def run_feature_sets(spark: SparkSession, runs: list[tuple[str, callable]], cfg:
         data = loader()
         if data is None:
             continue
-        run, preds = train_classifier(spark, data, name, cfg, bundle_dir=f"{out}/bundles", run_name=name,
+        run, preds = train_classifier(spark, data, name, cfg, bundle_dir=f"{out}/bundles", run_name=run_name,
                                       report_dir=f"{out}/reports")
         samples = run.prepared.count()
-        row = _summary_row(name, feat.FEATURE_WIDTHS[name], samples, preds, run.epochs, time.time() - t0)
+        row = _summary_row(run_name, feat.FEATURE_WIDTHS[name], samples, preds, run.epochs, time.time() - t0)
         with new_version(spark, summary) as version:
             spark.createDataFrame([row], SUMMARY_SCHEMA).coalesce(1).write.parquet(version)
         done.append(summary)
@@ -254,18 +257,31 @@ def landmarks_to_models(spark: SparkSession, data_dir: str, phases: tuple[str, .
             raw = feat.landmark_arrays(src)
         with new_version(spark, raw_dir) as version:
             feat.unpack_landmark_columns(raw).write.parquet(version)
-    if "features" in todo:
+    return build_and_train(spark, out, "features" in todo, "train" in phases, cfg, resume)
+
+
+def build_and_train(spark: SparkSession, out: str, build: bool, train: bool, cfg: tr.TrainConfig, resume: bool = False,
+                    prefix: str = "") -> DataFrame:
+    """The later phases of a chain whose raw landmark table lies in ``out``: feature
+    tables, then 'raw', 'kinematic' and 'angles_only' models.
+
+    What is not asked for is read as it was left there. Returns the models' summary."""
+    raw_dir, features_dir = f"{out}/raw", f"{out}/feature-tables"
+    if build:
         write_feature_tables(spark.read.parquet(current_version(spark, raw_dir)), features_dir)
-    if "train" not in phases:
-        summaries = [f"{out}/summary/{name}" for name in ("raw", "kinematic", "angles_only")]
+    if not train:
+        summaries = [f"{out}/summary/{prefix}{name}" for name in ("raw", "kinematic", "angles_only")]
         return read_summary(spark, [folder for folder in summaries if published_versions(spark, folder)])
     raw, stored = spark.read.parquet(current_version(spark, raw_dir)), read_feature_table(spark, features_dir)
+    if prep.clean_labels(raw.select("label")).isEmpty():
+        log.warning("no labelled samples in %s; nothing to train", raw_dir)
+        return read_summary(spark, [])
     loaders = {
         "raw": lambda: feat.featurize(feat.landmark_arrays(raw), "raw").drop("feature_set"),
         "kinematic": lambda: stored.select("sample_id", "label", F.concat("cn", "angles").alias("features")),
         "angles_only": lambda: stored.select("sample_id", "label", F.col("angles").alias("features")),
     }
-    return run_feature_sets(spark, list(loaders.items()), cfg, out, resume)
+    return run_feature_sets(spark, list(loaders.items()), cfg, out, resume, prefix)
 
 
 def score_with_bundle(spark: SparkSession, samples: DataFrame, bundle_dir: str, run_name: str,
