@@ -9,12 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import sentencepiece
 
-#: Scores are whole numbers of 1/64, so that sums are exact in any order.
-UNIT = 64
+#: Scores are whole numbers of 2**-24, the precision of the model's own 32-bit
+#: scores, so that sums are exact in any order and only real ties are ties.
+UNIT = 1 << 24
 #: Words whose lattices are made at once; larger arrays fall out of the processor's cache.
 WORDS_AT_ONCE = 10_000
 #: An unknown character scores this much less than the worst piece.
-UNKNOWN_PENALTY = 10 * UNIT
+UNKNOWN_PENALTY = np.float32(10)
 SPACE = "▁"
 
 
@@ -30,7 +31,7 @@ class Vocabulary:
         # Where no piece has a space after another character, words can be parsed one by one.
         self.by_word = not any(p and SPACE in p.lstrip(SPACE) for p in self.pieces)
         self.lengths = np.array([len(p or "") for p in self.pieces])
-        self.unknown_score = int(self.scores.min()) - UNKNOWN_PENALTY
+        self.unknown_score = round(UNIT * float(np.float32(self.scores.min() / UNIT) - UNKNOWN_PENALTY))
         self.surfaces = [(p or "").replace(SPACE, " ").encode() for p in self.pieces]
         for value, piece in enumerate(self.byte_ids.tolist()):
             self.surfaces[piece] = bytes([value])
@@ -68,7 +69,7 @@ def load_vocabulary(path: str, by_rank: bool = True) -> Vocabulary:
         pieces.append(piece if normal else None)
         if normal:
             score = model.get_score(i)
-            scores[i] = round(UNIT * (-np.log(2 - score) if by_rank else score))
+            scores[i] = round(UNIT * float(np.float32(-np.log(2 - score) if by_rank else score)))
         if model.is_byte(i):
             byte_ids[int(piece[3:5], 16)] = i
     return Vocabulary(pieces, scores, byte_ids)
@@ -210,12 +211,11 @@ class Lattice:
         Of equally good ways to reach a position, the one whose last piece
         begins first wins, as in the SentencePiece library."""
         score, count = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
-        wide = int((self.word_end - self.word_start).max(initial=0)) + 1
         for edges, heads in self.levels():
-            start, end = self.start[edges], self.end[edges]
-            reached = score[start] + self.score[edges]
-            rank = reached * wide - (start - self.base[start])
-            won = rank == np.repeat(np.maximum.reduceat(rank, heads), np.diff(heads, append=len(rank)))
+            end = self.end[edges]
+            reached = score[self.start[edges]] + self.score[edges]
+            best = np.flatnonzero(reached == np.repeat(np.maximum.reduceat(reached, heads), np.diff(heads, append=len(reached))))
+            won = best[np.diff(end[best], prepend=-1) != 0]  # edges with one end are sorted by their start
             score[end[won]] = reached[won]
-            count[end[won]] = count[start[won]] + self.pieces[edges[won]]
+            count[end[won]] = count[self.start[edges[won]]] + self.pieces[edges[won]]
         return np.stack((score[self.word_end], count[self.word_end]), axis=1)

@@ -223,8 +223,8 @@ def test_web_archive(spark):
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
-def unigram_model(path, vocabulary):
-    """The SentencePiece library's own unigram model with the same pieces and scores."""
+def unigram_model(path):
+    """The SentencePiece library's own unigram model with the same pieces, scored by rank."""
     def number(n):
         out = b""
         while n > 127:
@@ -234,7 +234,7 @@ def unigram_model(path, vocabulary):
     model, out = sentencepiece.SentencePieceProcessor(model_file=path), b""
     for i in range(len(model)):
         kind = 2 if model.is_unknown(i) else 3 if model.is_control(i) else 6 if model.is_byte(i) else 1
-        score = np.float32(vocabulary.scores[i] / unigram.UNIT).tobytes() if kind == 1 else bytes(4)
+        score = np.float32(-np.log(2 - model.get_score(i))).tobytes() if kind == 1 else bytes(4)
         out += field(1, field(1, model.id_to_piece(i).encode()) + b"\x15" + score + b"\x18" + bytes([kind]))
     # Unigram with byte pieces; text as it is but for a space in front.
     trainer = b"\x18\x01" + number(35 << 3) + b"\x01"
@@ -242,8 +242,8 @@ def unigram_model(path, vocabulary):
     return sentencepiece.SentencePieceProcessor(model_proto=out + field(2, trainer) + field(3, normalizer))
 
 
-def test_token_counts_equal_the_library(spark, vocabulary, vocabulary_path):
-    library = unigram_model(vocabulary_path, vocabulary)
+def test_token_counts_equal_the_library(spark, vocabulary_path):
+    library = unigram_model(vocabulary_path)
     rng = random.Random(4)
     texts = [prose(rng, 50), "The and attion to thanedble the, anea.\nEriner!!", "ciónqueta  ñasque ", " ", "日本語 text 😀😀", "a" * 300]
     texts += ["".join(rng.choice("etaoin shrdlu,.É") for _ in range(200)) for _ in range(30)]
