@@ -75,8 +75,8 @@ def train_letter_classifier(spark: SparkSession, data_dir: str, feature_set: str
 
 def _summary_row(run_name, width, samples, preds: DataFrame, epochs, seconds):
     m = ev.classification_metrics(preds.select(F.col("label").alias("actual"), "predicted")).first()
-    return (run_name, width, samples, m.accuracy, m.precision_macro, m.recall_macro, m.f1_macro, m.f1_weighted,
-            epochs, round(seconds, 3))
+    metrics = (m.accuracy, m.precision_macro, m.recall_macro, m.f1_macro, m.f1_weighted)
+    return (run_name, width, samples, *(metrics if m.n_items else [None] * 5), epochs, round(seconds, 3))
 
 
 SUMMARY_SCHEMA = ("run string, features int, samples long, accuracy double, precision_macro double, "
@@ -125,9 +125,10 @@ def read_summary(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 
 def best_run(summary: DataFrame) -> str | None:
-    """Name of the run with the highest rounded weighted F1; the first one trained wins ties."""
+    """Name of the run with the highest rounded weighted F1; the first one trained wins ties,
+    and one without test rows loses to all others."""
     runs = summary.collect()  # one row per feature set, in training order
-    return max(runs, key=lambda r: r.f1_weighted).run if runs else None
+    return max(runs, key=lambda r: -1.0 if r.f1_weighted is None else r.f1_weighted).run if runs else None
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str, cfg: tr.TrainConfig, out: str) -> DataFrame:
