@@ -13,9 +13,9 @@ def qualified(spark: SparkSession, folder: str) -> str:
 
 
 def list_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """path, modified and length of every file below ``folder``, in any store.
+    """path, modified and length of the files below ``folder``, in any store.
 
-    Contents are not read. Names that start with a dot or an underscore are hidden
-    files to Spark and are left out."""
+    Contents are not read. Spark passes over empty files and those whose names
+    start with a dot or an underscore."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select("path", F.col("modificationTime").alias("modified"), "length")

@@ -204,3 +204,42 @@ def test_frames_meet_trials_in_every_time_slot(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
+def test_live_settings_equal_plain_loops(spark, small_dir):
+    from signlake.plans import live, trials as jobs
+    pairs = jobs.assign_trial_frames(spark, small_dir).where("frame_no is not null").collect()
+    starts = {r.trial_id: r.started_at for r in spark.read.parquet(f"{small_dir}/trial_runs.parquet").collect()}
+    frames = {}
+    for r in live._decoded(spark, small_dir, extra=["started_at"]).orderBy("session_id", "frame_no").collect():
+        frames.setdefault(r.session_id, []).append(r)
+    place = {(s, r.frame_no): i for s, rows in frames.items() for i, r in enumerate(rows)}
+
+    def stable(session, at, buffer, pct):
+        last = frames[session][max(0, at - buffer + 1):at + 1]
+        letters = [r.letter for r in last if r.letter]
+        top = max(set(letters), key=letters.count, default=None)
+        confs = [r.conf for r in last if r.letter == top]
+        return top if top and len(confs) >= max(3, 0.6 * len(last)) and sum(confs) / len(confs) >= pct / 100 else None
+
+    for row in jobs.tune_live_settings(spark, small_dir, (3, 10), (70, 95)).collect():
+        shown, first = [], {}
+        for p in sorted(pairs, key=lambda p: p.frame_no):
+            at = place[p.session_id, p.frame_no]
+            shown.append((stable(p.session_id, at, row.buffer, row.min_conf_pct), p.target))
+            if shown[-1][0] == p.target:
+                first.setdefault(p.trial_id, (frames[p.session_id][at].started_at - starts[p.trial_id]).total_seconds())
+        assert (row.frames, row.stable, row.correct, row.trials_hit) == (
+            len(pairs), sum(a is not None for a, _ in shown), sum(a == b for a, b in shown), len(first))
+        assert abs(row.mean_delay_s - sum(first.values()) / len(first)) < 1e-6
+
+
+def test_live_settings_without_trials(spark, small_dir):
+    from signlake.plans import trials as jobs
+    from signlake.session import fresh_subdir
+    folder = fresh_subdir(spark, "no-trials")
+    for name in ("trial_runs", "scored_frames", "label_maps"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        (table.limit(0) if name == "trial_runs" else table).write.parquet(f"{folder}/{name}.parquet")
+    rows = jobs.tune_live_settings(spark, folder).collect()
+    assert len(rows) == 24 and all((r.frames, r.stable, r.correct, r.trials_hit, r.mean_delay_s) == (0, 0, 0, 0, None) for r in rows)

@@ -70,3 +70,16 @@ def test_subtitles_follow_accepted_words_and_close(spark):
     texts = lambda finished: [r.text for r in seq.continuous_sentences(decoded, finished=finished).orderBy("sentence_no").collect()]
     assert texts(False) == ["help please", "slow", "help"]
     assert texts(True) == ["help please", "slow"]
+
+
+def test_spelt_words_stand_between_phrases(spark):
+    """Made-up phrase scores and confirmed letters: (top, conf, key, letter) and the subtitle after each frame."""
+    story = [(None, None, None, "J", "J"), (None, None, None, "O", "JO"), ("help", 0.9, None, None, "JO help"),
+             ("help", 0.5, None, "A", "JO help A"), ("slow", 0.5, " space ", "L", "JO help AL"), ("slow", 0.5, None, "B", "JO help AL B"),
+             ("Neutral", 0.9, None, None, "JO help AL B"), ("slow", 0.6, None, "C", "JO help AL B C"), ("slow", 0.6, "clear", None, ""),
+             ("slow", 0.6, None, "D", "D"), ("slow", 0.9, None, None, "D slow")]
+    rows = [(1, n, START + dt.timedelta(seconds=n), key, top, conf) for n, (top, conf, key, _, _) in enumerate(story)]
+    scores = spark.createDataFrame(rows, "session_id long, frame_no long, ts timestamp, key string, top string, conf double")
+    letters = spark.createDataFrame([(1, n, x[3]) for n, x in enumerate(story) if x[3]], "session_id long, frame_no long, letter string")
+    got = seq.mixed_subtitles(scores, letters).orderBy("frame_no").collect()
+    assert [r.subtitle for r in got] == [x[4] for x in story]
