@@ -64,7 +64,7 @@ def _passages(line: Column, min_chars: int) -> Column:
 
 
 def _recurring_passages(keyed: DataFrame, text: str, dropped: DataFrame, min_chars: int) -> DataFrame:
-    """The sentences to drop from lines that stay: those in runs that an earlier document has, too."""
+    """The runs of sentences to drop from lines that stay: those that an earlier document has, too."""
     runs = stored(_lines(keyed, text, "doc_id").where(F.length("line") >= min_chars)
                   .select("_doc", "_text", "doc_id", "line_no", F.posexplode_outer(_passages(F.col("line"), min_chars)).alias("sentence_no", "x"))
                   .where("x is not null")
@@ -74,35 +74,13 @@ def _recurring_passages(keyed: DataFrame, text: str, dropped: DataFrame, min_cha
     left = stored(runs.join(shared, "run").join(dropped.select("_doc", "_text", "line_no"), ["_doc", "_text", "line_no"], "left_anti"), "left-passages")
     homes = stored(left.groupBy("run").agg(F.min("_doc").alias("home")), "passage-homes")
     return (left.join(homes, "run").where(F.col("_doc") != F.col("home"))
-            .select("_doc", "_text", "doc_id", "line_no", F.col("run").alias("template"),
-                    F.explode(F.sequence("sentence_no", F.col("sentence_no") + F.col("sentences") - 1)).alias("sentence_no"))
-            .groupBy("_doc", "_text", "doc_id", "line_no", "sentence_no").agg(F.min("template").alias("template")))
+            .select("_doc", "_text", "doc_id", "line_no", F.col("run").alias("template"), F.col("sentence_no").alias("first"),
+                    (F.col("sentence_no") + F.col("sentences") - 1).alias("last")))
 
 
-def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    min_tokens: int = 5, leading: int = 3, min_alike: int = 8,
-                    min_passage: int = 100) -> DataFrame:
-    """Find the lines and sentences to drop: later occurrences of what recurs across documents.
-
-    Lines go down a tree of fixed depth: first by token count, then by their
-    first ``leading`` tokens, numbers being variable fields already. Two lines
-    of a leaf have one template if at least ``min_alike`` of the ten runs of
-    their tokens are the same, the others being variable fields; a leaf holds
-    any number of templates. Lines of under ten tokens must agree in the same
-    share of the tokens after the leading ones. A line stays in the document
-    with the smallest id among those with a line alike, and is dropped from
-    the others. Lines under ``min_tokens`` tokens stay.
-
-    Within the lines that stay, runs of whole sentences of ``min_passage``
-    characters or more that an earlier document has, too, are dropped, whatever
-    stands around them. Single short sentences stay, and so do the broken
-    sentences at a passage's edges and the last whole ones if they are shorter
-    than that together.
-
-    Returns _doc, _text (the key of ``with_key``), doc_id, line_no (from 0),
-    sentence_no (from 0, null for a whole line), template. Rows that share an id count as one document. Null and empty texts
-    have no such lines.
-    """
+def _recurring(docs: DataFrame, id_col: str, text_col: str, min_tokens: int = 5, leading: int = 3, min_alike: int = 8,
+               min_passage: int = 100) -> tuple[DataFrame, DataFrame]:
+    """The whole lines to drop, and the runs of sentences (``first`` to ``last``) to drop from other lines."""
     keyed = with_key(docs, id_col, text_col)
     lines = stored(
         _lines(keyed, f"_row.{text_col}", f"_row.{id_col}")
@@ -128,21 +106,53 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .select("_doc", "_text", "doc_id", "line_no", F.lit(None).cast("int").alias("sentence_no"),
                            F.col("home.variant").alias("template")), "whole-lines")
     texts = keyed.select("_doc", "_text", F.col(f"_row.{id_col}").alias("doc_id"), F.col(f"_row.{text_col}").alias("text"))
-    return whole.unionByName(_recurring_passages(texts, "text", whole, min_passage))
+    return whole, _recurring_passages(texts, "text", whole, min_passage)
+
+
+def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    min_tokens: int = 5, leading: int = 3, min_alike: int = 8,
+                    min_passage: int = 100) -> DataFrame:
+    """Find the lines and sentences to drop: later occurrences of what recurs across documents.
+
+    Lines go down a tree of fixed depth: first by token count, then by their
+    first ``leading`` tokens, numbers being variable fields already. Two lines
+    of a leaf have one template if at least ``min_alike`` of the ten runs of
+    their tokens are the same, the others being variable fields; a leaf holds
+    any number of templates. Lines of under ten tokens must agree in the same
+    share of the tokens after the leading ones. A line stays in the document
+    with the smallest id among those with a line alike, and is dropped from
+    the others. Lines under ``min_tokens`` tokens stay.
+
+    Within the lines that stay, runs of whole sentences of ``min_passage``
+    characters or more that an earlier document has, too, are dropped, whatever
+    stands around them. Single short sentences stay, and so do the broken
+    sentences at a passage's edges and the last whole ones if they are shorter
+    than that together.
+
+    Returns _doc, _text (the key of ``with_key``), doc_id, line_no (from 0),
+    sentence_no (from 0, null for a whole line), template. Rows that share an id count as one document. Null and empty texts
+    have no such lines.
+    """
+    whole, passages = _recurring(docs, id_col, text_col, min_tokens, leading, min_alike, min_passage)
+    sentences = passages.select("_doc", "_text", "doc_id", "line_no", "template", F.explode(F.sequence("first", "last")).alias("sentence_no"))
+    return whole.unionByName(sentences.groupBy("_doc", "_text", "doc_id", "line_no", "sentence_no").agg(F.min("template").alias("template")))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
     """The documents, every column and row kept, without their recurring lines and passages.
 
     A text of which nothing is left becomes empty; null texts stay null."""
-    at = lambda line, sentence: F.struct(line.alias("line"), sentence.alias("sentence"))
-    dropped = stored(recurring_lines(docs, id_col, text_col, **rules).groupBy("_doc", "_text").agg(
-        F.collect_set(at(F.col("line_no"), F.coalesce("sentence_no", F.lit(-1)))).alias("_drop")), "dropped-lines")
+    whole, passages = _recurring(docs, id_col, text_col, **rules)
+    spans = whole.select("_doc", "_text", "line_no", F.lit(-1).alias("first"), F.lit(-1).alias("last")).unionByName(
+        passages.select("_doc", "_text", "line_no", "first", "last"))
+    dropped = stored(spans.groupBy("_doc", "_text").agg(F.collect_set(F.struct("line_no", "first", "last")).alias("_drop")), "dropped-lines")
 
     def rest(line: Column, i: Column) -> Column:
-        sentences = F.filter(F.split(line, BETWEEN), lambda _, k: ~F.array_contains("_drop", at(i, k)))
-        return (F.when(F.array_contains("_drop", at(i, F.lit(-1))), None)
-                .when(F.array_contains("_drop.line", i), F.nullif(F.array_join(sentences, ""), F.lit(""))).otherwise(line))
+        def without(here: Column) -> Column:
+            sentences = F.filter(F.split(line, BETWEEN), lambda _, k: ~F.exists(here, lambda d: k.between(d["first"], d["last"])))
+            return (F.when(F.size(here) == 0, line).when(F.exists(here, lambda d: d["first"] < 0), None)
+                    .otherwise(F.nullif(F.array_join(sentences, ""), F.lit(""))))
+        return let(F.filter("_drop", lambda d: d["line_no"] == i), without)
     kept = F.array_join(F.transform(F.split(f"_row.{text_col}", "\n"), rest), "\n")
     text = F.when(F.col("_drop").isNull(), F.col(f"_row.{text_col}")).otherwise(kept)
     joined = with_key(docs, id_col, text_col).join(dropped, ["_doc", "_text"], "left")
