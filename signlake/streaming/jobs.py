@@ -24,12 +24,14 @@ from signlake.streaming.ordered import run_to_table
 
 
 def read_stream(spark: SparkSession, source: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream of ``name`` tables below ``source`` (a folder of
-    Parquet files named ``<name>.parquet`` or holding only that table)."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream of the table ``name`` below ``source``.
+
+    The table is one or more Parquet files named ``<name>*.parquet``, or folders
+    of that name whose files have names of their own."""
+    r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(source)
+    return r.parquet(f"{source}/{name}*.parquet")
 
 
 def stable_letter_stream(scored: DataFrame, lookup: DataFrame) -> DataFrame:

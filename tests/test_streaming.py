@@ -182,3 +182,12 @@ def test_frame_features_have_every_frame_once(spark, small_dir):
 def test_smoothing_stream_equals_batch(spark, small_dir):
     got, want = jobs.stream_smoothed_landmarks(spark, small_dir), fs.smooth_landmarks(spark, small_dir)
     assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frames = read_table(spark, small_dir, "capture_frames")
+    frames.repartition(3).write.parquet(f"{folder}/capture_frames.parquet")
+    want = frames.select("session_id", "frame_no").distinct()
+    got = jobs.stream_frame_features(spark, folder).select("session_id", "frame_no")
+    assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
