@@ -1,8 +1,9 @@
-"""Train the letter network with a learning rate that falls when validation loss stalls.
+"""Train the letter network in small batches, at a steady learning rate or at one
+that falls when validation loss stalls.
 
 Each epoch, every partition goes through its rows in small batches from the
-same weights, and the results are averaged by rows. The network has one hidden
-sigmoid layer and is laid out as MLlib's multilayer perceptron, so the best
+same weights, and the results are averaged by rows. The network has hidden
+sigmoid layers and is laid out as MLlib's multilayer perceptron, so the best
 epoch's weights become an ordinary MLlib model.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
@@ -26,42 +27,55 @@ from signlake.operators.folds import PlateauSchedule
 BATCH = 32
 #: Fewer rows than this aren't dealt to several tasks, since each would take too few steps.
 ROWS_PER_TASK = 4096
+#: The same at a steady rate, where an epoch has about so many steps in every task.
+ROWS_PER_STEADY_TASK = 16_384
+STEPS = 1000
+STEADY_RATE = 0.001
 Epoch = namedtuple("Epoch", ["epoch", "val_loss"])
 
 
-def _layers(weights: np.ndarray, sizes: tuple[int, int, int]) -> list[np.ndarray]:
-    """Views of the weights and biases of both layers, as MLlib orders them."""
-    n, hidden, classes = sizes
-    edges = np.cumsum([0, n * hidden, hidden, hidden * classes, classes])
-    first, bias, second, last = (weights[a:b] for a, b in zip(edges, edges[1:]))
-    return [first.reshape(n, hidden), bias, second.reshape(hidden, classes), last]
+def _layers(weights: np.ndarray, sizes: tuple[int, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Views of the weights and biases of every layer, as MLlib orders them."""
+    found, at = [], 0
+    for n, m in zip(sizes, sizes[1:]):
+        found.append((weights[at:at + n * m].reshape(n, m), weights[at + n * m:at + n * m + m]))
+        at += n * m + m
+    return found
 
 
-def _forward(weights: np.ndarray, sizes: tuple[int, int, int], x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hidden layer's output and the logarithm of each class's probability."""
-    first, bias, second, last = _layers(weights, sizes)
-    inner = 1 / (1 + np.exp(-np.clip(x @ first + bias, -50, 50)))
-    scores = inner @ second + last
+def _forward(weights: np.ndarray, sizes: tuple[int, ...], x: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """What goes into each layer, and the logarithm of each class's probability."""
+    *hidden, (last, bias) = _layers(weights, sizes)
+    inputs = [x]
+    for layer, shift in hidden:
+        inputs.append(1 / (1 + np.exp(-np.clip(inputs[-1] @ layer + shift, -50, 50))))
+    scores = inputs[-1] @ last + bias
     scores -= scores.max(axis=1, keepdims=True)
-    return inner, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return inputs, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def gradient(weights: np.ndarray, sizes: tuple[int, int, int], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def gradient(weights: np.ndarray, sizes: tuple[int, ...], x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The slope of the mean cross-entropy loss of some rows, for every weight."""
-    inner, logs = _forward(weights, sizes, x)
+    inputs, logs = _forward(weights, sizes, x)
     error = np.exp(logs)
     error[np.arange(len(y)), y] -= 1
     error /= len(y)
-    back = error @ _layers(weights, sizes)[2].T * inner * (1 - inner)
-    return np.concatenate([part.ravel() for part in (x.T @ back, back.sum(0), inner.T @ error, error.sum(0))])
+    parts = []
+    for number, (layer, _) in reversed(list(enumerate(_layers(weights, sizes)))):
+        given = inputs[number]
+        parts = [(given.T @ error).ravel(), error.sum(0), *parts]
+        if number:
+            error = error @ layer.T * given * (1 - given)
+    return np.concatenate(parts)
 
 
 def _read(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(rows["features"].to_numpy()).astype(float), rows["label_id"].to_numpy(int)
 
 
-def _one_epoch(train: DataFrame, state: np.ndarray, sizes: tuple[int, int, int], rate: float, done: int, seed: int) -> np.ndarray:
-    """The averaged state after one pass, if every task has taken ``done`` steps before.
+def _one_epoch(train: DataFrame, state: np.ndarray, sizes: tuple[int, ...], rate: float, done: int, seed: int,
+               passes: int = 1) -> np.ndarray:
+    """The averaged state after so many passes, if every task has taken ``done`` steps before.
 
     A state is the weights and both running moments of their slopes."""
     def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,8 +83,9 @@ def _one_epoch(train: DataFrame, state: np.ndarray, sizes: tuple[int, int, int],
         rows, step = 0, done
         for batch in batches:
             x, y = _read(batch)
-            order = np.random.default_rng((seed, step)).permutation(len(y))
-            for at in range(0, len(y), BATCH):
+            rng = np.random.default_rng((seed, step))
+            order = np.concatenate([rng.permutation(len(y)) for _ in range(passes)])
+            for at in range(0, len(order), BATCH):
                 some = order[at:at + BATCH]
                 slope = gradient(weights, sizes, x[some], y[some])
                 mean += 0.1 * (slope - mean)
@@ -86,7 +101,7 @@ def _one_epoch(train: DataFrame, state: np.ndarray, sizes: tuple[int, int, int],
     return results.select(array_to_vector("state").alias("state"), "rows").select(average.alias("s")).select("s.mean").first()[0].toArray()
 
 
-def _measure(rows: DataFrame, weights: np.ndarray, sizes: tuple[int, int, int]) -> dict[str, tuple[float, float]]:
+def _measure(rows: DataFrame, weights: np.ndarray, sizes: tuple[int, ...]) -> dict[str, tuple[float, float]]:
     """Mean loss and accuracy of each split."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,6 +115,52 @@ def _measure(rows: DataFrame, weights: np.ndarray, sizes: tuple[int, int, int])
     return {r.split: (r.loss, r.right) for r in found.collect()}
 
 
+def _start(sizes: tuple[int, ...], seed: int) -> np.ndarray:
+    """Random weights without biases, and running moments of zero."""
+    shape = [part for n, m in zip(sizes, sizes[1:]) for part in ((n, m), (1, m))]
+    rng = np.random.default_rng(seed)
+    start = [rng.uniform(-1, 1, a * b) * (math.sqrt(6 / (a + b)) if a > 1 else 0) for a, b in shape]
+    return np.concatenate((*start, np.zeros(2 * sum(a * b for a, b in shape))))
+
+
+def _as_model(state: np.ndarray, sizes: tuple[int, ...], train: DataFrame, seed: int) -> MultilayerPerceptronClassificationModel:
+    # A fit without iterations turns the weights into a model.
+    mlp = MultilayerPerceptronClassifier(featuresCol="fv", labelCol="y", layers=list(sizes), seed=seed, maxIter=0,
+                                         initialWeights=Vectors.dense(np.split(state, 3)[0]))
+    return mlp.fit(train.limit(10).select(array_to_vector("features").alias("fv"), F.col("label_id").cast("double").alias("y")))
+
+
+def fit_in_batches(prepared: DataFrame, sizes: tuple[int, ...], seed: int = 42, max_epochs: int = 50, patience: int = 5,
+                   max_passes: int = 20, id_col: str = "sample_id") -> tuple:
+    """Train on the rows of split 'train' at a steady rate; returns (model, history, best epoch).
+
+    An epoch goes through all rows, and through few rows up to ``max_passes`` times,
+    so that it takes about ``STEPS`` steps. Training stops after ``patience`` epochs
+    in a row without a new lowest validation loss; without validation rows it
+    doesn't stop early, and the epoch of the lowest training loss is kept."""
+    rows = prepared.where("split <> 'test'").select(id_col, "split", "features", "label_id")
+    count = rows.where("split = 'train'").count()
+    tasks = count // ROWS_PER_STEADY_TASK + 1
+    # Dealt by id, every task sees all labels, and a repeated run the same rows in the same order.
+    rows = rows.repartition(tasks, id_col).sortWithinPartitions(id_col).drop(id_col).cache()
+    train, steps = rows.where("split = 'train'"), count // tasks // BATCH + 1
+    passes = min(max_passes, -(-STEPS // steps))
+    state, best, history = _start(sizes, seed), (math.inf, None, 0), []
+    for epoch in range(1, max_epochs + 1):
+        state = _one_epoch(train, state, sizes, STEADY_RATE, (epoch - 1) * steps * passes, seed, passes)
+        measured = _measure(rows, np.split(state, 3)[0], sizes)
+        (loss, accuracy), (val_loss, val_accuracy) = measured["train"], measured.get("validation", (None, None))
+        history.append({"epoch": epoch, "loss": loss, "accuracy": accuracy, "val_loss": val_loss, "val_accuracy": val_accuracy})
+        watched = loss if val_loss is None else val_loss
+        if watched < best[0]:
+            best = (watched, state, epoch)
+        elif val_loss is not None and epoch - best[2] >= patience:
+            break
+    model = _as_model(best[1], sizes, train, seed)
+    rows.unpersist()
+    return model, history, best[2]
+
+
 def fit_with_falling_rate(prepared: DataFrame, n_features: int, n_classes: int, hidden: int = 64, seed: int = 42,
                           max_epochs: int = 50, patience: int = 5, schedule: PlateauSchedule | None = None) -> tuple:
     """Train on the rows of split 'train'; returns (model, history, best epoch).
@@ -114,10 +175,7 @@ def fit_with_falling_rate(prepared: DataFrame, n_features: int, n_classes: int,
     count = train.count()
     tasks = count // ROWS_PER_TASK + 1
     train, steps = train.coalesce(tasks), count // tasks // BATCH + 1
-    shape = [(n_features, hidden), (1, hidden), (hidden, n_classes), (1, n_classes)]
-    rng = np.random.default_rng(seed)
-    start = [rng.uniform(-1, 1, a * b) * (math.sqrt(6 / (a + b)) if a > 1 else 0) for a, b in shape]
-    state = np.concatenate((*start, np.zeros(2 * sum(a * b for a, b in shape))))
+    state = _start(sizes, seed)
     plan, best, history = schedule.start((0,)), (math.inf, state, 0), []
     for epoch in range(1, max_epochs + 1):
         rate = plan["lr"]
@@ -133,8 +191,4 @@ def fit_with_falling_rate(prepared: DataFrame, n_features: int, n_classes: int,
             best = (val_loss, state, epoch)
         elif epoch - best[2] >= patience:
             break
-    # A fit without iterations turns the weights into a model.
-    mlp = MultilayerPerceptronClassifier(featuresCol="fv", labelCol="y", layers=list(sizes), seed=seed, maxIter=0,
-                                         initialWeights=Vectors.dense(np.split(best[1], 3)[0]))
-    few_rows = train.limit(10).select(array_to_vector("features").alias("fv"), F.col("label_id").cast("double").alias("y"))
-    return mlp.fit(few_rows), history, best[2]
+    return _as_model(best[1], sizes, train, seed), history, best[2]

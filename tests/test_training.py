@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signlake.operators import falling_rate
 from signlake.operators.folds import PlateauSchedule
-from signlake.operators.train import TrainConfig, _epoch_metrics
+from signlake.operators.train import TrainConfig, _epoch_metrics, _vectors, train_run
 from signlake.plans import models
 from signlake.session import fresh_subdir
 from signlake.sources.csv_files import write_landmark_csv
@@ -75,6 +75,20 @@ def test_a_lone_signer_gets_no_prediction(spark, small_dir):
     assert got.count() > 0 and got.where("predicted is not null or conf is not null").isEmpty()
 
 
+def test_an_epoch_takes_few_jobs(spark):
+    # Made-up rows of three classes.
+    rows = [(i, "ABC"[i % 3], [float(i % 3), float(i % 7)]) for i in range(300)]
+    samples, jobs = spark.createDataFrame(rows, "sample_id long, label string, features array<double>"), []
+    for epochs in (1, 5):
+        spark.sparkContext.setJobGroup(f"epochs-{epochs}", "")
+        run = train_run(spark, samples, 2, TrainConfig(hidden=(8, 4), max_epochs=epochs))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"epochs-{epochs}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert run.epochs == 5 and jobs[1] - jobs[0] <= 4 * 6
+    assert _epoch_metrics(run.model, _vectors(run.prepared))["validation"] == pytest.approx(
+        (run.history[run.best_epoch - 1]["val_loss"], run.history[run.best_epoch - 1]["val_accuracy"]))
+
+
 def test_slopes_are_those_of_the_loss():
     rng = np.random.default_rng(3)
     sizes, x, y = (4, 3, 5), rng.normal(size=(7, 4)), rng.integers(0, 5, 7)
