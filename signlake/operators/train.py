@@ -11,9 +11,9 @@ Letter models go through their rows in small batches inside Spark's tasks, so
 that an epoch is two jobs however large the table. Phrase models, with many
 features and few clips, continue L-BFGS, where every iteration is a job.
 
-The cleaned and split rows are written once to the shared folder and read back,
-so labels, scaling and fits never recompute the feature pipeline and survive
-lost executors without replaying it.
+The features, and then the prepared rows, are written to the shared folder and
+read back, so labels, scaling and fits never recompute the feature pipeline and
+survive lost executors without replaying it.
 """
 
 from __future__ import annotations
@@ -62,13 +62,15 @@ def prepare_rows(spark: SparkSession, rows: DataFrame, seed: int, id_col: str =
                  test_ids: DataFrame | None = None) -> tuple[DataFrame, list[str], list[float], list[float], str]:
     """Clean, encode, split and standardise ``rows`` (id, label, features).
 
-    Returns the prepared rows as kept in the shared folder, the label
+    Returns the prepared rows read back from the shared folder, the label
     vocabulary (index order), and the training-split means and scales.
     Missing feature values become the training mean (0 after scaling). With
     ``test_ids``, exactly those rows are the test rows and all others are for
     training and validation.
     """
     clean = prep.clean_labels(rows)
+    vocab = prep.encode_labels(clean).orderBy("label_id").select("label").collect()
+    labels = [r.label for r in vocab]
     if test_ids is None:
         split = prep.stratified_split(clean, seed, id_col=id_col)
     else:
@@ -76,18 +78,16 @@ def prepare_rows(spark: SparkSession, rows: DataFrame, seed: int, id_col: str =
         others = prep.stratified_split(clean.join(ids, id_col, "left_anti"), seed, id_col=id_col)
         others = others.withColumn("split", F.when(F.col("split") == "test", "train").otherwise(F.col("split")))
         split = others.unionByName(clean.join(ids, id_col, "left_semi").withColumn("split", F.lit("test")))
-    path = fresh_subdir(spark, "prepared")
-    split.select(id_col, "label", "split", "features").write.parquet(path)
-    stored = spark.read.parquet(path)
-    vocab = prep.encode_labels(stored).orderBy("label_id").select("label").collect()
-    labels = [r.label for r in vocab]
-    lookup = F.broadcast(spark.createDataFrame([(l, i) for i, l in enumerate(labels)], "label string, label_id int"))
-    stats = prep.standardize_stats(stored.where(F.col("split") == "train"))
+    lookup = spark.createDataFrame([(l, i) for i, l in enumerate(labels)], "label string, label_id int")
+    encoded = split.join(lookup, "label")
+    stats = prep.standardize_stats(encoded.where(F.col("split") == "train"))
     arr = stats.orderBy("idx").collect()
     means = [float(r.mean) if r.mean is not None else 0.0 for r in arr]
     scales = [float(r.scale) for r in arr]
-    scaled = prep.apply_standardize(stored.join(lookup, "label"), means, scales).withColumn("features", _fill_nulls())
-    return scaled.select(id_col, "label", "label_id", "split", "features"), labels, means, scales, path
+    scaled = prep.apply_standardize(encoded, means, scales).withColumn("features", _fill_nulls())
+    path = fresh_subdir(spark, "prepared")
+    scaled.select(id_col, "label", "label_id", "split", "features").write.parquet(path)
+    return spark.read.parquet(path), labels, means, scales, path
 
 
 def _vectors(df: DataFrame) -> DataFrame:
@@ -142,7 +142,9 @@ def fit_mlp(prepared: DataFrame, n_features: int, n_classes: int, cfg: TrainConf
 
 def train_run(spark: SparkSession, rows: DataFrame, n_features: int, cfg: TrainConfig,
               id_col: str = "sample_id", test_ids: DataFrame | None = None) -> TrainedRun:
-    prepared, labels, means, scales, path = prepare_rows(spark, rows, cfg.seed, id_col, test_ids)
+    features = fresh_subdir(spark, "features")
+    prep.clean_labels(rows).select(id_col, "label", "features").write.parquet(features)
+    prepared, labels, means, scales, path = prepare_rows(spark, spark.read.parquet(features), cfg.seed, id_col, test_ids)
     model, history, best_epoch = fit_in_batches(prepared, (n_features, *cfg.hidden, len(labels)), cfg.seed, cfg.max_epochs,
                                                 cfg.patience, cfg.iters_per_epoch, id_col)
     run = TrainedRun(model, labels, means, scales, history, len(history), best_epoch, path)
