@@ -55,6 +55,14 @@ def test_late_keys_put_recorded_samples_right(spark):
         assert stored.count() == 5 and len(stored.columns) == width + 3
 
 
+def test_recordings_stored_as_a_folder_become_samples(spark):
+    """A made-up session in a table folder of several files."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frames = [_frame(1, 0, "b"), _frame(1, 1, " space "), _frame(1, 2), _frame(1, 3)]
+    spark.createDataFrame(frames, CAPTURE_FRAMES_SCHEMA).repartition(2).write.parquet(f"{base}/recording_frames.parquet")
+    assert sorted((r.frame_no, r.label) for r in ts.stream_training_samples(spark, base).collect()) == [(2, "B"), (3, "B")]
+
+
 def test_subtitles_follow_accepted_words_and_close(spark):
     """Made-up phrase scores: (top, conf, seconds, key) and the subtitle after each frame."""
     story = [("help", 0.9, 0, None, "help"), ("help", 0.9, 1, None, "help"), ("Neutral", 0.9, 2, None, "help"),
