@@ -15,7 +15,7 @@ from signlake.llm.unigram import UNIT, Automaton, Lattice, Vocabulary, lattices,
 
 #: Branches whose share of the probability is below e to this power are never the next best in practice.
 LEAST_LOG_SHARE = -60.0
-#: Words that a task remembers before it starts anew; some 500 bytes each.
+#: Words that a task remembers before it starts anew; some 900 bytes each.
 MOST_WORDS = 200_000
 _STEP, _WORD, _ROUND = (np.uint64(x) for x in (0xD1342543DE82EF95, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
@@ -256,13 +256,14 @@ def agree(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_siz
 
 def encode_samples(docs: DataFrame, vocabulary_path: str, samples: int = 2, sharpness: float = 1.0, seed: int = 1,
                    by_rank: bool = True, id_col: str = "doc_id", text_col: str = "text",
-                   block_chars: int = 1_000_000) -> DataFrame:
+                   block_chars: int = 1_000_000, most_words: int = MOST_WORDS) -> DataFrame:
     """Encode every whole text in up to ``samples`` distinct ways, for subword regularisation.
 
     Segmentations are drawn without replacement, each text's whole lattice
     being the sample space, in proportion to exp(sharpness * score). The noise
     follows from ``seed`` and the row's id and text, so a task that runs again
-    gives the same rows.
+    gives the same rows. Smaller ``block_chars`` and ``most_words`` (the words that
+    a task remembers) take less memory and somewhat more time.
 
     Returns doc_id, sample (from 0, in the order drawn), token_ids, log_prob,
     log_inclusion (logarithm of the chance to be among the samples, given the
@@ -277,7 +278,7 @@ def encode_samples(docs: DataFrame, vocabulary_path: str, samples: int = 2, shar
             texts = [t or "" for t in batch.column("text").to_pylist()]
             all_seeds = batch.column("seed").to_numpy().view(np.uint64)
             for a, b in in_blocks(texts, block_chars):
-                if len(sampler.numbers) > MOST_WORDS:
+                if len(sampler.numbers) > most_words:
                     sampler.forget()
                 numbers, counts = sampler.number(texts[a:b])
                 plain = [t.encode() for t in texts[a:b]]

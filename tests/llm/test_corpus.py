@@ -263,6 +263,11 @@ def test_sampled_segmentations(spark, vocabulary, vocabulary_path):
     assert sorted(r.token_ids for r in rows) == sorted(r.token_ids for r in again)
 
 
+def test_a_task_that_forgets_words_draws_the_same_samples(spark, vocabulary_path):
+    drawn = lambda **sizes: sorted((r.doc_id or -1, r.sample, r.token_ids) for r in segmentations.encode_samples(table(spark, ODD), vocabulary_path, **sizes).collect())
+    assert drawn(block_chars=10, most_words=1) == drawn()
+
+
 def test_samples_follow_the_distribution(vocabulary):
     sampler, n = segmentations.Sampler(vocabulary), 20_000
     numbers, counts = sampler.number(["then it"] * n)
