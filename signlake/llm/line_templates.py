@@ -18,7 +18,7 @@ BETWEEN = r"(?<=[.!?] |[。！？])"
 
 def _tokens(line: Column) -> Column:
     """A line's tokens; every run of digits in them is a variable field."""
-    return F.filter(F.split(F.regexp_replace(line, r"\d+", "0"), " "), lambda t: t != "")
+    return F.array_remove(F.split(F.regexp_replace(line, r"\d+", "0"), " "), "")
 
 
 def _leaf_and_parts(line: Column, leading: int, may_differ: int) -> Column:
@@ -57,23 +57,29 @@ def _lines(keyed: DataFrame, text: str, doc_id: str) -> DataFrame:
 def _passages(line: Column, min_chars: int) -> Column:
     """For each sentence the shortest run of whole sentences from it on that has ``min_chars`` characters.
 
-    Only the last sentences of a line have none. Numbers are variable fields."""
-    run = rf"(?s)(?<=^|[.!?] |[。！？])(?=(.{{{min_chars - 1},}}?(?:[.!?](?= )|[。！？]|.\z)))"
-    return F.transform(F.regexp_extract_all(F.regexp_replace(line, r"\d+", "0"), F.lit(run), F.lit(1)),
-                       lambda text: F.struct(F.xxhash64(text).alias("run"), F.size(F.split(text, BETWEEN)).alias("sentences")))
+    The last sentences of a line have none, and are one empty text. Numbers are
+    variable fields. A line break, which doesn't count as a character, is put after
+    each sentence, so that the pattern needs to look for that one sign only."""
+    for end in ".!?":
+        line = F.replace(line, F.lit(f"{end} "), F.lit(f"{end}\n "))
+    for end in "。！？":
+        line = F.replace(line, F.lit(end), F.lit(f"{end}\n"))
+    run = rf"(?:[^\n]\n?+){{{min_chars - 1}}}+[^\n]++(?:(?<![.!?])\n)?+"
+    sentence = r"[^\n]*+\n?+(?:(?<=[.!?]\n) )?+"
+    return F.regexp_extract_all(F.regexp_replace(line, r"\d+", "0"), F.lit(rf"(?s)(?=({run})){sentence}|.+"), F.lit(1))
 
 
 def _recurring_passages(keyed: DataFrame, text: str, dropped: DataFrame, min_chars: int) -> DataFrame:
     """The runs of sentences to drop from lines that stay: those that an earlier document has, too."""
-    runs = stored(_lines(keyed, text, "doc_id").where(F.length("line") >= min_chars)
-                  .select("_doc", "_text", "doc_id", "line_no", F.posexplode_outer(_passages(F.col("line"), min_chars)).alias("sentence_no", "x"))
-                  .where("x is not null")
-                  .select("_doc", "_text", "doc_id", "line_no", "sentence_no", "x.*"), "passages")
-    shared = stored(runs.groupBy("run").agg(F.min("_doc").alias("a"), F.max("_doc").alias("b")).where("a < b").select("run"), "shared-passages")
     # The copy that stays must be in a line that stays.
-    left = stored(runs.join(shared, "run").join(dropped.select("_doc", "_text", "line_no"), ["_doc", "_text", "line_no"], "left_anti"), "left-passages")
-    homes = stored(left.groupBy("run").agg(F.min("_doc").alias("home")), "passage-homes")
-    return (left.join(homes, "run").where(F.col("_doc") != F.col("home"))
+    left = (_lines(keyed, text, "doc_id").where(F.length("line") >= min_chars)
+            .join(dropped.select("_doc", "_text", "line_no"), ["_doc", "_text", "line_no"], "left_anti"))
+    runs = stored(left.select("_doc", "_text", "doc_id", "line_no", F.posexplode_outer(_passages(F.col("line"), min_chars)).alias("sentence_no", "passage"))
+                  .where("passage <> ''")
+                  .select("_doc", "_text", "doc_id", "line_no", "sentence_no", F.xxhash64(F.replace("passage", F.lit("\n"), F.lit(""))).alias("run"),
+                          F.size(F.split("passage", "\n")).alias("sentences")), "passages")
+    homes = stored(runs.groupBy("run").agg(F.min("_doc").alias("home"), F.max("_doc").alias("b")).where("home < b").select("run", "home"), "passage-homes")
+    return (runs.join(homes, "run").where(F.col("_doc") != F.col("home"))
             .select("_doc", "_text", "doc_id", "line_no", F.col("run").alias("template"), F.col("sentence_no").alias("first"),
                     (F.col("sentence_no") + F.col("sentences") - 1).alias("last")))
 
@@ -84,10 +90,11 @@ def _recurring(docs: DataFrame, id_col: str, text_col: str, min_tokens: int = 5,
     keyed = with_key(docs, id_col, text_col)
     lines = stored(
         _lines(keyed, f"_row.{text_col}", f"_row.{id_col}")
-        .select("_doc", "_text", "doc_id", "line_no", _leaf_and_parts(F.col("line"), leading, PARTS - min_alike).alias("x"))
-        .where(F.col("x.n") >= min_tokens)
-        .select("_doc", "_text", "doc_id", "line_no", "x.leaf", "x.parts", "x.may_differ",
-                F.xxhash64("x.leaf", "x.parts").alias("variant")), "lines")
+        # Exploded, a line is described once; a filter on a plain column would describe it again.
+        .select("_doc", "_text", "doc_id", "line_no", F.inline_outer(F.array(_leaf_and_parts(F.col("line"), leading, PARTS - min_alike))))
+        .where(F.col("n") >= min_tokens)
+        .select("_doc", "_text", "doc_id", "line_no", "leaf", "parts", "may_differ",
+                F.xxhash64("leaf", "parts").alias("variant")), "lines")
 
     # Equal lines first, so that a line repeated in a third of all documents is one row from here on.
     variants = stored(lines.groupBy("variant").agg(

@@ -4,11 +4,13 @@ import hashlib
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from signlake.llm import (components, decontaminate, exact_dedup, language, line_templates, quality, queries,
@@ -127,6 +129,24 @@ def test_passages_within_lines(spark):
     assert not any(sentence in got[1] for sentence in passage.split(". ")[:2])
 
 
+def test_passages_start_at_every_sentence(spark):
+    def passages(line, least):
+        line, found = re.sub(r"\d+", "0", line), []
+        starts = [m.start() for m in re.finditer(r"(?:(?<=^)|(?<=[.!?] )|(?<=[。！？]))(?=.)", line)]
+        for start in starts:
+            ends = (m.end() for m in re.finditer(r"[.!?](?= )|[。！？]|.$", line) if m.end() >= start + least)
+            found.append(line[start:next(ends, start)])
+        return [text for text in found if text]
+
+    # Made up: short and long sentences, numbers, both kinds of stops, spaces and stops at the end.
+    lines = ["One two. Three 44 five! Six?? No. And 3.5 more to come", "。。短い。文 is 12 long！ 次？ end. ", "No stop at all in this line", "Ends here. Then. ",
+             "a. b. c. d. e. f. g. h.", "short"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    for least in (6, 11, 17):
+        got = {r.n: [text.replace("\n", "") for text in r.x if text] for r in rows.select("n", line_templates._passages(F.col("line"), least).alias("x")).collect()}
+        assert got == {n: passages(line, least) for n, line in enumerate(lines)}
+
+
 def test_leaks(spark):
     items = [(1, "Anna sold 12 apples to Boris and 5 apples to Clara before she walked 3 km home with Boris"),
              (2, "the quick turtle never reached the other side of the wide old river because it slept"), (3, None), (4, "too short")]
