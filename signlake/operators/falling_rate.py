@@ -69,22 +69,36 @@ def gradient(weights: np.ndarray, sizes: tuple[int, ...], x: np.ndarray, y: np.n
     return np.concatenate(parts)
 
 
-def _read(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return np.stack(rows["features"].to_numpy()).astype(float), rows["label_id"].to_numpy(int)
+def _stacked(rows: DataFrame) -> DataFrame:
+    """The rows of each batch and split as one block of bytes, which tasks read again every epoch without converting rows."""
+    def stack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            blocks = [(split, np.stack(part["features"].to_numpy()).astype(float).tobytes(), part["label_id"].to_numpy(np.int64).tobytes())
+                      for split, part in batch.groupby("split")]
+            yield pd.DataFrame(blocks, columns=["split", "x", "y"])
+    return rows.select("split", "features", "label_id").mapInPandas(stack, "split string, x binary, y binary")
 
 
-def _one_epoch(train: DataFrame, state: np.ndarray, sizes: tuple[int, ...], rate: float, done: int, seed: int,
-               passes: int = 1) -> np.ndarray:
-    """The averaged state after so many passes, if every task has taken ``done`` steps before.
+def _one_epoch(blocks: DataFrame, state: np.ndarray, sizes: tuple[int, ...], rate: float, done: int, seed: int,
+               passes: int = 1) -> tuple[dict, np.ndarray]:
+    """Mean loss and accuracy of each split at ``state``, and the averaged state after so
+    many passes from there, if every task has taken ``done`` steps before.
 
     A state is the weights and both running moments of their slopes."""
+    sums = ["loss", "right", "rows", "val_loss", "val_right", "val_rows"]
+
     def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights, mean, square = (part.copy() for part in np.split(state, 3))
-        rows, step = 0, done
-        for batch in batches:
-            x, y = _read(batch)
+        given, step, measured = weights.copy(), done, {"train": np.zeros(3), "validation": np.zeros(3)}
+        for split, x, y in (block for batch in batches for block in batch.itertuples(index=False)):
+            y = np.frombuffer(y, np.int64)
+            x = np.frombuffer(x).reshape(len(y), -1)
+            logs = _forward(given, sizes, x)[1]
+            measured[split] += (-logs[np.arange(len(y)), y].sum(), (logs.argmax(axis=1) == y).sum(), len(y))
+            if split != "train":
+                continue
             rng = np.random.default_rng((seed, step))
-            order = np.concatenate([rng.permutation(len(y)) for _ in range(passes)])
+            order = np.array([rng.permutation(len(y)) for _ in range(passes)]).ravel()
             for at in range(0, len(order), BATCH):
                 some = order[at:at + BATCH]
                 slope = gradient(weights, sizes, x[some], y[some])
@@ -92,27 +106,16 @@ def _one_epoch(train: DataFrame, state: np.ndarray, sizes: tuple[int, ...], rate
                 square += 0.001 * (slope * slope - square)
                 step += 1  # the moments start at zero, which the first steps have to make up for
                 weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            rows += len(y)
-        if rows:
-            yield pd.DataFrame({"state": [np.concatenate((weights, mean, square))], "rows": [float(rows)]})
+        found = np.concatenate((measured["train"], measured["validation"]))
+        if found.any():
+            yield pd.DataFrame([[np.concatenate((weights, mean, square)), *found]], columns=["state", *sums])
 
-    results = train.select("features", "label_id").mapInPandas(descend, "state array<double>, rows double")
+    results = blocks.mapInPandas(descend, ", ".join(["state array<double>", *(f"{name} double" for name in sums)]))
     average = Summarizer.metrics("mean").summary(F.col("state"), F.col("rows"))
-    return results.select(array_to_vector("state").alias("state"), "rows").select(average.alias("s")).select("s.mean").first()[0].toArray()
-
-
-def _measure(rows: DataFrame, weights: np.ndarray, sizes: tuple[int, ...]) -> dict[str, tuple[float, float]]:
-    """Mean loss and accuracy of each split."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x, y = _read(batch)
-            logs = _forward(weights, sizes, x)[1]
-            scored = pd.DataFrame({"split": batch["split"], "loss": -logs[np.arange(len(y)), y], "right": (logs.argmax(axis=1) == y).astype(float)})
-            yield scored.groupby("split", as_index=False).agg(loss=("loss", "sum"), right=("right", "sum"), n=("loss", "size"))
-
-    sums = rows.select("split", "features", "label_id").mapInPandas(score, "split string, loss double, right double, n long")
-    found = sums.groupBy("split").agg((F.sum("loss") / F.sum("n")).alias("loss"), (F.sum("right") / F.sum("n")).alias("right"))
-    return {r.split: (r.loss, r.right) for r in found.collect()}
+    found = results.withColumn("state", array_to_vector("state")).select(average.alias("s"), *[F.sum(name).alias(name) for name in sums]).select("s.mean", *sums).first()
+    share = lambda part, rows: found[part] / found[rows] if found[rows] else None
+    return {"loss": share("loss", "rows"), "accuracy": share("right", "rows"),
+            "val_loss": share("val_loss", "val_rows"), "val_accuracy": share("val_right", "val_rows")}, found["mean"].toArray()
 
 
 def _start(sizes: tuple[int, ...], seed: int) -> np.ndarray:
@@ -142,22 +145,23 @@ def fit_in_batches(prepared: DataFrame, sizes: tuple[int, ...], seed: int = 42,
     count = rows.where("split = 'train'").count()
     tasks = count // ROWS_PER_STEADY_TASK + 1
     # Dealt by id, every task sees all labels, and a repeated run the same rows in the same order.
-    rows = rows.repartition(tasks, id_col).sortWithinPartitions(id_col).drop(id_col).cache()
-    train, steps = rows.where("split = 'train'"), count // tasks // BATCH + 1
+    blocks = _stacked(rows.repartition(tasks, id_col).sortWithinPartitions(id_col)).cache()
+    steps = count // tasks // BATCH + 1
     passes = min(max_passes, -(-STEPS // steps))
-    state, best, history = _start(sizes, seed), (math.inf, None, 0), []
+    best, history = (math.inf, None, 0), []
+    _, state = _one_epoch(blocks, _start(sizes, seed), sizes, STEADY_RATE, 0, seed, passes)
     for epoch in range(1, max_epochs + 1):
-        state = _one_epoch(train, state, sizes, STEADY_RATE, (epoch - 1) * steps * passes, seed, passes)
-        measured = _measure(rows, np.split(state, 3)[0], sizes)
-        (loss, accuracy), (val_loss, val_accuracy) = measured["train"], measured.get("validation", (None, None))
-        history.append({"epoch": epoch, "loss": loss, "accuracy": accuracy, "val_loss": val_loss, "val_accuracy": val_accuracy})
-        watched = loss if val_loss is None else val_loss
+        # An epoch is measured by the tasks that go on with the next one.
+        measured, following = _one_epoch(blocks, state, sizes, STEADY_RATE, epoch * steps * passes, seed, passes if epoch < max_epochs else 0)
+        history.append({"epoch": epoch, **measured})
+        watched = measured["loss"] if measured["val_loss"] is None else measured["val_loss"]
         if watched < best[0]:
             best = (watched, state, epoch)
-        elif val_loss is not None and epoch - best[2] >= patience:
+        elif measured["val_loss"] is not None and epoch - best[2] >= patience:
             break
-    model = _as_model(best[1], sizes, train, seed)
-    rows.unpersist()
+        state = following
+    model = _as_model(best[1], sizes, prepared.where("split = 'train'"), seed)
+    blocks.unpersist()
     return model, history, best[2]
 
 
@@ -174,15 +178,15 @@ def fit_with_falling_rate(prepared: DataFrame, n_features: int, n_classes: int,
     train = rows.where("split = 'train'")
     count = train.count()
     tasks = count // ROWS_PER_TASK + 1
-    train, steps = train.coalesce(tasks), count // tasks // BATCH + 1
+    blocks, steps = _stacked(rows.coalesce(tasks)).cache(), count // tasks // BATCH + 1
     state = _start(sizes, seed)
     plan, best, history = schedule.start((0,)), (math.inf, state, 0), []
     for epoch in range(1, max_epochs + 1):
         rate = plan["lr"]
-        state = _one_epoch(train, state, sizes, rate, (epoch - 1) * steps, seed)
-        measured = _measure(rows, np.split(state, 3)[0], sizes)
-        (loss, accuracy), (val_loss, val_accuracy) = measured["train"], measured.get("validation", (None, None))
-        history.append({"epoch": epoch, "lr": rate, "loss": loss, "accuracy": accuracy, "val_loss": val_loss, "val_accuracy": val_accuracy})
+        _, state = _one_epoch(blocks, state, sizes, rate, (epoch - 1) * steps, seed)
+        measured, _ = _one_epoch(blocks, state, sizes, rate, epoch * steps, seed, 0)
+        history.append({"epoch": epoch, "lr": rate, **measured})
+        val_loss = measured["val_loss"]
         if val_loss is None:
             best = (math.inf, state, epoch)
             continue
@@ -191,4 +195,5 @@ def fit_with_falling_rate(prepared: DataFrame, n_features: int, n_classes: int,
             best = (val_loss, state, epoch)
         elif epoch - best[2] >= patience:
             break
+    blocks.unpersist()
     return _as_model(best[1], sizes, train, seed), history, best[2]

@@ -8,7 +8,7 @@ and validation rows, and training stops after ``patience`` epochs without a
 lower validation loss, keeping the best epoch's weights.
 
 Letter models go through their rows in small batches inside Spark's tasks, so
-that an epoch is two jobs however large the table. Phrase models, with many
+that an epoch is one pass over stored blocks of rows. Phrase models, with many
 features and few clips, continue L-BFGS, where every iteration is a job.
 
 The features, and then the prepared rows, are written to the shared folder and

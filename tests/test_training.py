@@ -89,6 +89,20 @@ def test_an_epoch_takes_few_jobs(spark):
         (run.history[run.best_epoch - 1]["val_loss"], run.history[run.best_epoch - 1]["val_accuracy"]))
 
 
+def test_an_epoch_is_measured_while_the_next_one_runs(spark):
+    # Made-up rows of three classes.
+    rows = [(i, "validation" if i % 5 == 0 else "train", [float(i % 3), float(i % 7)], i % 3) for i in range(300)]
+    prepared, jobs = spark.createDataFrame(rows, "sample_id long, split string, features array<double>, label_id int"), []
+    for epochs in (1, 5):
+        spark.sparkContext.setJobGroup(f"measured-{epochs}", "")
+        model, history, best = falling_rate.fit_in_batches(prepared, (2, 4, 3), max_epochs=epochs)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"measured-{epochs}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(history) == 5 and jobs[1] - jobs[0] <= 4 * 2
+    data = _vectors(prepared)
+    assert _epoch_metrics(model, data)["train"] == pytest.approx((history[best - 1]["loss"], history[best - 1]["accuracy"]))
+
+
 def test_slopes_are_those_of_the_loss():
     rng = np.random.default_rng(3)
     sizes, x, y = (4, 3, 5), rng.normal(size=(7, 4)), rng.integers(0, 5, 7)
