Spelling variants: build word lists after the shuffle only

Symptom: op11_spelling_variants spilled 294 MB to disk on 0.51 GB of documents, all of it in the stage that cuts words into pairs.
Evidence: that stage began a list for every pair before the shuffle; 15.4 million pairs made 15.0 million lists, so its 6 tasks filled their memory and combined almost nothing.
Fix: pairs go straight to the shuffle, and a window over each pair lists the words that share it.
Effect: at 0.6 GB of input CPU 679 -> 634 s, shuffle 0.95 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 172 -> 239 MB; at 6 GB of input CPU 3384 -> 3360 s, shuffle 5.18 -> 4.95 GB, spill 1.78 -> 0.00 GB, read 6.71 -> 6.71 GB, longest task 67 -> 68 s, peak JVM execution memory of a task 193 -> 310 MB; with hot keys, at 0.6 GB of input CPU 328 -> 365 s, shuffle 0.32 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signlake.llm.common import stored
@@ -78,10 +78,11 @@ def neighbours(words: DataFrame) -> DataFrame:
     pairs = nodes.select("word", "n", F.concat(skipped, whole).alias("pairs")).select("word", "n", F.inline("pairs"))
 
     # A pair belongs to at most one word with nothing skipped and one word for each letter of the alphabet.
-    met = pairs.groupBy("head", "tail").agg(F.collect_list(F.struct("word", "n", "skips", "drops")).alias("met")).where(F.size("met") > 1)
+    # Most belong to one word only, so lists begun before the shuffle would fill the tasks' memory and combine next to nothing.
+    met = pairs.select("head", "tail", F.struct("word", "n", "skips", "drops").alias("one")).select(
+        "one", F.collect_list("one").over(Window.partitionBy("head", "tail")).alias("met")).where(F.size("met") > 1)
     one_apart = lambda a, b: (a["word"] != b["word"]) & ((a["skips"] & b["skips"]) | (a["drops"] & ~b["skips"]) | (b["drops"] & ~a["skips"]))
-    near = met.select(F.explode("met").alias("one"), "met").select(
-        F.col("one.word").alias("word"), F.filter("met", lambda other: one_apart(F.col("one"), other)).alias("near")).where(F.size("near") > 0)
+    near = met.select(F.col("one.word").alias("word"), F.filter("met", lambda other: one_apart(F.col("one"), other)).alias("near")).where(F.size("near") > 0)
     best = F.array_min(F.transform("near", lambda other: F.struct((-other["n"]).alias("n"), other["word"].alias("word"))))
     found = near.select("word", F.size("near").alias("count"), best.alias("best")).groupBy("word").agg(
         F.sum("count").alias("n_near"), F.min("best").alias("best"))

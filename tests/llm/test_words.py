@@ -44,6 +44,15 @@ def test_spelling_variants(spark):
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
 
 
+def test_neighbours_build_lists_after_the_shuffle_only(spark, capsys):
+    words = spark.createDataFrame([("house", 9), ("houses", 4), ("mouse", 4), ("plant", 3)], "word string, n long")
+    near = spelling.neighbours(words)
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "collect_list" in plan and "partial_collect_list" not in plan
+    assert {tuple(r) for r in near.collect()} == {("house", 2, 4, "houses"), ("houses", 1, 9, "house"), ("mouse", 1, 9, "house")}
+
+
 def plain_runs(words, min_length=6, min_repeats=4):
     found, n = [], len(words)
     for q in range(1, n // min_repeats + 1):
